@@ -204,3 +204,344 @@ FROM silver WHERE user_id IS NOT NULL AND event_date IS NOT NULL GROUP BY user_i
 """
 
 BRONZE_TO_SILVER_SQL = SILVER_ROWS_SQL
+
+# ---------------------------------------------------------------- bronze lines
+
+COERCE_TYPES_SQL = f"""
+SELECT event_id, source_file, status_i AS status, bytes_i AS bytes_sent,
+  response_time_i AS response_time_ms, db_query_time_i AS db_query_time_ms
+FROM ({VALIDATED_LINES_SQL})
+"""
+
+VALIDATE_REQUESTS_SQL = f"""
+SELECT event_id, source_file, status_ok, method_ok, latency_ok, size_ok, timestamp_ok, path_ok,
+  client_ip_ok,
+  status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND path_ok AND client_ip_ok AS is_valid
+FROM ({VALIDATED_LINES_SQL})
+"""
+
+REJECT_REASONS_SQL = f"""
+WITH v AS ({VALIDATED_LINES_SQL}),
+f AS (
+  SELECT source_file,
+    count(*) FILTER (WHERE NOT status_ok) AS status, count(*) FILTER (WHERE NOT method_ok) AS method,
+    count(*) FILTER (WHERE NOT latency_ok) AS latency, count(*) FILTER (WHERE NOT size_ok) AS size,
+    count(*) FILTER (WHERE NOT timestamp_ok) AS "timestamp", count(*) FILTER (WHERE NOT path_ok) AS path,
+    count(*) FILTER (WHERE NOT client_ip_ok) AS client_ip
+  FROM v GROUP BY source_file
+)
+SELECT source_file, rule, failed_lines FROM (
+  UNPIVOT f ON status, method, latency, size, "timestamp", path, client_ip INTO NAME rule VALUE failed_lines
+) WHERE failed_lines > 0
+"""
+
+VALIDATION_SUMMARY_SQL = f"""
+WITH v AS (
+  SELECT *, status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND path_ok AND client_ip_ok AS ok
+  FROM ({VALIDATED_LINES_SQL})
+)
+SELECT source_file, count(*) AS input_lines, count(*) FILTER (WHERE ok) AS valid_lines,
+  count(DISTINCT CASE WHEN ok THEN coalesce(event_id, '') || CASE WHEN event_id IS NULL THEN '#null' ELSE '' END END) AS kept_rows,
+  count(*) - count(DISTINCT CASE WHEN ok THEN coalesce(event_id, '') || CASE WHEN event_id IS NULL THEN '#null' ELSE '' END END) AS rejected_rows
+FROM v GROUP BY source_file
+"""
+
+DUPLICATE_EVENTS_SQL = f"""
+WITH v AS (
+  SELECT *, status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND path_ok AND client_ip_ok AS ok
+  FROM ({VALIDATED_LINES_SQL}) WHERE _corrupt_record IS NULL
+)
+SELECT event_id, count(*) AS lines, count(*) FILTER (WHERE ok) AS valid_lines,
+  count(DISTINCT source_file) AS files,
+  count(DISTINCT CASE WHEN ok THEN row(event_ts, session_id, client_ip, method, path, status, bytes_sent,
+    response_time_ms, referrer, user_agent, user_id, cache_status, cdn_edge, db_query_time_ms, request_id,
+    log_level, log_message, server_name, datacenter, request_headers, response_headers, trace_id) END) > 1 AS conflicting
+FROM v GROUP BY event_id HAVING count(*) >= 2
+"""
+
+_UTC_DATE_OF_EVENT = f"""CAST(local_ts - to_seconds(
+      CASE WHEN zone IN ('', 'Z') THEN 0
+           ELSE (CASE WHEN zone[1] = '-' THEN -1 ELSE 1 END)
+                * (CAST(zone[2:3] AS INTEGER) * 3600 + CAST(zone[5:6] AS INTEGER) * 60) END) AS DATE)"""
+
+LATE_ARRIVALS_SQL = f"""
+WITH v AS (
+  SELECT event_id, source_file,
+    TRY_CAST(regexp_extract(event_ts, {_TIME_PATTERN}, 1) || ' ' || regexp_extract(event_ts, {_TIME_PATTERN}, 2) AS TIMESTAMP) AS local_ts,
+    regexp_extract(event_ts, {_TIME_PATTERN}, 3) AS zone
+  FROM ({_VALID})
+),
+d AS (
+  SELECT v.event_id, v.source_file, {_UTC_DATE_OF_EVENT} AS event_date,
+    CAST(timezone('UTC', o.last_modified) AS DATE) AS batch_date
+  FROM v JOIN storage_objects o ON o.key = v.source_file
+)
+SELECT event_id, source_file, event_date, batch_date, CAST(batch_date - event_date AS INTEGER) AS days_late
+FROM d WHERE event_date IS NOT NULL AND event_date < batch_date
+"""
+
+BATCH_FILE_INVENTORY_SQL = f"""
+WITH v AS (
+  SELECT source_file, _corrupt_record,
+    status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND path_ok AND client_ip_ok AS ok
+  FROM ({VALIDATED_LINES_SQL})
+),
+f AS (
+  SELECT source_file, count(*) AS lines, count(_corrupt_record) AS malformed_lines,
+    count(*) FILTER (WHERE ok) AS valid_lines
+  FROM v GROUP BY source_file
+)
+SELECT o.key, o.size, o.last_modified, coalesce(f.lines, 0) AS lines,
+  coalesce(f.malformed_lines, 0) AS malformed_lines, coalesce(f.valid_lines, 0) AS valid_lines,
+  o.size = 0 AS empty
+FROM storage_objects o LEFT JOIN f ON f.source_file = o.key
+WHERE starts_with(o.key, 'bronze/') AND ends_with(o.key, '.json')
+"""
+
+# ---------------------------------------------------------------- operations
+
+_PERIOD_5MIN = "to_timestamp(floor(epoch(ts) / 300) * 300)"
+
+METRIC_ROLLUP_5MIN_SQL = f"""
+SELECT entity, metric, {_PERIOD_5MIN} AS period_start, count(*) AS points, sum(value) AS sum_value,
+  avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
+FROM metric_points GROUP BY ALL
+"""
+
+
+def _alarm_sql(scope: str, statistic: str, breach: str, min_run: int, fixed_one: bool) -> str:
+    breaches = "1" if fixed_one else "row_number() OVER (PARTITION BY entity, isl ORDER BY idx)"
+    return f"""
+WITH p AS (
+  SELECT entity, {_PERIOD_5MIN} AS period_start, {statistic}(value) AS value
+  FROM metric_points WHERE {scope} GROUP BY ALL
+),
+b AS (SELECT *, CAST(epoch(period_start) / 300 AS BIGINT) AS idx FROM p WHERE {breach}),
+r AS (SELECT *, idx - row_number() OVER (PARTITION BY entity ORDER BY idx) AS isl FROM b),
+n AS (SELECT entity, period_start, value, CAST({breaches} AS INTEGER) AS breaches,
+        row_number() OVER (PARTITION BY entity, isl ORDER BY idx) AS run FROM r)
+SELECT entity, period_start, value, breaches FROM n WHERE run >= {min_run}
+"""
+
+
+LOW_VOLUME_ALARM_SQL = _alarm_sql(
+    "metric = 'records_read' AND entity IN ('weblog-to-silver', 'weblog-to-gold')",
+    "sum",
+    "value < CASE entity WHEN 'weblog-to-silver' THEN 100 ELSE 50 END",
+    2,
+    False,
+)
+DURATION_ALARM_SQL = _alarm_sql(
+    "entity = 'weblog-workflow' AND metric = 'execution_time_ms'", "avg", "value > 1800000", 1, True
+)
+FAILURE_ALARM_SQL = _alarm_sql(
+    "entity = 'weblog-workflow' AND metric = 'executions_failed'", "sum", "value > 0", 1, True
+)
+SUCCESS_RATE_ALARM_SQL = _alarm_sql(
+    "entity = 'weblog-workflow' AND metric = 'success_rate'", "avg", "value < 80", 1, True
+)
+
+EVALUATE_ALARM_RULES_SQL = """
+WITH p AS (
+  SELECT r.alarm_name, r.statistic, r.comparison, r.threshold, r.period_seconds, r.periods,
+    to_timestamp(floor(epoch(m.ts) / r.period_seconds) * r.period_seconds) AS period_start,
+    sum(m.value) AS s, avg(m.value) AS a
+  FROM metric_points m JOIN alarm_rules r ON r.entity = m.entity AND r.metric = m.metric
+  GROUP BY 1, 2, 3, 4, 5, 6, 7
+),
+p2 AS (SELECT *, CASE WHEN statistic = 'Sum' THEN s ELSE a END AS value FROM p),
+b AS (
+  SELECT *, CAST(epoch(period_start) / period_seconds AS BIGINT) AS idx FROM p2
+  WHERE (comparison = 'LessThan' AND value < threshold) OR (comparison = 'GreaterThan' AND value > threshold)
+),
+r AS (SELECT *, idx - row_number() OVER (PARTITION BY alarm_name ORDER BY idx) AS isl FROM b),
+n AS (SELECT *, row_number() OVER (PARTITION BY alarm_name, isl ORDER BY idx) AS run FROM r)
+SELECT alarm_name, period_start, value, CAST(run AS INTEGER) AS breaches FROM n WHERE run >= periods
+"""
+
+LOG_LEVEL_COUNTS_SQL = """
+WITH l AS (SELECT DISTINCT * FROM log_lines),
+c AS (
+  SELECT log_group, date_trunc('hour', timezone('UTC', ts)) AS hour,
+    CASE WHEN regexp_extract(message, '^(\\S+)', 1) IN ('INFO', 'WARN', 'ERROR', 'DEBUG')
+         THEN regexp_extract(message, '^(\\S+)', 1)
+         WHEN contains(message, 'ERROR') OR contains(message, 'Exception') THEN 'ERROR'
+         ELSE 'OTHER' END AS level
+  FROM l
+)
+SELECT log_group, hour, level, count(*) AS lines FROM c GROUP BY ALL
+"""
+
+_LAYER = "CASE WHEN strpos(key, '/') > 0 THEN substr(key, 1, strpos(key, '/') - 1) ELSE key END"
+
+STORAGE_SUMMARY_SQL = f"""
+WITH f AS (SELECT *, {_LAYER} AS layer FROM storage_objects WHERE NOT ends_with(key, '/')),
+a AS (
+  SELECT layer, count(*) AS files, CAST(sum(size) AS BIGINT) AS total_bytes,
+    arg_max(key, (last_modified, key)) AS newest_key, max(last_modified) AS newest_modified
+  FROM f GROUP BY layer
+),
+u AS (
+  SELECT *, CASE WHEN total_bytes >= 1099511627776 THEN 4 WHEN total_bytes >= 1073741824 THEN 3
+    WHEN total_bytes >= 1048576 THEN 2 WHEN total_bytes >= 1024 THEN 1 ELSE 0 END AS unit
+  FROM a
+),
+q AS (
+  SELECT *, CAST(total_bytes AS HUGEINT) * 10 // CAST(pow(1024, unit) AS HUGEINT) AS q,
+    CAST(total_bytes AS HUGEINT) * 10 % CAST(pow(1024, unit) AS HUGEINT) AS r,
+    CAST(pow(1024, unit) AS HUGEINT) AS d
+  FROM u
+),
+t AS (SELECT *, q + CASE WHEN 2 * r > d OR (2 * r = d AND q % 2 = 1) THEN 1 ELSE 0 END AS t FROM q)
+SELECT layer, files, total_bytes,
+  CASE WHEN total_bytes = 0 THEN '0 B'
+       ELSE CAST(t // 10 AS VARCHAR) || '.' || CAST(t % 10 AS VARCHAR) || ' ' || ['B', 'KB', 'MB', 'GB', 'TB'][unit + 1] END AS size_label,
+  newest_key, newest_modified
+FROM t
+"""
+
+RECENT_UPLOADS_SQL = f"""
+SELECT layer, CAST(rank AS INTEGER) AS rank, key, size, last_modified FROM (
+  SELECT {_LAYER} AS layer, key, size, last_modified,
+    row_number() OVER (PARTITION BY {_LAYER} ORDER BY last_modified DESC, key ASC) AS rank
+  FROM storage_objects WHERE NOT ends_with(key, '/')
+) WHERE rank <= 5
+"""
+
+LATEST_JOB_STATUS_SQL = """
+SELECT job_name, state, run_id, started_on, completed_on, execution_time, error_message, total_runs FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_name ORDER BY started_on DESC, run_id DESC) AS rn,
+    count(*) OVER (PARTITION BY job_name) AS total_runs
+  FROM job_runs
+) WHERE rn = 1
+"""
+
+JOB_RUN_DAILY_SQL = """
+SELECT job_name, CAST(timezone('UTC', started_on) AS DATE) AS run_date, count(*) AS runs,
+  count(*) FILTER (WHERE state IN ('FAILED', 'TIMEOUT')) AS failed,
+  count(*) FILTER (WHERE attempt > 0) AS retries, count(*) FILTER (WHERE state = 'RUNNING') AS running,
+  avg(execution_time) AS avg_execution_time, max(execution_time) AS max_execution_time,
+  CAST(sum(records_read) AS BIGINT) AS records_read
+FROM job_runs GROUP BY ALL
+"""
+
+FAILED_RUN_ERRORS_SQL = """
+SELECT job_name, error_head, count(*) AS failures, max(started_on) AS last_started_on FROM (
+  SELECT job_name, started_on,
+    CASE WHEN error_message IS NULL OR error_message = '' THEN NULL
+         ELSE regexp_replace(regexp_extract(error_message, '^([^\\r\\n]*)', 1), '^\\s+|\\s+$', '', 'g') END AS error_head
+  FROM job_runs WHERE state IN ('FAILED', 'TIMEOUT')
+) GROUP BY ALL
+"""
+
+RUN_LOG_RECONCILIATION_SQL = """
+WITH c AS (
+  SELECT log_stream AS run_id, ts, log_event_id,
+    TRY_CAST(regexp_extract(message, 'rows read=([0-9]+) kept=([0-9]+) rejected=([0-9]+)', 1) AS BIGINT) AS rd,
+    TRY_CAST(regexp_extract(message, 'rows read=([0-9]+) kept=([0-9]+) rejected=([0-9]+)', 2) AS BIGINT) AS kp,
+    TRY_CAST(regexp_extract(message, 'rows read=([0-9]+) kept=([0-9]+) rejected=([0-9]+)', 3) AS BIGINT) AS rj
+  FROM log_lines WHERE regexp_matches(message, 'rows read=([0-9]+) kept=([0-9]+) rejected=([0-9]+)')
+),
+l AS (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY ts DESC, log_event_id DESC) = 1)
+SELECT j.run_id, j.job_name, j.records_read, l.rd AS logged_read, l.kp AS logged_kept, l.rj AS logged_rejected,
+  CASE WHEN j.records_read IS NULL OR l.rd IS NULL THEN NULL
+       ELSE coalesce(j.records_read = l.rd AND l.kp + l.rj = l.rd, false) END AS consistent
+FROM job_runs j LEFT JOIN l ON l.run_id = j.run_id
+WHERE j.records_read IS NOT NULL OR l.run_id IS NOT NULL
+"""
+
+BATCH_FILE_NAMES_SQL = """
+SELECT key,
+  TRY_CAST(substr(key, 13, 4) || '-' || substr(key, 17, 2) || '-' || substr(key, 19, 2) || ' ' ||
+           substr(key, 22, 2) || ':' || substr(key, 24, 2) || ':' || substr(key, 26, 2) AS TIMESTAMP) AS batch_time,
+  size, last_modified
+FROM storage_objects WHERE regexp_full_match(key, 'bronze/logs_[0-9]{8}_[0-9]{6}[.]json')
+"""
+
+NEWEST_BATCH_FILE_SQL = f"""
+WITH b AS ({BATCH_FILE_NAMES_SQL})
+SELECT key, batch_time, (SELECT bool_or(batch_time IS NULL) FROM b) AS any_invalid
+FROM b WHERE batch_time IS NOT NULL ORDER BY batch_time DESC, key DESC LIMIT 1
+"""
+
+LAKE_STATUS_REPORT_SQL = """
+WITH layers AS (SELECT * FROM (VALUES ('bronze', NULL), ('silver', 'weblog-to-silver'), ('gold', 'weblog-to-gold')) t(layer, job_name)),
+f AS (
+  SELECT substr(key, 1, strpos(key, '/') - 1) AS layer, count(*) AS files, CAST(sum(size) AS BIGINT) AS total_bytes,
+    arg_max(key, (last_modified, key)) AS newest_key, max(last_modified) AS newest_modified
+  FROM storage_objects WHERE NOT ends_with(key, '/') AND strpos(key, '/') > 0 GROUP BY 1
+),
+j AS (
+  SELECT job_name, state AS last_state, started_on AS last_started_on FROM job_runs
+  QUALIFY row_number() OVER (PARTITION BY job_name ORDER BY started_on DESC, run_id DESC) = 1
+)
+SELECT l.layer, coalesce(f.files, 0) AS files, coalesce(f.total_bytes, 0) AS total_bytes, f.newest_key,
+  f.newest_modified, l.job_name, j.last_state, j.last_started_on
+FROM layers l LEFT JOIN f ON f.layer = l.layer LEFT JOIN j ON j.job_name = l.job_name
+"""
+
+RETENTION_REPORT_SQL = """
+WITH o AS (
+  SELECT key, size, substr(key, 1, CASE WHEN strpos(key, '/') > 0 THEN strpos(key, '/') - 1 ELSE length(key) END) AS layer,
+    CAST(DATE '2025-04-01' - CAST(timezone('UTC', last_modified) AS DATE) AS INTEGER) AS age
+  FROM storage_objects WHERE NOT ends_with(key, '/')
+),
+a AS (
+  SELECT o.key, o.size, o.layer,
+    bool_or(r.action = 'expire' AND o.age >= r.days) AS expire,
+    arg_max(r.storage_class, least(r.days, 365)) FILTER (WHERE r.action = 'transition' AND o.age >= least(r.days, 365)) AS cls
+  FROM o LEFT JOIN retention_rules r ON starts_with(o.key, r.prefix)
+  GROUP BY o.key, o.size, o.layer
+)
+SELECT layer, CASE WHEN expire THEN 'EXPIRE' ELSE coalesce(cls, 'STANDARD') END AS due_tier,
+  count(*) AS objects, CAST(sum(size) AS BIGINT) AS total_bytes
+FROM a GROUP BY ALL
+"""
+
+_NOTIFICATION_RECORDS = """
+SELECT message_id, received_at, CAST(pos - 1 AS INTEGER) AS position,
+  json_extract_string(rec, '$.s3.bucket.name') AS bucket, json_extract_string(rec, '$.s3.object.key') AS key,
+  coalesce(TRY_CAST(json_extract(rec, '$.s3.object.size') AS BIGINT), 0) AS size_bytes,
+  json_extract_string(rec, '$.eventName') AS event_name
+FROM (
+  SELECT message_id, received_at, unnest(recs) AS rec, generate_subscripts(recs, 1) AS pos FROM (
+    SELECT message_id, received_at, CAST(json_extract(payload, '$.Records') AS JSON[]) AS recs
+    FROM file_events WHERE json_valid(payload) AND json_type(json_extract(payload, '$.Records')) = 'ARRAY'
+  )
+)
+"""
+
+PARSE_NOTIFICATIONS_SQL = f"""
+SELECT message_id, received_at, position, true AS is_valid, bucket, key, size_bytes,
+  size_bytes / 1048576.0 AS size_mib, event_name,
+  CASE WHEN starts_with(key, 'bronze/') THEN 'bronze' WHEN starts_with(key, 'silver/') THEN 'silver'
+       WHEN starts_with(key, 'gold/') THEN 'gold' ELSE 'unknown' END AS layer
+FROM ({_NOTIFICATION_RECORDS})
+UNION ALL
+SELECT message_id, received_at, NULL, false, NULL, NULL, NULL, NULL, NULL, NULL
+FROM file_events
+WHERE NOT (json_valid(payload) AND coalesce(json_type(json_extract(payload, '$.Records')) = 'ARRAY', false))
+"""
+
+FILE_ARRIVAL_TRIGGER_SQL = f"""
+WITH r AS (
+  SELECT *, url_decode(replace(key, '+', ' ')) AS dkey FROM ({_NOTIFICATION_RECORDS})
+  WHERE event_name IN ('ObjectCreated:Put', 'ObjectCreated:CompleteMultipartUpload')
+)
+SELECT dkey AS key, arg_min(bucket, (received_at, message_id, position)) AS bucket,
+  arg_min(size_bytes, (received_at, message_id, position)) AS size_bytes,
+  min(received_at) AS first_received_at, count(*) AS deliveries
+FROM r WHERE starts_with(dkey, 'bronze/') AND ends_with(dkey, '.json') GROUP BY dkey
+"""
+
+UNNOTIFIED_OBJECTS_SQL = f"""
+WITH n AS (
+  SELECT DISTINCT url_decode(replace(key, '+', ' ')) AS key FROM ({_NOTIFICATION_RECORDS})
+),
+n2 AS (SELECT key FROM n WHERE starts_with(key, 'bronze/') AND ends_with(key, '.json')),
+l AS (SELECT key, last_modified FROM storage_objects WHERE starts_with(key, 'bronze/') AND ends_with(key, '.json'))
+SELECT coalesce(l.key, n2.key) AS key,
+  CASE WHEN n2.key IS NULL THEN 'not_notified' ELSE 'not_listed' END AS issue, l.last_modified
+FROM l FULL OUTER JOIN n2 ON l.key = n2.key
+WHERE l.key IS NULL OR n2.key IS NULL
+"""
