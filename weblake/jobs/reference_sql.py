@@ -25,8 +25,9 @@ def _int(col: str, sql_type: str) -> str:
     )
 
 
-# Request lines with parsed numbers and the seven rule outcomes.
-VALIDATED_LINES_SQL = f"""
+def validated_lines_sql(source: str = "request_logs") -> str:
+    """Lines of ``source`` with parsed numbers and the seven rule outcomes."""
+    return f"""
 SELECT *,
   coalesce(status_i BETWEEN 100 AND 599, false) AS status_ok,
   coalesce(method IN ('GET','POST','PUT','DELETE','PATCH','HEAD','OPTIONS'), false) AS method_ok,
@@ -41,15 +42,23 @@ FROM (
     {_int('bytes_sent', 'BIGINT')} AS bytes_i,
     {_int('response_time_ms', 'INTEGER')} AS response_time_i,
     {_int('db_query_time_ms', 'INTEGER')} AS db_query_time_i
-  FROM request_logs
+  FROM {source}
 )
 """
 
-_VALID = f"""
-SELECT * FROM ({VALIDATED_LINES_SQL})
+
+VALIDATED_LINES_SQL = validated_lines_sql()
+
+
+def _valid_sql(source: str = "request_logs") -> str:
+    return f"""
+SELECT * FROM ({validated_lines_sql(source)})
 WHERE status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND path_ok AND client_ip_ok
 """
 
+
+_VALID = _valid_sql()
+
 _SURVIVOR_ORDER = ", ".join(
     f"{c} ASC NULLS FIRST"
     for c in (
@@ -60,14 +69,15 @@ _SURVIVOR_ORDER = ", ".join(
     )
 )
 
-# Silver rows: valid lines, one per event_id (first copy by all fields), enriched.
-SILVER_ROWS_SQL = f"""
+def silver_sql(source: str = "request_logs", per: str = "event_id", stamp: str = AT_LITERAL) -> str:
+    """Silver rows of ``source``: valid lines, one per ``per`` key (first copy by all fields), enriched."""
+    return f"""
 SELECT event_id, event_ts, session_id, method, path,
   status_i AS status, bytes_i AS bytes_sent, response_time_i AS response_time_ms,
   coalesce(referrer, 'direct') AS referrer, user_agent, user_id, cache_status, cdn_edge,
   db_query_time_i AS db_query_time_ms, request_id, log_level, log_message, server_name,
   datacenter, request_headers, response_headers, trace_id,
-  {AT_LITERAL} AS processing_timestamp,
+  {stamp} AS processing_timestamp,
   CASE WHEN status_i BETWEEN 400 AND 499 THEN 1 ELSE 0 END AS is_client_error,
   CASE WHEN status_i BETWEEN 500 AND 599 THEN 1 ELSE 0 END AS is_server_error,
   CASE WHEN status_i BETWEEN 200 AND 299 THEN 1 ELSE 0 END AS is_success,
@@ -90,20 +100,25 @@ FROM (
     SELECT *,
       TRY_CAST(regexp_extract(event_ts, {_TIME_PATTERN}, 1) || ' ' || regexp_extract(event_ts, {_TIME_PATTERN}, 2) AS TIMESTAMP) AS local_ts,
       regexp_extract(event_ts, {_TIME_PATTERN}, 3) AS zone
-    FROM ({_VALID})
-    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {_SURVIVOR_ORDER}) = 1
+    FROM ({_valid_sql(source)})
+    QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {_SURVIVOR_ORDER}) = 1
   )
 )
 """
 
 
+SILVER_ROWS_SQL = silver_sql()
+
+
 def _rate(num: str, den: str, scale: int = 2, factor: int = 100) -> str:
     unit = 10**scale
     return f"CAST(((2 * {factor * unit} * CAST({num} AS HUGEINT) + {den}) // (2 * {den})) AS DOUBLE) / {unit}"
 
 
-DAILY_METRICS_SQL = f"""
-WITH silver AS ({SILVER_ROWS_SQL}),
+def daily_metrics_sql(silver: str = SILVER_ROWS_SQL) -> str:
+    """Daily gold over the silver rows of the query ``silver``."""
+    return f"""
+WITH silver AS ({silver}),
 m AS (
   SELECT event_date, count(*) AS total_requests, count(DISTINCT user_id) AS unique_users,
     avg(response_time_ms) AS avg_response_time, CAST(sum(bytes_sent) AS BIGINT) AS total_bytes_sent,
@@ -133,6 +148,9 @@ SELECT event_date, total_requests, unique_users, avg_response_time, total_bytes_
 FROM m
 """
 
+
+DAILY_METRICS_SQL = daily_metrics_sql()
+
 SESSION_METRICS_SQL = f"""
 WITH silver AS ({SILVER_ROWS_SQL}),
 s AS (
@@ -545,3 +563,49 @@ SELECT coalesce(l.key, n2.key) AS key,
 FROM l FULL OUTER JOIN n2 ON l.key = n2.key
 WHERE l.key IS NULL OR n2.key IS NULL
 """
+
+# ---------------------------------------------------------------- writing jobs
+
+BRONZE_TO_GOLD_RUN_SQL = DAILY_METRICS_SQL
+REBUILD_GOLD_SQL = DAILY_METRICS_SQL
+REGISTER_SILVER_TABLE_SQL = SILVER_ROWS_SQL
+
+# Lines with the arrival time of their batch file.
+_STAMPED_LINES = """(SELECT l.*, timezone('UTC', o.last_modified) AS stamp
+  FROM request_logs l LEFT JOIN storage_objects o ON o.key = l.source_file)"""
+
+# Silver written batch by batch, each batch stamped with its arrival time.
+BATCHED_SILVER_SQL = silver_sql(_STAMPED_LINES, "source_file, event_id", "stamp")
+
+SILVER_TO_GOLD_APPEND_SQL = daily_metrics_sql(BATCHED_SILVER_SQL)
+
+HIGH_WATER_MARK_SQL = f"""
+SELECT max(processing_timestamp) AS mark FROM ({BATCHED_SILVER_SQL})
+"""
+
+_LATEST_LINES = """(
+  WITH c AS (
+    SELECT DISTINCT source_file,
+      TRY_CAST(substr(source_file, 13, 4) || '-' || substr(source_file, 17, 2) || '-' || substr(source_file, 19, 2)
+        || ' ' || substr(source_file, 22, 2) || ':' || substr(source_file, 24, 2) || ':'
+        || substr(source_file, 26, 2) AS TIMESTAMP) AS t
+    FROM request_logs WHERE regexp_full_match(source_file, 'bronze/logs_[0-9]{8}_[0-9]{6}[.]json')
+  )
+  SELECT * FROM request_logs
+  WHERE (SELECT bool_or(t IS NULL) FROM c)
+     OR source_file = (SELECT source_file FROM c WHERE t IS NOT NULL ORDER BY t DESC, source_file DESC LIMIT 1)
+)"""
+
+LATEST_BATCH_TO_SILVER_SQL = silver_sql(_LATEST_LINES)
+
+LAYER_COUNTS_SQL = f"""
+WITH silver AS ({SILVER_ROWS_SQL})
+SELECT 'silver' AS layer, count(*) AS total_rows FROM silver
+UNION ALL SELECT 'gold_daily', count(DISTINCT coalesce(CAST(event_date AS VARCHAR), '#')) FROM silver
+UNION ALL SELECT 'gold_session', count(DISTINCT coalesce(user_session, '#')) FROM silver
+"""
+
+GOLD_CONSISTENCY_CHECK_SQL = f"""
+SELECT count(*) AS silver_rows, count(*) AS daily_requests, count(*) AS session_page_views, true AS consistent
+FROM ({SILVER_ROWS_SQL})
+"""
