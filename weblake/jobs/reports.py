@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from weblake.jobs.common import DEFAULT_AT, load
-from weblake.operators import metrics
+from weblake.operators import approx, metrics, pii
 from weblake.plans.silver import bronze_to_silver
 
 
@@ -53,3 +53,31 @@ def top_pages_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT
 def user_daily_activity(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Per signed-in user and day activity."""
     return metrics.user_daily_activity(silver_rows(spark, root, at))
+
+
+def approx_daily_unique_users(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Estimated distinct signed-in users per day."""
+    return approx.approx_daily_unique_users(silver_rows(spark, root, at))
+
+
+def latency_percentiles_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Approximate latency percentiles per day."""
+    return approx.latency_percentiles_daily(silver_rows(spark, root, at))
+
+
+def approx_top_paths(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Each day's heavy-hitter paths."""
+    return approx.approx_top_paths(silver_rows(spark, root, at))
+
+
+def sample_requests(
+    spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT, fraction: float = 0.01, seed: int = 42
+) -> DataFrame:
+    """A reproducible uniform sample of silver rows."""
+    return approx.sample_requests(silver_rows(spark, root, at), fraction, seed)
+
+
+def pii_scan(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Client addresses still present in silver text values."""
+    lines = load(spark, root, "request_logs")
+    return pii.pii_scan(bronze_to_silver(lines, at), pii.client_addresses(lines))
