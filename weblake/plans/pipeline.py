@@ -84,12 +84,13 @@ def ingest_lines(
     silver_path: str,
     at: dt.datetime | Column,
     batch_col: str | None = None,
+    fill_optional: bool = True,
 ) -> RunReport:
     """Write silver for ``lines`` and report input, kept and rejected counts and touched dates."""
     seen = Observation("bronze_lines")
     kept = Observation("silver_rows")
     observed = lines.observe(seen, F.count(F.lit(1)).alias("n"))
-    silver = bronze_to_silver(observed, at, batch_col).observe(
+    silver = bronze_to_silver(observed, at, batch_col, fill_optional=fill_optional).observe(
         kept,
         F.count(F.lit(1)).alias("n"),
         F.collect_set(F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_DATE))).alias("dates"),

@@ -28,6 +28,7 @@ def bronze_to_silver(
     at: dt.datetime | Column,
     batch_col: str | None = None,
     keep_extras: bool = False,
+    fill_optional: bool = True,
 ) -> DataFrame:
     """Silver rows for bronze lines.
 
@@ -35,11 +36,14 @@ def bronze_to_silver(
     (for example each batch's arrival time). With ``batch_col`` each batch is
     de-duplicated on its own, as when every batch is a separate run;
     otherwise one row per ``event_id`` remains over the whole input. With
-    ``keep_extras`` unknown bronze fields follow the silver columns.
+    ``keep_extras`` unknown bronze fields follow the silver columns. With
+    ``fill_optional=False`` an optional field the input lacks (``trace_id``)
+    is left out instead of added as NULL, as a file without it would write.
     """
     keys = (batch_col, "event_id") if batch_col else ("event_id",)
     conformed = conform_schema(bronze)
-    if "trace_id" not in conformed.columns:
+    has_trace = "trace_id" in conformed.columns
+    if not has_trace:
         conformed = conformed.withColumn("trace_id", F.lit(None).cast("string"))
     kept = (
         conformed.transform(coerce_types)
@@ -49,4 +53,5 @@ def bronze_to_silver(
     silver = stamp_batch(kept, at).transform(enrich)
     known = set(SILVER_COLUMNS) | set(PRIVATE_COLUMNS)
     extras = [c for c in bronze.columns if c not in known] if keep_extras else []
-    return silver.select(*SILVER_COLUMNS, *extras)
+    columns = [c for c in SILVER_COLUMNS if fill_optional or has_trace or c != "trace_id"]
+    return silver.select(*columns, *extras)
