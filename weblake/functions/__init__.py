@@ -7,6 +7,7 @@ from weblake.functions.kpis import (
     size_label,
 )
 from weblake.functions.parsing import (
+    event_time_instant,
     event_time_utc,
     parse_int_text,
     url_decode_key,
@@ -14,6 +15,7 @@ from weblake.functions.parsing import (
 from weblake.functions.time import floor_to_period, utc_date, utc_hour_start
 
 __all__ = [
+    "event_time_instant",
     "event_time_utc",
     "floor_to_period",
     "half_up_percent",

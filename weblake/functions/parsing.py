@@ -60,6 +60,12 @@ def event_time_utc(c: str | Column) -> Column:
     return F.when(matches, F.timestamp_add("SECOND", -offset_seconds, local))
 
 
+def event_time_instant(c: str | Column) -> Column:
+    """Event time text as a UTC instant (``timestamp``), NULL when unreadable."""
+    utc = event_time_utc(c)
+    return F.concat(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("Z")).try_cast("timestamp")
+
+
 def url_decode_key(c: str | Column) -> Column:
     """Object key from a notification: '+' is a space, %XX escapes are UTF-8.
 

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from weblake.jobs.common import DEFAULT_AT, load
-from weblake.operators import approx, metrics, pii
+from weblake.operators import analytics, approx, metrics, pii
 from weblake.plans.silver import bronze_to_silver
 
 
@@ -81,3 +81,13 @@ def pii_scan(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> Da
     """Client addresses still present in silver text values."""
     lines = load(spark, root, "request_logs")
     return pii.pii_scan(bronze_to_silver(lines, at), pii.client_addresses(lines))
+
+
+def traffic_anomalies(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Hours departing from the same hour of the previous days."""
+    return analytics.traffic_anomalies(silver_rows(spark, root, at))
+
+
+def request_volume_forecast(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT, horizon_days: int = 7) -> DataFrame:
+    """Hourly request forecast for the coming days."""
+    return analytics.request_volume_forecast(silver_rows(spark, root, at), horizon_days)

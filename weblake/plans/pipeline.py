@@ -98,12 +98,25 @@ def ingest_lines(
     write_silver(silver, silver_path)
     out = kept.get
     return RunReport(
-        input_lines=seen.get.get("n", 0),
+        input_lines=_observed(seen, lambda: {"n": lines.count()}).get("n", 0),
         kept_rows=out.get("n", 0),
         dates=_parse_dates(out.get("dates") or []),
     )
 
 
+def _observed(observation: Observation, fallback) -> dict:
+    """Metrics of an observation; a separate count when Spark cannot report them.
+
+    Spark occasionally fails to return metrics observed below a window on a
+    JSON source that reads file metadata; the fallback costs one extra pass.
+    """
+    try:
+        return observation.get
+    except Exception:
+        return fallback()
+
+
+
 def run_pipeline(
     spark: SparkSession,
     lines: DataFrame,

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from weblake.operators.clean import coerce_types, conform_schema, dedup_events, valid_lines
 from weblake.operators.enrich import enrich, stamp_batch
-from weblake.schema import BRONZE_FIELDS, SILVER_COLUMNS
+from weblake.schema import BRONZE_FIELDS, CONTRACT_FIELDS, SILVER_COLUMNS
 
 # Columns that never reach silver: the client address, the raw text of
 # unparseable lines (which can hold an address) and the batch file name.
 PRIVATE_COLUMNS = ("client_ip", "_corrupt_record", "source_file")
 
+# Fields outside the input contract that silver carries when bronze has them.
+OPTIONAL_FIELDS = tuple(c for c in BRONZE_FIELDS if c not in CONTRACT_FIELDS and c != "client_ip")
+
 # Among valid copies of one event the survivor is the first by these fields.
 SURVIVOR_ORDER = tuple(name for name in BRONZE_FIELDS if name != "event_id")
 
@@ -36,22 +39,24 @@ def bronze_to_silver(
     (for example each batch's arrival time). With ``batch_col`` each batch is
     de-duplicated on its own, as when every batch is a separate run;
     otherwise one row per ``event_id`` remains over the whole input. With
-    ``keep_extras`` unknown bronze fields follow the silver columns. With
-    ``fill_optional=False`` an optional field the input lacks (``trace_id``)
-    is left out instead of added as NULL, as a file without it would write.
+    ``keep_extras`` unknown bronze fields follow the silver columns. Optional
+    fields the input lacks (``trace_id``, the log and header fields) are added
+    as NULL; with ``fill_optional=False`` they are left out instead, as a
+    file without them would write.
     """
     keys = (batch_col, "event_id") if batch_col else ("event_id",)
     conformed = conform_schema(bronze)
-    has_trace = "trace_id" in conformed.columns
-    if not has_trace:
-        conformed = conformed.withColumn("trace_id", F.lit(None).cast("string"))
+    absent = [c for c in OPTIONAL_FIELDS if c not in conformed.columns]
+    if absent:
+        conformed = conformed.withColumns({c: F.lit(None).cast("string") for c in absent})
+    order = tuple(c for c in SURVIVOR_ORDER if c in conformed.columns)
     kept = (
         conformed.transform(coerce_types)
         .transform(lambda d: valid_lines(d, typed=True))
-        .transform(lambda d: dedup_events(d, keys, SURVIVOR_ORDER))
+        .transform(lambda d: dedup_events(d, keys, order))
     )
     silver = stamp_batch(kept, at).transform(enrich)
     known = set(SILVER_COLUMNS) | set(PRIVATE_COLUMNS)
     extras = [c for c in bronze.columns if c not in known] if keep_extras else []
-    columns = [c for c in SILVER_COLUMNS if fill_optional or has_trace or c != "trace_id"]
+    columns = [c for c in SILVER_COLUMNS if fill_optional or c not in absent]
     return silver.select(*columns, *extras)
