@@ -68,17 +68,5 @@ def test_sample_is_reproducible_and_sized(spark, sf001):
 def test_pii_scan_matches_brute_force(spark, data_dir):
     root = os.path.join(data_dir, "odd")
     got = reports.pii_scan(spark, root)
-    silver = reports.silver_rows(spark, root)
-    cols = [f.name for f in silver.schema.fields if f.dataType.simpleString() == "string"]
-    checks = " UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, a.client_ip, count(DISTINCT coalesce(s.event_id, '#')) AS rows "
-        f"FROM silver s JOIN addrs a ON contains(s.{c}, a.client_ip) GROUP BY a.client_ip"
-        for c in cols
-    )
-    sql = (
-        f"WITH silver AS ({ref.SILVER_ROWS_SQL}), addrs AS (SELECT DISTINCT client_ip FROM request_logs "
-        f"WHERE client_ip IS NOT NULL AND client_ip <> '' AND client_ip NOT IN ('0.0.0.0', '127.0.0.1')) {checks}"
-    )
-    want = duckdb_frame(sql, root)
     names = ["column_name", "client_ip", "rows"]
-    assert rows(got.toPandas(), names) == rows(want, names)
+    assert rows(got.toPandas(), names) == rows(duckdb_frame(ref.PII_SCAN_SQL, root), names)

@@ -10,6 +10,12 @@ from weblake.jobs import reference_sql as ref
 
 CASES = [
     ("coerce_types", bronze.coerce_types, ref.COERCE_TYPES_SQL),
+    ("conform_schema", bronze.conform_schema, ref.CONFORM_SCHEMA_SQL),
+    ("enrich_requests", bronze.enrich_requests, ref.ENRICH_REQUESTS_SQL),
+    ("quarantine_rejects", bronze.quarantine_rejects, ref.QUARANTINE_REJECTS_SQL),
+    ("input_has_rows", bronze.input_has_rows, ref.INPUT_HAS_ROWS_SQL),
+    ("null_profile", bronze.null_profile, ref.NULL_PROFILE_SQL),
+    ("recent_invocations", operations.recent_invocations, ref.RECENT_INVOCATIONS_SQL),
     ("validate_requests", bronze.validate_requests, ref.VALIDATE_REQUESTS_SQL),
     ("reject_reasons", bronze.reject_reasons, ref.REJECT_REASONS_SQL),
     ("validation_summary", bronze.validation_summary, ref.VALIDATION_SUMMARY_SQL),

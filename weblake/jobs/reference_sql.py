@@ -69,10 +69,15 @@ _SURVIVOR_ORDER = ", ".join(
     )
 )
 
-def silver_sql(source: str = "request_logs", per: str = "event_id", stamp: str = AT_LITERAL) -> str:
-    """Silver rows of ``source``: valid lines, one per ``per`` key (first copy by all fields), enriched."""
+def silver_sql(
+    source: str = "request_logs", per: str | None = "event_id", stamp: str = AT_LITERAL, extra: str = ""
+) -> str:
+    """Silver rows of ``source``: valid lines, one per ``per`` key (first copy by all fields), enriched.
+
+    ``per=None`` keeps every valid line; ``extra`` adds columns after ``event_id``.
+    """
     return f"""
-SELECT event_id, event_ts, session_id, method, path,
+SELECT event_id, {extra}event_ts, session_id, method, path,
   status_i AS status, bytes_i AS bytes_sent, response_time_i AS response_time_ms,
   coalesce(referrer, 'direct') AS referrer, user_agent, user_id, cache_status, cdn_edge,
   db_query_time_i AS db_query_time_ms, request_id, log_level, log_message, server_name,
@@ -101,7 +106,7 @@ FROM (
       TRY_CAST(regexp_extract(event_ts, {_TIME_PATTERN}, 1) || ' ' || regexp_extract(event_ts, {_TIME_PATTERN}, 2) AS TIMESTAMP) AS local_ts,
       regexp_extract(event_ts, {_TIME_PATTERN}, 3) AS zone
     FROM ({_valid_sql(source)})
-    QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {_SURVIVOR_ORDER}) = 1
+    {f"QUALIFY row_number() OVER (PARTITION BY {per} ORDER BY {_SURVIVOR_ORDER}) = 1" if per else ""}
   )
 )
 """
@@ -609,3 +614,69 @@ GOLD_CONSISTENCY_CHECK_SQL = f"""
 SELECT count(*) AS silver_rows, count(*) AS daily_requests, count(*) AS session_page_views, true AS consistent
 FROM ({SILVER_ROWS_SQL})
 """
+
+# ---------------------------------------------------------------- more line-level and silver checks
+
+CONFORM_SCHEMA_SQL = "SELECT * FROM request_logs"
+
+ENRICH_REQUESTS_SQL = f"""
+SELECT event_id, source_file, is_success, is_redirect, is_client_error, is_server_error, is_slow, is_fast,
+  is_large_response, is_small_response, event_date, year, month, day, session_date, session_hour,
+  user_session, referrer
+FROM ({silver_sql(per=None, extra="source_file, ")})
+"""
+
+QUARANTINE_REJECTS_SQL = f"""
+SELECT source_file, event_id, event_ts, method, path, status, response_time_ms, bytes_sent,
+  list_filter([CASE WHEN NOT status_ok THEN 'status' END, CASE WHEN NOT method_ok THEN 'method' END,
+               CASE WHEN NOT latency_ok THEN 'latency' END, CASE WHEN NOT size_ok THEN 'size' END,
+               CASE WHEN NOT timestamp_ok THEN 'timestamp' END, CASE WHEN NOT path_ok THEN 'path' END,
+               CASE WHEN NOT client_ip_ok THEN 'client_ip' END], lambda x: x IS NOT NULL) AS failed_rules,
+  _corrupt_record IS NOT NULL AS is_malformed
+FROM ({VALIDATED_LINES_SQL})
+WHERE NOT (status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND path_ok AND client_ip_ok)
+"""
+
+INPUT_HAS_ROWS_SQL = """
+SELECT coalesce(bool_or(starts_with(source_file, 'bronze/')), false) AS has_rows FROM request_logs
+"""
+
+# Spark type name of every silver column.
+SILVER_TYPES = {
+    **{c: "string" for c in (
+        "event_id", "event_ts", "session_id", "method", "path", "referrer", "user_agent", "user_id",
+        "cache_status", "cdn_edge", "request_id", "log_level", "log_message", "server_name", "datacenter",
+        "request_headers", "response_headers", "trace_id", "user_session")},
+    "status": "int", "bytes_sent": "bigint", "response_time_ms": "int", "db_query_time_ms": "int",
+    "processing_timestamp": "timestamp", "event_date": "date", "session_date": "date",
+    **{c: "int" for c in (
+        "is_client_error", "is_server_error", "is_success", "is_redirect", "is_slow", "is_fast",
+        "is_large_response", "is_small_response", "year", "month", "day", "session_hour")},
+}
+
+NULL_PROFILE_SQL = f"""
+WITH silver AS ({SILVER_ROWS_SQL})
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, '{t}' AS data_type, count(*) - count({c}) AS null_count, count(*) AS row_count FROM silver"
+    for c, t in SILVER_TYPES.items()
+)
+
+RECENT_INVOCATIONS_SQL = """
+SELECT count(*) AS invocations, max(ts) AS last_invocation FROM log_lines
+WHERE log_group = '/fn/weblog-trigger' AND contains(message, 'START')
+  AND ts BETWEEN TIMESTAMPTZ '2025-03-31 23:55:00+00' AND TIMESTAMPTZ '2025-04-01 00:00:00+00'
+"""
+
+_SILVER_TEXT = [c for c, t in SILVER_TYPES.items() if t == "string"]
+
+PII_SCAN_SQL = f"""
+WITH silver AS ({SILVER_ROWS_SQL}),
+addrs AS (
+  SELECT DISTINCT client_ip FROM request_logs
+  WHERE client_ip IS NOT NULL AND client_ip <> '' AND client_ip NOT IN ('0.0.0.0', '127.0.0.1')
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, a.client_ip, count(DISTINCT coalesce(s.event_id, chr(0))) AS rows "
+    f"FROM silver s JOIN addrs a ON contains(s.{c}, a.client_ip) GROUP BY a.client_ip"
+    for c in _SILVER_TEXT
+)
