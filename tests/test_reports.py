@@ -17,6 +17,8 @@ CASES = [
     ("top_pages_daily", reports.top_pages_daily, ref.TOP_PAGES_DAILY_SQL),
     ("user_daily_activity", reports.user_daily_activity, ref.USER_DAILY_ACTIVITY_SQL),
     ("silver_rows", reports.silver_rows, ref.SILVER_ROWS_SQL),
+    ("bot_traffic_daily", reports.bot_traffic_daily, ref.BOT_TRAFFIC_DAILY_SQL),
+    ("referrer_sources_daily", reports.referrer_sources_daily, ref.REFERRER_SOURCES_DAILY_SQL),
 ]
 
 

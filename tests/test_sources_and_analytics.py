@@ -16,7 +16,7 @@ from weblake.operators import analytics
 from weblake.operators.operations import batch_time
 from weblake.plans import gold as gold_plan
 from weblake.plans.pipeline import ingest_lines
-from weblake.sources.bronze import has_data, list_batch_files, read_bronze
+from weblake.sources.bronze import has_data, list_batch_files, read_bronze, read_latest_batch
 from weblake.sources.layers import read_evolved, write_silver
 
 
@@ -79,6 +79,19 @@ def test_newest_batch_selection(spark, scratch):
     assert pipelines.latest_batch_lines(only_other).count() == 0
 
 
+def test_read_latest_batch_reads_only_the_newest_file(spark, scratch):
+    bronze = _lake(scratch)
+    got = {r.source_file for r in read_latest_batch(spark, bronze, key_root=scratch).collect()}
+    assert got == {"bronze/logs_20240301_110000.json"}
+    listing = spark.createDataFrame(
+        [("bronze/logs_20240301_100000.json", 70, None), ("bronze/logs_20240301_120000.json", 0, None)],
+        "key string, size bigint, last_modified timestamp",
+    )
+    assert read_latest_batch(spark, bronze, key_root=scratch, objects=listing).count() == 0
+    _write(os.path.join(bronze, "logs_20241399_000000.json"), '{"event_id": "x"}\n')
+    assert read_latest_batch(spark, bronze, key_root=scratch).count() == 8
+
+
 def test_batch_time_parsing(spark):
     df = spark.createDataFrame(
         [("bronze/logs_20250307_140012.json",), ("bronze/logs_20251301_000000.json",), ("bronze/logs_20250301_240000.json",)],

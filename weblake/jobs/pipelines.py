@@ -19,7 +19,7 @@ from weblake.operators.metrics import daily_metrics
 from weblake.operators.operations import BATCH_KEY_PATTERN, batch_time
 from weblake.operators.quality import batch_stamps
 from weblake.plans import gold as gold_plan
-from weblake.plans.pipeline import ingest_lines, lake_paths, run_pipeline
+from weblake.plans.pipeline import RunReport, ingest_lines, lake_paths, run_pipeline
 from weblake.plans.replay import replay_daily_totals
 from weblake.plans.silver import bronze_to_silver as silver_plan
 from weblake.schema import BRONZE_SCHEMA, DAILY_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMN
@@ -56,9 +56,9 @@ def bronze_to_silver(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_A
     return _silver(spark, silver_path)
 
 
-def write_batched_silver(spark: SparkSession, root: str, silver_path: str) -> None:
+def write_batched_silver(spark: SparkSession, root: str, silver_path: str) -> RunReport:
     """Silver written as if every batch file had its own run, stamped with its arrival time."""
-    ingest_lines(stamped_lines(spark, root), silver_path, F.col("stamp"), batch_col="source_file")
+    return ingest_lines(stamped_lines(spark, root), silver_path, F.col("stamp"), batch_col="source_file")
 
 
 def silver_to_gold_append(spark: SparkSession, root: str, mark: dt.datetime | None = None) -> DataFrame:
@@ -87,9 +87,8 @@ def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     """Daily gold kept exact by recomputing the days the batches touch."""
     silver_path, gold_root = lake_paths(fresh_folder(spark, "lake"))
-    write_batched_silver(spark, root, silver_path)
-    silver = read_layer(spark, silver_path)
-    gold_plan.refresh_gold(spark, silver_path, gold_root, new_rows=silver)
+    report = write_batched_silver(spark, root, silver_path)
+    gold_plan.refresh_gold(spark, silver_path, gold_root, dates=report.dates)
     return _daily(spark, gold_root)
 
 

@@ -680,3 +680,30 @@ addrs AS (
     f"FROM silver s JOIN addrs a ON contains(s.{c}, a.client_ip) GROUP BY a.client_ip"
     for c in _SILVER_TEXT
 )
+
+# ---------------------------------------------------------------- traffic sources
+
+BOT_TRAFFIC_DAILY_SQL = f"""
+WITH s AS (
+  SELECT event_date, is_client_error + is_server_error AS err,
+    coalesce(regexp_matches(user_agent, '(bot|crawl|spider|slurp|probe|uptime|monitor)', 'i'), false) AS bot
+  FROM ({SILVER_ROWS_SQL}) WHERE event_date IS NOT NULL
+),
+a AS (
+  SELECT event_date, count(*) AS requests, count(*) FILTER (WHERE bot) AS bot_requests,
+    CAST(coalesce(sum(err) FILTER (WHERE bot), 0) AS BIGINT) AS bot_errors
+  FROM s GROUP BY event_date
+)
+SELECT event_date, requests, bot_requests, {_rate('bot_requests', 'requests')} AS bot_share,
+  CASE WHEN bot_requests > 0 THEN {_rate('bot_errors', 'bot_requests')} END AS bot_error_rate
+FROM a
+"""
+
+REFERRER_SOURCES_DAILY_SQL = f"""
+SELECT event_date,
+  CASE WHEN regexp_matches(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/]*@)?([^/:?#]+)')
+       THEN lower(regexp_extract(referrer, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/]*@)?([^/:?#]+)', 1))
+       ELSE referrer END AS source,
+  count(*) AS requests, count(DISTINCT user_id) AS unique_users
+FROM ({SILVER_ROWS_SQL}) WHERE event_date IS NOT NULL GROUP BY ALL
+"""

@@ -91,3 +91,13 @@ def traffic_anomalies(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_
 def request_volume_forecast(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT, horizon_days: int = 7) -> DataFrame:
     """Hourly request forecast for the coming days."""
     return analytics.request_volume_forecast(silver_rows(spark, root, at), horizon_days)
+
+
+def bot_traffic_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Automated-agent traffic per day."""
+    return metrics.bot_traffic_daily(silver_rows(spark, root, at))
+
+
+def referrer_sources_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Traffic per day and referrer source."""
+    return metrics.referrer_sources_daily(silver_rows(spark, root, at))

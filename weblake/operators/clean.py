@@ -58,28 +58,61 @@ def _typed(name: str) -> Column:
     return parse_int_text(name, NUMERIC_FIELDS[name])
 
 
+def valid_status(typed: bool = True) -> Column:
+    """100 <= status <= 599."""
+    status = F.col("status") if typed else _typed("status")
+    return F.coalesce(status.between(*STATUS_RANGE), F.lit(False))
+
+
+def valid_method() -> Column:
+    """Method exactly one of GET, POST, PUT, DELETE, PATCH, HEAD, OPTIONS."""
+    return F.coalesce(F.col("method").isin(*VALID_METHODS), F.lit(False))
+
+
+def valid_latency(typed: bool = True) -> Column:
+    """0 < response_time_ms <= 30,000."""
+    latency = F.col("response_time_ms") if typed else _typed("response_time_ms")
+    return F.coalesce(latency.between(*LATENCY_RANGE), F.lit(False))
+
+
+def valid_size(typed: bool = True) -> Column:
+    """0 <= bytes_sent <= 10,000,000."""
+    size = F.col("bytes_sent") if typed else _typed("bytes_sent")
+    return F.coalesce(size.between(*SIZE_RANGE), F.lit(False))
+
+
+def valid_timestamp() -> Column:
+    """An event time is present (its format is not checked here)."""
+    return F.col("event_ts").isNotNull()
+
+
+def valid_path() -> Column:
+    """A path other than '' and '//'."""
+    path = F.col("path")
+    return F.coalesce(path.isNotNull() & ~path.isin(*INVALID_PATHS), F.lit(False))
+
+
+def valid_client_ip() -> Column:
+    """A non-empty client address (its format is not checked)."""
+    ip = F.col("client_ip")
+    return F.coalesce(ip.isNotNull() & (ip != ""), F.lit(False))
+
+
 def rule_columns(typed: bool = False) -> dict[str, Column]:
     """The seven validity rules as named boolean columns (NULL counts as failing).
 
     With ``typed=False`` the numeric fields are parsed from text on the fly;
     with ``typed=True`` they are expected to be integers already.
     """
-    num = (lambda n: F.col(n)) if typed else _typed
-    status = num("status")
-    latency = num("response_time_ms")
-    size = num("bytes_sent")
-    path = F.col("path")
-    ip = F.col("client_ip")
-    rules = {
-        "status": status.between(*STATUS_RANGE),
-        "method": F.col("method").isin(*VALID_METHODS),
-        "latency": latency.between(*LATENCY_RANGE),
-        "size": size.between(*SIZE_RANGE),
-        "timestamp": F.col("event_ts").isNotNull(),
-        "path": path.isNotNull() & ~path.isin(*INVALID_PATHS),
-        "client_ip": ip.isNotNull() & (ip != ""),
+    return {
+        "status": valid_status(typed),
+        "method": valid_method(),
+        "latency": valid_latency(typed),
+        "size": valid_size(typed),
+        "timestamp": valid_timestamp(),
+        "path": valid_path(),
+        "client_ip": valid_client_ip(),
     }
-    return {name: F.coalesce(rules[name], F.lit(False)) for name in RULE_NAMES}
 
 
 def all_rules(rules: Mapping[str, Column] | None = None, typed: bool = False) -> Column:
@@ -128,6 +161,11 @@ def dedup_events(
     return df.withColumn("_copy", F.row_number().over(w)).filter(F.col("_copy") == 1).drop("_copy")
 
 
+def drop_pii(df: DataFrame, cols: tuple[str, ...] = ("client_ip", CORRUPT_COLUMN)) -> DataFrame:
+    """Remove the client address and the raw text of unparseable lines (which can hold one)."""
+    return df.drop(*cols)
+
+
 def quarantine_rejects(df: DataFrame) -> DataFrame:
     """Rejected lines with the rules they failed; no client address or raw text.
 

@@ -160,3 +160,48 @@ def user_daily_activity(silver: DataFrame) -> DataFrame:
             F.sum(F.col("is_client_error") + F.col("is_server_error")).cast("bigint").alias("errors"),
         )
     )
+
+
+# User agents of automated clients: crawlers, bots, spiders and uptime probes
+# (matched case-insensitively anywhere in the text).
+AUTOMATED_AGENT_PATTERN = r"(?i)(bot|crawl|spider|slurp|probe|uptime|monitor)"
+
+# Scheme and optional user info before the host of an absolute URL.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^@/]*@)?([^/:?#]+)"
+
+
+def bot_traffic_daily(silver: DataFrame) -> DataFrame:
+    """Per dated day: requests, requests from automated agents, their share and their error rate."""
+    bot = F.coalesce(F.col("user_agent").rlike(AUTOMATED_AGENT_PATTERN), F.lit(False))
+    errors = F.col("is_client_error") + F.col("is_server_error")
+    agg = (
+        silver.filter(F.col("event_date").isNotNull())
+        .groupBy("event_date")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_if(bot).alias("bot_requests"),
+            F.sum(F.when(bot, errors).otherwise(0)).cast("bigint").alias("bot_errors"),
+        )
+    )
+    return agg.select(
+        "event_date", "requests", "bot_requests",
+        half_up_percent("bot_requests", "requests").alias("bot_share"),
+        half_up_percent("bot_errors", "bot_requests").alias("bot_error_rate"),
+    )
+
+
+def referrer_source(referrer: str = "referrer"):
+    """Host of an absolute referrer URL (lower case); other referrer text as it is."""
+    r = F.col(referrer)
+    host = F.lower(F.regexp_extract(r, URL_HOST_PATTERN, 1))
+    return F.when(r.rlike(URL_HOST_PATTERN), host).otherwise(r)
+
+
+def referrer_sources_daily(silver: DataFrame) -> DataFrame:
+    """Per dated day and referrer source: requests and distinct signed-in users."""
+    return (
+        silver.filter(F.col("event_date").isNotNull())
+        .withColumn("source", referrer_source())
+        .groupBy("event_date", "source")
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("user_id").alias("unique_users"))
+    )
