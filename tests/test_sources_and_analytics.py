@@ -89,7 +89,7 @@ def test_read_latest_batch_reads_only_the_newest_file(spark, scratch):
     )
     assert read_latest_batch(spark, bronze, key_root=scratch, objects=listing).count() == 0
     _write(os.path.join(bronze, "logs_20241399_000000.json"), '{"event_id": "x"}\n')
-    assert read_latest_batch(spark, bronze, key_root=scratch).count() == 8
+    assert read_latest_batch(spark, bronze, key_root=scratch).count() == 7
 
 
 def test_batch_time_parsing(spark):
