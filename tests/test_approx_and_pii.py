@@ -70,3 +70,21 @@ def test_pii_scan_matches_brute_force(spark, data_dir):
     got = reports.pii_scan(spark, root)
     names = ["column_name", "client_ip", "rows"]
     assert rows(got.toPandas(), names) == rows(duckdb_frame(ref.PII_SCAN_SQL, root), names)
+
+
+def test_slow_paths_p95_within_one_percent_of_rank(spark, sf001):
+    got = reports.slow_paths_daily(spark, sf001).toPandas()
+    silver = reports.silver_rows(spark, sf001)
+    from weblake.operators.metrics import path_family
+
+    exact = silver.filter("event_date IS NOT NULL").select(
+        "event_date", path_family().alias("path_family"), "response_time_ms"
+    ).toPandas()
+    groups = exact.groupby([exact["event_date"].astype(str), "path_family"])["response_time_ms"]
+    assert len(got) == groups.ngroups
+    for r in got.itertuples(index=False):
+        values = sorted(groups.get_group((str(r.event_date), r.path_family)))
+        n = len(values)
+        assert r.requests == n
+        pos = [i + 1 for i, x in enumerate(values) if x == r.p95_ms]
+        assert pos and min(abs(p - math.ceil(0.95 * n)) for p in pos) <= 0.01 * n + 1

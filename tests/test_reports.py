@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.compare import assert_same
@@ -19,9 +21,12 @@ CASES = [
     ("silver_rows", reports.silver_rows, ref.SILVER_ROWS_SQL),
     ("bot_traffic_daily", reports.bot_traffic_daily, ref.BOT_TRAFFIC_DAILY_SQL),
     ("referrer_sources_daily", reports.referrer_sources_daily, ref.REFERRER_SOURCES_DAILY_SQL),
+    ("session_length_distribution", reports.session_length_distribution, ref.SESSION_LENGTH_DISTRIBUTION_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference(spark, sf001, name, job, sql):
-    assert assert_same(job(spark, sf001), sql, sf001) > 0
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_matches_reference(spark, data_dir, folder, name, job, sql):
+    root = os.path.join(data_dir, folder)
+    assert assert_same(job(spark, root), sql, root) > 0

@@ -707,3 +707,17 @@ SELECT event_date,
   count(*) AS requests, count(DISTINCT user_id) AS unique_users
 FROM ({SILVER_ROWS_SQL}) WHERE event_date IS NOT NULL GROUP BY ALL
 """
+
+SESSION_LENGTH_DISTRIBUTION_SQL = f"""
+WITH s AS ({SESSION_METRICS_SQL}),
+b AS (
+  SELECT session_date,
+    CASE WHEN page_views >= 21 THEN '21+' WHEN page_views >= 6 THEN '6-20'
+         WHEN page_views >= 2 THEN '2-5' ELSE '1' END AS length_bucket
+  FROM s WHERE session_date IS NOT NULL
+),
+c AS (SELECT session_date, length_bucket, count(*) AS sessions FROM b GROUP BY ALL)
+SELECT session_date, length_bucket, sessions,
+  {_rate('sessions', 'sum(sessions) OVER (PARTITION BY session_date)')} AS share
+FROM c
+"""

@@ -101,3 +101,13 @@ def bot_traffic_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_
 def referrer_sources_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Traffic per day and referrer source."""
     return metrics.referrer_sources_daily(silver_rows(spark, root, at))
+
+
+def slow_paths_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Latency per day and path family."""
+    return metrics.slow_paths_daily(silver_rows(spark, root, at))
+
+
+def session_length_distribution(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Sessions per day by page-view bucket."""
+    return metrics.session_length_distribution(metrics.session_metrics(silver_rows(spark, root, at)))

@@ -205,3 +205,49 @@ def referrer_sources_daily(silver: DataFrame) -> DataFrame:
         .groupBy("event_date", "source")
         .agg(F.count(F.lit(1)).alias("requests"), F.count_distinct("user_id").alias("unique_users"))
     )
+
+
+# Path segments that identify a single item (numbers, hex ids, UUID-like tokens).
+ID_SEGMENT_PATTERN = r"/([0-9]+|[0-9a-fA-F-]{8,})(?=/|$)"
+
+
+def path_family(path: str = "path"):
+    """A path without its query string and with id-like segments replaced by ':id'."""
+    bare = F.regexp_replace(F.col(path), r"[?#].*$", "")
+    return F.regexp_replace(bare, ID_SEGMENT_PATTERN, "/:id")
+
+
+def slow_paths_daily(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per dated day and path family: requests, mean and approximate 95th percentile latency."""
+    return (
+        silver.filter(F.col("event_date").isNotNull())
+        .withColumn("path_family", path_family())
+        .groupBy("event_date", "path_family")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.avg("response_time_ms").alias("avg_response_time"),
+            F.percentile_approx("response_time_ms", 0.95, accuracy).cast("int").alias("p95_ms"),
+        )
+    )
+
+
+# Page-view buckets of a session: (lower bound, label), ascending.
+SESSION_LENGTH_BUCKETS = ((1, "1"), (2, "2-5"), (6, "6-20"), (21, "21+"))
+
+
+def session_length_distribution(sessions: DataFrame) -> DataFrame:
+    """Per session date: how many sessions fall in each page-view bucket, and their share."""
+    bucket = None
+    for low, label in reversed(SESSION_LENGTH_BUCKETS):
+        cond = F.col("page_views") >= low
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    counted = (
+        sessions.filter(F.col("session_date").isNotNull())
+        .withColumn("length_bucket", bucket)
+        .groupBy("session_date", "length_bucket")
+        .agg(F.count(F.lit(1)).alias("sessions"))
+    )
+    per_day = Window.partitionBy("session_date")
+    return counted.withColumn(
+        "share", half_up_percent(F.col("sessions"), F.sum("sessions").over(per_day))
+    )
