@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -141,14 +142,9 @@ def test_batch_replay_matches_a_brute_force_replay(spark, sf001):
         )
         for rec in daily.itertuples(index=False):
             expected.append((f, rec.event_date, rec.total_requests, rec.unique_users))
-    import pandas as pd
-
     want = pd.DataFrame(expected, columns=["source_file", "event_date", "total_requests", "unique_users"])
-    cols = ["source_file", "event_date", "total_requests"]
-    assert rows(got, cols) == rows(want, cols)
     cols = list(want.columns)
-    mismatched = set(rows(got, cols)) ^ set(rows(want, cols))
-    assert len(mismatched) <= 0.01 * len(want)
+    assert rows(got, cols) == rows(want, cols)
 
 
 def test_batch_replay_ends_at_daily_metrics(spark, sf001):
@@ -172,3 +168,11 @@ def test_batch_replay_ends_at_daily_metrics(spark, sf001):
     got_pairs = set(rows(latest[["event_date", "total_requests"]], ["event_date", "total_requests"]))
     want_pairs = set(rows(daily[["event_date", "total_requests"]], ["event_date", "total_requests"]))
     assert got_pairs == want_pairs and len(want) == len(want_pairs)
+
+
+def test_empty_input_writes_nothing(spark, sf0001, scratch):
+    lines = load(spark, sf0001, "request_logs").limit(0)
+    silver_path, _ = lake_paths(scratch)
+    report = ingest_lines(lines, silver_path, dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc))
+    assert report.input_lines == 0 and report.kept_rows == 0
+    assert not os.path.exists(silver_path)

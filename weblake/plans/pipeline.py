@@ -26,7 +26,7 @@ from weblake.sources.layers import exists, register_layer, write_silver
 STATE_DIR = "_state"
 PROCESSED_FILES = "processed_files"
 # Most new files one run lists for a direct filter; more are matched with a join.
-MAX_LISTED_FILES = 100_000
+MAX_LISTED_FILES = 10_000
 _NULL_DATE = "NULL"
 
 
@@ -86,7 +86,12 @@ def ingest_lines(
     batch_col: str | None = None,
     fill_optional: bool = True,
 ) -> RunReport:
-    """Write silver for ``lines`` and report input, kept and rejected counts and touched dates."""
+    """Write silver for ``lines`` and report input, kept and rejected counts and touched dates.
+
+    Input without lines is a successful no-op that writes nothing.
+    """
+    if lines.isEmpty():
+        return RunReport()
     seen = Observation("bronze_lines")
     kept = Observation("silver_rows")
     observed = lines.observe(seen, F.count(F.lit(1)).alias("n"))
