@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, enrichment, metrics, quality, alarms and analytics."""
