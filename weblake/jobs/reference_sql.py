@@ -59,16 +59,22 @@ WHERE status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND pa
 
 _VALID = _valid_sql()
 
+_HEAVY_DIGEST = (
+    "md5(concat_ws(chr(31), coalesce(user_agent, chr(1)), coalesce(log_message, chr(1)), "
+    "coalesce(request_headers, chr(1)), coalesce(response_headers, chr(1))))"
+)
+
 _SURVIVOR_ORDER = ", ".join(
     f"{c} ASC NULLS FIRST"
     for c in (
         "event_ts", "session_id", "client_ip", "method", "path", "status_i", "bytes_i",
-        "response_time_i", "referrer", "user_agent", "user_id", "cache_status", "cdn_edge",
-        "db_query_time_i", "request_id", "log_level", "log_message", "server_name",
-        "datacenter", "request_headers", "response_headers", "trace_id",
+        "response_time_i", "referrer", "user_id", "cache_status", "cdn_edge",
+        "db_query_time_i", "request_id", "log_level", "server_name",
+        "datacenter", "trace_id", _HEAVY_DIGEST,
     )
 )
 
+
 def silver_sql(
     source: str = "request_logs", per: str | None = "event_id", stamp: str = AT_LITERAL, extra: str = ""
 ) -> str:

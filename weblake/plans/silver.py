@@ -22,8 +22,21 @@ PRIVATE_COLUMNS = ("client_ip", "_corrupt_record", "source_file")
 # Fields outside the input contract that silver carries when bronze has them.
 OPTIONAL_FIELDS = tuple(c for c in BRONZE_FIELDS if c not in CONTRACT_FIELDS and c != "client_ip")
 
-# Among valid copies of one event the survivor is the first by these fields.
-SURVIVOR_ORDER = tuple(name for name in BRONZE_FIELDS if name != "event_id")
+# Long text fields; copies are ordered by a digest of them instead of the
+# text itself, so a de-duplication shuffles 32 characters, not kilobytes.
+HEAVY_FIELDS = ("user_agent", "log_message", "request_headers", "response_headers")
+DIGEST_COLUMN = "_heavy_digest"
+
+# Among valid copies of one event the survivor is the first by these fields,
+# then by the digest of the long text fields.
+SURVIVOR_ORDER = tuple(
+    name for name in BRONZE_FIELDS if name not in ("event_id", *HEAVY_FIELDS)
+) + (DIGEST_COLUMN,)
+
+
+def heavy_digest(fields: tuple[str, ...] = HEAVY_FIELDS) -> Column:
+    """MD5 of the long text fields (NULL written as a marker), a cheap final tie-break."""
+    return F.md5(F.concat_ws("\u001f", *[F.coalesce(F.col(c), F.lit("\u0001")) for c in fields]))
 
 
 def bronze_to_silver(
@@ -49,11 +62,13 @@ def bronze_to_silver(
     absent = [c for c in OPTIONAL_FIELDS if c not in conformed.columns]
     if absent:
         conformed = conformed.withColumns({c: F.lit(None).cast("string") for c in absent})
+    conformed = conformed.withColumn(DIGEST_COLUMN, heavy_digest())
     order = tuple(c for c in SURVIVOR_ORDER if c in conformed.columns)
     kept = (
         conformed.transform(coerce_types)
         .transform(lambda d: valid_lines(d, typed=True))
         .transform(lambda d: dedup_events(d, keys, order))
+        .drop(DIGEST_COLUMN)
     )
     silver = stamp_batch(kept, at).transform(enrich)
     known = set(SILVER_COLUMNS) | set(PRIVATE_COLUMNS)
