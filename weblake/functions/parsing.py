@@ -31,11 +31,11 @@ def parse_int_text(c: str | Column, type_name: str = "int") -> Column:
 
     Spaces around the value are ignored; ``'+200'`` and ``'200.0'`` give 200,
     ``'12.7'`` gives 12. Exponents, words, empty text and values outside the
-    target type's range give NULL.
+    target type's range give NULL. One regular-expression pass: text that
+    does not match yields an empty integer part, which becomes NULL.
     """
-    text = F.trim(_col(c))
-    integer_part = F.regexp_extract(text, INT_TEXT_PATTERN, 1)
-    return F.when(text.rlike(INT_TEXT_PATTERN), integer_part.try_cast(type_name))
+    integer_part = F.regexp_extract(F.trim(_col(c)), INT_TEXT_PATTERN, 1)
+    return F.nullif(integer_part, F.lit("")).try_cast(type_name)
 
 
 def event_time_utc(c: str | Column) -> Column:
@@ -46,7 +46,6 @@ def event_time_utc(c: str | Column) -> Column:
     not an ISO-8601 date and time, or names an impossible one, gives NULL.
     """
     text = _col(c)
-    matches = text.rlike(EVENT_TIME_PATTERN)
     local = F.concat(
         F.regexp_extract(text, EVENT_TIME_PATTERN, 1),
         F.lit(" "),
@@ -57,7 +56,7 @@ def event_time_utc(c: str | Column) -> Column:
     offset_seconds = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
         sign * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
     )
-    return F.when(matches, F.timestamp_add("SECOND", -offset_seconds, local))
+    return F.timestamp_add("SECOND", -offset_seconds, local)
 
 
 def event_time_instant(c: str | Column) -> Column:
