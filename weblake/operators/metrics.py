@@ -146,15 +146,18 @@ def user_daily_activity(silver: DataFrame) -> DataFrame:
     """Per signed-in user and day: requests, hourly sessions, pages, bytes and errors.
 
     A very active account stays cheap: partial aggregation merges its rows
-    per input partition, and the distinct counts are split by session and
-    path before they meet in one group.
+    per input partition. Within one user and day the hourly sessions are the
+    distinct UTC hours, so they are counted exactly as the set bits of an
+    OR-ed 24-bit mask; only the distinct path count needs the two-level
+    distinct aggregation.
     """
+    hour_bit = F.pow(F.lit(2), F.col("session_hour")).cast("bigint")
     return (
         silver.filter(F.col("user_id").isNotNull() & F.col("event_date").isNotNull())
         .groupBy("user_id", "event_date")
         .agg(
             F.count(F.lit(1)).alias("requests"),
-            F.count_distinct("user_session").alias("sessions"),
+            F.bit_count(F.bit_or(hour_bit)).cast("bigint").alias("sessions"),
             F.count_distinct("path").alias("unique_pages"),
             F.sum("bytes_sent").alias("total_bytes_sent"),
             F.sum(F.col("is_client_error") + F.col("is_server_error")).cast("bigint").alias("errors"),
