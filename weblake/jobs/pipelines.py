@@ -132,10 +132,19 @@ def layer_counts(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -
 def gold_consistency_check(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Silver rows, daily requests and session page views after a run, and whether they agree."""
     silver, daily, sessions = _full_run(spark, root, at)
-    counts = (
-        silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-        .crossJoin(daily.agg(F.coalesce(F.sum("total_requests"), F.lit(0)).cast("bigint").alias("daily_requests")))
-        .crossJoin(sessions.agg(F.coalesce(F.sum("page_views"), F.lit(0)).cast("bigint").alias("session_page_views")))
+    parts = (
+        silver.select(F.lit("silver").alias("part"), F.lit(1).cast("bigint").alias("n"))
+        .unionByName(daily.select(F.lit("daily").alias("part"), F.col("total_requests").alias("n")))
+        .unionByName(sessions.select(F.lit("session").alias("part"), F.col("page_views").alias("n")))
+    )
+
+    def total(part: str):
+        return F.coalesce(F.sum(F.when(F.col("part") == part, F.col("n"))), F.lit(0)).cast("bigint")
+
+    counts = parts.agg(
+        total("silver").alias("silver_rows"),
+        total("daily").alias("daily_requests"),
+        total("session").alias("session_page_views"),
     )
     return counts.withColumn(
         "consistent",

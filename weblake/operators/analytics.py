@@ -88,53 +88,47 @@ def traffic_anomalies(
 
 
 def request_volume_forecast(silver: DataFrame, horizon_days: int = 7, history_days: int = 14) -> DataFrame:
-    """Hourly request forecast for the ``horizon_days`` after the last observed hour.
+    """Hourly request forecast for the ``horizon_days`` after the last observed day.
 
     Model: a linear trend of daily totals over the last ``history_days``
     complete days (least squares from five sums), spread over the hours by
     the mean share each UTC hour takes of its day. The band is the forecast
     plus or minus twice the standard deviation of that hour's past values
-    around the fitted values.
+    around the fitted values. The last observed day (usually partial) is
+    left out of the fit; the only values fetched to the driver are that day
+    and the two fitted coefficients.
     """
     series = hourly_series(silver).withColumns({
         "day": F.floor(F.unix_seconds("hour") / 86400).cast("bigint"),
         "hour_of_day": F.floor(F.pmod(F.unix_seconds("hour"), 86400) / HOUR).cast("int"),
     })
-    # One-row scalars (the last day, the fitted line) are attached with
-    # cross joins against a single row; the last, usually partial, day is
-    # left out of the fit.
-    last_day = series.agg(F.max("day").alias("last_day"))
-    recent = series.crossJoin(last_day).filter(
-        (F.col("day") >= F.col("last_day") - history_days) & (F.col("day") < F.col("last_day"))
-    )
+    last_day = series.agg(F.max("day")).first()[0]
+    if last_day is None:
+        return _empty_forecast(silver)
+    recent = series.filter((F.col("day") >= last_day - history_days) & (F.col("day") < last_day))
     daily = recent.groupBy("day").agg(F.sum("requests").alias("total"))
-    fit = daily.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("day").alias("sx"),
-        F.sum("total").alias("sy"),
-        F.sum(F.col("day") * F.col("total")).alias("sxy"),
-        F.sum(F.col("day") * F.col("day")).alias("sxx"),
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")
-    ).select("slope", "intercept")
+    sums = daily.agg(
+        F.count(F.lit(1)).alias("n"), F.sum("day").alias("sx"), F.sum("total").alias("sy"),
+        F.sum(F.col("day") * F.col("total")).alias("sxy"), F.sum(F.col("day") * F.col("day")).alias("sxx"),
+    ).first()
+    n = sums["n"] or 0
+    denom = n * (sums["sxx"] or 0) - (sums["sx"] or 0) ** 2
+    slope = (n * sums["sxy"] - sums["sx"] * sums["sy"]) / denom if n and denom else 0.0
+    intercept = (sums["sy"] - slope * sums["sx"]) / n if n else 0.0
     shares = (
         recent.join(daily, "day")
         .withColumn("share", F.when(F.col("total") > 0, F.col("requests") / F.col("total")).otherwise(F.lit(0.0)))
-        .crossJoin(fit)
-        .withColumn("fitted", (F.col("intercept") + F.col("slope") * F.col("day")) * F.col("share"))
+        .withColumn("fitted", (F.lit(intercept) + F.lit(slope) * F.col("day")) * F.col("share"))
         .groupBy("hour_of_day")
         .agg(
             F.avg("share").alias("share"),
             F.stddev_samp(F.col("requests") - F.col("fitted")).alias("resid_std"),
         )
     )
-    future = last_day.select(
-        F.explode(F.sequence(F.col("last_day") + 1, F.col("last_day") + horizon_days)).alias("day")
-    ).crossJoin(shares).crossJoin(fit)
-    level = F.greatest(F.col("intercept") + F.col("slope") * F.col("day"), F.lit(0.0))
+    future = shares.withColumn(
+        "day", F.explode(F.sequence(F.lit(last_day + 1), F.lit(last_day + horizon_days)))
+    )
+    level = F.greatest(F.lit(intercept) + F.lit(slope) * F.col("day"), F.lit(0.0))
     forecast = level * F.col("share")
     spread = 2 * F.coalesce(F.col("resid_std"), F.lit(0.0))
     return future.select(
@@ -145,3 +139,10 @@ def request_volume_forecast(silver: DataFrame, horizon_days: int = 7, history_da
         (forecast + spread).alias("upper_requests"),
     )
 
+
+def _empty_forecast(silver: DataFrame) -> DataFrame:
+    return silver.sparkSession.createDataFrame(
+        [],
+        "forecast_hour timestamp, hour_of_day int, forecast_requests double, "
+        "lower_requests double, upper_requests double",
+    )
