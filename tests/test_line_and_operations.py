@@ -52,3 +52,66 @@ def test_job_matches_reference(spark, data_dir, folder, name, job, sql):
 
     root = os.path.join(data_dir, folder)
     assert_same(job(spark, root), sql, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_retention_report_join_path_matches_reference(spark, data_dir, folder):
+    import os
+
+    from weblake.jobs.operations import DEFAULT_AS_OF
+    from weblake.operators import operations as ops
+
+    root = os.path.join(data_dir, folder)
+    objects = spark.read.parquet(os.path.join(root, "storage_objects.parquet"))
+    rules = spark.read.parquet(os.path.join(root, "retention_rules.parquet"))
+    joined = ops.retention_report(objects, rules, DEFAULT_AS_OF, max_inline_rules=0)
+    assert_same(joined, ref.RETENTION_REPORT_SQL, root)
+
+
+def test_retention_report_paths_agree_with_brute_force(spark):
+    import datetime as dt
+
+    from weblake.operators import operations as ops
+
+    as_of = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+    # Made-up listing: nested prefixes, a prefix longer than some keys,
+    # a folder marker, an age exactly at a threshold and one beyond the cap.
+    listing = [
+        ("bronze/a.json", 10, 40), ("bronze/2025/b.json", 20, 100), ("bronze/2025/c.json", 30, 500),
+        ("bronze/", 0, 900), ("temp/x", 5, 7), ("temp/y", 6, 6), ("gold/g.parquet", 7, 365),
+        ("gold/h.parquet", 8, 364), ("b", 9, 1000), ("other/z", 11, 3000),
+    ]
+    rules = [
+        ("bronze/", "transition", 30, "STANDARD_IA"),
+        ("bronze/2025/", "transition", 90, "GLACIER"),
+        ("bronze/2025/", "transition", 90, "DEEP_ARCHIVE"),
+        ("gold/", "transition", 400, "GLACIER"),
+        ("temp/", "expire", 7, None),
+        ("other/", "transition", 10, None),
+        ("bronze/2025/c.json.extra", "expire", 1, None),
+    ]
+    rows = [
+        (key, size, as_of - dt.timedelta(days=age)) for key, size, age in listing
+    ]
+    objects = spark.createDataFrame(rows, "key string, size bigint, last_modified timestamp")
+    rules_df = spark.createDataFrame(rules, "prefix string, action string, days int, storage_class string")
+
+    def tier(key, age):
+        applying = [r for r in rules if key.startswith(r[0])]
+        if any(r[1] == "expire" and age >= r[2] for r in applying):
+            return "EXPIRE"
+        moves = [r for r in applying if r[1] != "expire" and age >= min(r[2], 365)]
+        if not moves:
+            return "STANDARD"
+        return max(moves, key=lambda r: (r[2], r[3] or ""))[3]
+
+    want = {}
+    for key, size, age in listing:
+        if key.endswith("/"):
+            continue
+        k = (key.split("/")[0], tier(key, age))
+        n, b = want.get(k, (0, 0))
+        want[k] = (n + 1, b + size)
+    for bound in (0, 100):
+        got = ops.retention_report(objects, rules_df, as_of, max_inline_rules=bound).collect()
+        assert {(r["layer"], r["due_tier"]): (r["objects"], r["total_bytes"]) for r in got} == want, bound

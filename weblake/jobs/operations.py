@@ -76,17 +76,10 @@ def recent_uploads(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 def retention_report(
     spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF, cap: int = RETENTION_CAP_DAYS
 ) -> DataFrame:
-    """Due storage tier per folder under the lifecycle rules.
-
-    The rules table is a fixed configuration of a few rows; it is read once
-    and turned into column expressions.
-    """
-    rules_df = load(spark, root, "retention_rules")
-    rules = [
-        (r["rule_id"], r["prefix"], r["action"], r["days"], r["storage_class"])
-        for r in rules_df.select("rule_id", "prefix", "action", "days", "storage_class").limit(10_000).collect()
-    ]
-    return operations.retention_report(load(spark, root, "storage_objects"), rules, as_of, cap)
+    """Due storage tier per folder under the lifecycle rules."""
+    return operations.retention_report(
+        load(spark, root, "storage_objects"), load(spark, root, "retention_rules"), as_of, cap
+    )
 
 
 def latest_job_status(spark: SparkSession, root: str) -> DataFrame:

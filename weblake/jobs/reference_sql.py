@@ -518,11 +518,12 @@ WITH o AS (
 a AS (
   SELECT o.key, o.size, o.layer,
     bool_or(r.action = 'expire' AND o.age >= r.days) AS expire,
-    arg_max(r.storage_class, least(r.days, 365)) FILTER (WHERE r.action = 'transition' AND o.age >= least(r.days, 365)) AS cls
+    max({'d': r.days, 'n': coalesce(r.storage_class, ''), 'c': r.storage_class})
+      FILTER (WHERE r.action <> 'expire' AND o.age >= least(r.days, 365)) AS best
   FROM o LEFT JOIN retention_rules r ON starts_with(o.key, r.prefix)
   GROUP BY o.key, o.size, o.layer
 )
-SELECT layer, CASE WHEN expire THEN 'EXPIRE' ELSE coalesce(cls, 'STANDARD') END AS due_tier,
+SELECT layer, CASE WHEN expire THEN 'EXPIRE' WHEN best IS NULL THEN 'STANDARD' ELSE best.c END AS due_tier,
   count(*) AS objects, CAST(sum(size) AS BIGINT) AS total_bytes
 FROM a GROUP BY ALL
 """

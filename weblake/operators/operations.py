@@ -89,40 +89,98 @@ def recent_uploads(objects: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+RULES_AS_EXPRESSIONS = 1_000  # rule counts up to this become one projection; more are joined
+
+
 def retention_report(
     objects: DataFrame,
-    rules: list[tuple[str, str, str, int, str | None]],
+    rules: DataFrame,
     as_of: dt.datetime,
     cap: int = RETENTION_CAP_DAYS,
+    max_inline_rules: int = RULES_AS_EXPRESSIONS,
 ) -> DataFrame:
     """Objects and bytes per folder and the storage tier each object is due for.
 
-    ``rules`` are (rule_id, prefix, action, days, storage_class) lifecycle
-    definitions; a fixed, small configuration that becomes one projection.
-    An expiry wins; otherwise the applying transition with the largest age
-    decides; otherwise the object stays STANDARD.
+    ``rules`` holds (prefix, action, days, storage_class) lifecycle
+    definitions. An expiry wins; otherwise the applying transition with the
+    largest ``days`` decides; otherwise the object stays STANDARD.
+
+    A lifecycle configuration is usually a handful of rules: after a count
+    check they become one CASE projection over the listing, so the scan is
+    followed only by a map-side combined aggregate. A larger rule table is
+    never truncated; it is joined instead (``_tier_by_prefix_join``).
     """
-    files = files_only(objects)
+    files = files_only(objects).withColumn("layer", layer_of("key"))
     today = utc_date(F.lit(_utc(as_of)))
-    age = F.datediff(today, utc_date("last_modified"))
+    files = files.withColumn("_age", F.datediff(today, utc_date("last_modified")))
+    usable = rules.select("prefix", "action", "days", "storage_class").filter(
+        F.col("prefix").isNotNull() & F.col("days").isNotNull()
+    )
+    listed = usable.limit(max_inline_rules + 1).collect()
+    if len(listed) <= max_inline_rules:
+        tiered = files.withColumn("due_tier", _tier_expression(listed, cap))
+    else:
+        tiered = _tier_by_prefix_join(files, usable, cap)
+    return tiered.groupBy("layer", "due_tier").agg(
+        F.count(F.lit(1)).alias("objects"), F.sum("size").alias("total_bytes")
+    )
+
+
+def _tier_expression(rules: list, cap: int) -> Column:
+    """The due tier of a listed object as one CASE expression over a few rules."""
+    age = F.col("_age")
     expire = F.lit(False)
     transitions = []
-    for _rule_id, prefix, action, days, storage_class in rules:
+    for prefix, action, days, storage_class in rules:
         under = F.col("key").startswith(prefix)
         if action == "expire":
             expire = expire | (under & (age >= days))
         else:
-            transitions.append((min(days, cap), under & (age >= min(days, cap)), storage_class))
+            transitions.append((days, storage_class or "", under & (age >= min(days, cap)), storage_class))
     tier = F.when(expire, F.lit("EXPIRE"))
-    for _days, applies, storage_class in sorted(transitions, key=lambda t: -t[0]):
+    for _days, _name, applies, storage_class in sorted(transitions, key=lambda t: (t[0], t[1]), reverse=True):
         tier = tier.when(applies, F.lit(storage_class))
-    tier = tier.otherwise(F.lit("STANDARD"))
-    return (
-        files.withColumn("layer", layer_of("key"))
-        .withColumn("due_tier", tier)
-        .groupBy("layer", "due_tier")
-        .agg(F.count(F.lit(1)).alias("objects"), F.sum("size").alias("total_bytes"))
+    return tier.otherwise(F.lit("STANDARD"))
+
+
+def _tier_by_prefix_join(files: DataFrame, rules: DataFrame, cap: int) -> DataFrame:
+    """The due tier of every listed object for a rule table of any size.
+
+    A prefix match is turned into an equi-join: each object offers its own
+    key prefixes at the lengths the rule prefixes have (the distinct
+    lengths are bounded by the longest prefix, not by the number of rules),
+    and those meet the rules on equal text. The rule side is joined by
+    broadcast when adaptive execution measures it small, else by a shuffle
+    whose hot prefixes adaptive skew handling splits. Every object keeps one
+    row (explode_outer) whether or not a rule matches, and one aggregate per
+    object decides its tier.
+    """
+    lengths = sorted(r[0] for r in rules.select(F.length("prefix")).distinct().collect())
+    key = F.col("key")
+    prefixes = F.filter(
+        F.array(*[F.when(F.length(key) >= n, F.substring(key, 1, n)) for n in lengths]),
+        lambda p: p.isNotNull(),
+    )
+    candidates = files.withColumn("_object", F.monotonically_increasing_id()).select(
+        "_object", "layer", "size", "_age", F.explode_outer(prefixes).alias("prefix")
+    )
+    pairs = candidates.join(rules, "prefix", "left")
+    action = F.coalesce(F.col("action"), F.lit(""))
+    expires = (action == "expire") & (F.col("_age") >= F.col("days"))
+    moves = F.col("days").isNotNull() & (action != "expire") & (F.col("_age") >= F.least(F.col("days"), F.lit(cap)))
+    best = F.when(moves, F.struct("days", F.coalesce("storage_class", F.lit("")).alias("_name"), "storage_class"))
+    per_object = pairs.groupBy("_object").agg(
+        F.first("layer").alias("layer"),
+        F.first("size").alias("size"),
+        F.bool_or(expires).alias("_expire"),
+        F.max(best).alias("_best"),
+    )
+    tier = (
+        F.when(F.col("_expire"), F.lit("EXPIRE"))
+        .when(F.col("_best").isNotNull(), F.col("_best.storage_class"))
+        .otherwise(F.lit("STANDARD"))
     )
+    return per_object.withColumn("due_tier", tier)
 
 
 # ---------------------------------------------------------------- job runs
