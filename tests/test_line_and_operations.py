@@ -115,3 +115,14 @@ def test_retention_report_paths_agree_with_brute_force(spark):
     for bound in (0, 100):
         got = ops.retention_report(objects, rules_df, as_of, max_inline_rules=bound).collect()
         assert {(r["layer"], r["due_tier"]): (r["objects"], r["total_bytes"]) for r in got} == want, bound
+
+
+def test_alarm_rules_shuffle_join_matches_reference(spark, data_dir):
+    import os
+
+    from weblake.operators import alarms
+
+    root = os.path.join(data_dir, "sf0.01")
+    points = spark.read.parquet(os.path.join(root, "metric_points.parquet"))
+    rules = spark.read.parquet(os.path.join(root, "alarm_rules.parquet"))
+    assert_same(alarms.evaluate_alarm_rules(points, rules, max_broadcast=0), ref.EVALUATE_ALARM_RULES_SQL, root)

@@ -120,13 +120,21 @@ def success_rate_alarm(points: DataFrame, threshold: float = MIN_SUCCESS_RATE) -
     return _single_period_alarm(points, "success_rate", "Average", "LessThan", threshold)
 
 
-def evaluate_alarm_rules(points: DataFrame, rules: DataFrame) -> DataFrame:
+BROADCAST_RULES = 10_000  # alarm definitions up to this count are broadcast to the points
+
+
+def evaluate_alarm_rules(points: DataFrame, rules: DataFrame, max_broadcast: int = BROADCAST_RULES) -> DataFrame:
     """Every firing period of every alarm definition.
 
-    The rules table is a fixed set of definitions, so it is broadcast to the
-    points; each point is bucketed by its rule's own period length.
+    Each point is bucketed by its matching rule's own period length. An
+    alarm configuration is normally a few definitions: after a count check
+    it is broadcast, so the points are never shuffled for the join and a
+    metric holding most points cannot skew it. A larger rule table is
+    joined by shuffle, where adaptive skew handling splits hot metrics.
+    The per-period reduction then combines map-side before its shuffle.
     """
-    matched = points.join(F.broadcast(rules), ["entity", "metric"])
+    small = rules.limit(max_broadcast + 1).count() <= max_broadcast
+    matched = points.join(F.broadcast(rules) if small else rules, ["entity", "metric"])
     per_period = (
         matched.withColumn("period_start", floor_to_period("ts", F.col("period_seconds")))
         .groupBy("alarm_name", "period_start")
