@@ -15,59 +15,69 @@ from weblake.operators import analytics, approx, metrics, pii
 from weblake.plans.silver import bronze_to_silver
 
 
-def silver_rows(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
-    """Silver rows for every request line of the lake."""
-    return bronze_to_silver(load(spark, root, "request_logs"), at)
+def silver_rows(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT, long_text: bool = True) -> DataFrame:
+    """Silver rows for every request line of the lake.
+
+    Reports that read none of the long text fields (user agent, log message,
+    headers) pass ``long_text=False``: their result is the same, and the
+    scan skips those columns, usually most of a line's bytes.
+    """
+    return bronze_to_silver(load(spark, root, "request_logs"), at, tie_break_on_text=long_text)
+
+
+def light_rows(spark: SparkSession, root: str, at: dt.datetime) -> DataFrame:
+    """Silver rows for reports that read no long text field."""
+    return silver_rows(spark, root, at, long_text=False)
 
 
 def daily_metrics(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Gold daily traffic, error and latency measures with KPIs."""
-    return metrics.daily_metrics(silver_rows(spark, root, at))
+    return metrics.daily_metrics(light_rows(spark, root, at))
 
 
 def session_metrics(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Gold per user-hour session measures."""
-    return metrics.session_metrics(silver_rows(spark, root, at))
+    return metrics.session_metrics(light_rows(spark, root, at))
 
 
 def hourly_traffic(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Traffic per UTC hour."""
-    return metrics.hourly_traffic(silver_rows(spark, root, at))
+    return metrics.hourly_traffic(light_rows(spark, root, at))
 
 
 def status_code_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Requests per day and HTTP status."""
-    return metrics.status_code_daily(silver_rows(spark, root, at))
+    return metrics.status_code_daily(light_rows(spark, root, at))
 
 
 def edge_cache_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Cache hit share and latency per day and delivery edge."""
-    return metrics.edge_cache_daily(silver_rows(spark, root, at))
+    return metrics.edge_cache_daily(light_rows(spark, root, at))
 
 
 def top_pages_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT, k: int = 10) -> DataFrame:
     """Each day's ten most requested paths."""
-    return metrics.top_pages_daily(silver_rows(spark, root, at), k)
+    return metrics.top_pages_daily(light_rows(spark, root, at), k)
 
 
 def user_daily_activity(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Per signed-in user and day activity."""
-    return metrics.user_daily_activity(silver_rows(spark, root, at))
+    return metrics.user_daily_activity(light_rows(spark, root, at))
 
 
 def approx_daily_unique_users(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Estimated distinct signed-in users per day."""
-    return approx.approx_daily_unique_users(silver_rows(spark, root, at))
+    return approx.approx_daily_unique_users(light_rows(spark, root, at))
 
 
 def latency_percentiles_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Approximate latency percentiles per day."""
-    return approx.latency_percentiles_daily(silver_rows(spark, root, at))
+    return approx.latency_percentiles_daily(light_rows(spark, root, at))
 
 
 def approx_top_paths(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Each day's heavy-hitter paths."""
-    return approx.approx_top_paths(silver_rows(spark, root, at))
+    return approx.approx_top_paths(light_rows(spark, root, at))
 
 
 def sample_requests(
@@ -85,12 +95,12 @@ def pii_scan(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> Da
 
 def traffic_anomalies(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Hours departing from the same hour of the previous days."""
-    return analytics.traffic_anomalies(silver_rows(spark, root, at))
+    return analytics.traffic_anomalies(light_rows(spark, root, at))
 
 
 def request_volume_forecast(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT, horizon_days: int = 7) -> DataFrame:
     """Hourly request forecast for the coming days."""
-    return analytics.request_volume_forecast(silver_rows(spark, root, at), horizon_days)
+    return analytics.request_volume_forecast(light_rows(spark, root, at), horizon_days)
 
 
 def bot_traffic_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
@@ -100,14 +110,14 @@ def bot_traffic_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_
 
 def referrer_sources_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Traffic per day and referrer source."""
-    return metrics.referrer_sources_daily(silver_rows(spark, root, at))
+    return metrics.referrer_sources_daily(light_rows(spark, root, at))
 
 
 def slow_paths_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Latency per day and path family."""
-    return metrics.slow_paths_daily(silver_rows(spark, root, at))
+    return metrics.slow_paths_daily(light_rows(spark, root, at))
 
 
 def session_length_distribution(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Sessions per day by page-view bucket."""
-    return metrics.session_length_distribution(metrics.session_metrics(silver_rows(spark, root, at)))
+    return metrics.session_length_distribution(metrics.session_metrics(light_rows(spark, root, at)))

@@ -45,6 +45,7 @@ def bronze_to_silver(
     batch_col: str | None = None,
     keep_extras: bool = False,
     fill_optional: bool = True,
+    tie_break_on_text: bool = True,
 ) -> DataFrame:
     """Silver rows for bronze lines.
 
@@ -56,20 +57,27 @@ def bronze_to_silver(
     fields the input lacks (``trace_id``, the log and header fields) are added
     as NULL; with ``fill_optional=False`` they are left out instead, as a
     file without them would write.
+
+    The digest of the long text fields only orders copies that agree on
+    every other field. A caller that reads none of the long text fields gets
+    the same answer whichever of such copies survives, so with
+    ``tie_break_on_text=False`` the digest is left out and the Parquet scan
+    does not read those columns at all.
     """
     keys = (batch_col, "event_id") if batch_col else ("event_id",)
     conformed = conform_schema(bronze)
     absent = [c for c in OPTIONAL_FIELDS if c not in conformed.columns]
     if absent:
         conformed = conformed.withColumns({c: F.lit(None).cast("string") for c in absent})
-    conformed = conformed.withColumn(DIGEST_COLUMN, heavy_digest())
+    if tie_break_on_text:
+        conformed = conformed.withColumn(DIGEST_COLUMN, heavy_digest())
     order = tuple(c for c in SURVIVOR_ORDER if c in conformed.columns)
     kept = (
         conformed.transform(coerce_types)
         .transform(lambda d: valid_lines(d, typed=True))
         .transform(lambda d: dedup_events(d, keys, order))
-        .drop(DIGEST_COLUMN)
     )
+    kept = kept.drop(DIGEST_COLUMN)
     silver = stamp_batch(kept, at).transform(enrich)
     known = set(SILVER_COLUMNS) | set(PRIVATE_COLUMNS)
     extras = [c for c in bronze.columns if c not in known] if keep_extras else []
