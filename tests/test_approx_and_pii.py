@@ -88,3 +88,32 @@ def test_slow_paths_p95_within_one_percent_of_rank(spark, sf001):
         assert r.requests == n
         pos = [i + 1 for i, x in enumerate(values) if x == r.p95_ms]
         assert pos and min(abs(p - math.ceil(0.95 * n)) for p in pos) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("max_literals", [256, 0])
+def test_pii_scan_finds_every_address_shape(spark, max_literals):
+    from weblake.operators import pii
+
+    # Made-up silver text with leaked addresses of every shape, clock times and near misses.
+    silver_rows = [
+        ("e1", "GET /a?ip=10.1.2.3 from 10.1.2.3", "2025-03-01T10:00:00Z"),
+        ("e2", "peer 2001:db8::1 said hi", "host fe80:0:0:0:0:0:0:7 up"),
+        ("e3", "user invalid_ip at 10:00:00", "10.1.2.30"),
+        ("e4", "::1 and 110.1.2.3", None),
+        (None, "null id with 2001:db8::1", "unknown-host"),
+        ("e6", "no address here 127.0.0.1", "0.0.0.0"),
+    ]
+    silver = spark.createDataFrame(silver_rows, "event_id string, log_message string, referrer string")
+    found = ["10.1.2.3", "10.1.2.30", "2001:db8::1", "fe80:0:0:0:0:0:0:7", "::1", "invalid_ip",
+             "unknown-host", "127.0.0.1", "0.0.0.0", "192.168.0.9", "abc::def"]
+    addresses = spark.createDataFrame([(a,) for a in found], "client_ip string")
+    ignored = {"127.0.0.1", "0.0.0.0"}
+    want = {}
+    for row in silver_rows:
+        for name, value in (("event_id", row[0]), ("log_message", row[1]), ("referrer", row[2])):
+            for a in found:
+                if a not in ignored and value is not None and a in value:
+                    want[(name, a)] = want.get((name, a), 0) + 1
+    scan = pii.pii_scan(silver, pii.client_addresses(addresses), max_literals=max_literals)
+    got = {(r["column_name"], r["client_ip"]): r["rows"] for r in scan.collect()}
+    assert got == want

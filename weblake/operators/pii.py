@@ -6,10 +6,14 @@ pairing every row with every address:
 * IPv4-shaped addresses: every IPv4-shaped substring of every text value is
   generated (digit-and-dot runs, windows of 7 to 15 characters) and matched
   against the address set with an equi-join on the text itself;
-* any other address text (rare junk such as 'invalid_ip'): the distinct
-  values are streamed in bounded chunks and each chunk becomes a literal
-  array that every row filters with ``contains``; more junk means more
-  chunks, never a larger broadcast.
+* IPv6-shaped addresses (hex digits, colons and dots with a '::' or six
+  colons): the same, over runs of those characters, windows of 2 to 45
+  characters;
+* any other address text (rare junk such as 'invalid_ip'): up to
+  ``LITERAL_ADDRESSES`` distinct values become one literal array that every
+  row filters with ``contains``, after a count check; a larger junk set is
+  matched exactly by an equi-join of every substring of each value at the
+  junk lengths (costly, but linear in the data and never driver-side).
 """
 
 from __future__ import annotations
@@ -19,9 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 IPV4_PATTERN = r"^[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}$"
+# IPv6 text: hex digits, colons and dots, with a '::' or at least six colons
+# (clock times such as 10:00:00 have neither).
+IPV6_PATTERN = r"^(?=[0-9A-Fa-f:.]+$)(?:.*::.*|(?:[^:]*:){6}.*)$"
+IPV6_RUN = r"([0-9A-Fa-f:.]*(?:::|(?::[0-9A-Fa-f.]*){6})[0-9A-Fa-f:.]*)"
+IPV6_MAX_LENGTH = 45
 # Addresses ignored by the scan: the unspecified and the loopback address.
 IGNORED_ADDRESSES = ("0.0.0.0", "127.0.0.1")
-CHUNK = 256
+LITERAL_ADDRESSES = 256  # junk addresses up to this count are matched as literals
 
 
 def client_addresses(bronze: DataFrame) -> DataFrame:
@@ -47,47 +56,84 @@ def _long_values(silver: DataFrame) -> DataFrame:
     ).filter(F.col("value").isNotNull())
 
 
-def _ipv4_candidates(value: Column) -> Column:
-    """All distinct IPv4-shaped substrings of a text value."""
-    runs = F.filter(
-        F.regexp_extract_all(value, F.lit(r"([0-9.]{7,})"), 1), lambda r: r.contains(".")
-    )
-    windows = F.flatten(
+def _windows(runs: Column, min_len: int, max_len: int) -> Column:
+    """All substrings of the given runs whose length is between ``min_len`` and ``max_len``."""
+    return F.flatten(
         F.transform(
             runs,
             lambda r: F.flatten(
                 F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(r) - 6, F.lit(1))),
+                    F.sequence(F.lit(1), F.greatest(F.length(r) - (min_len - 1), F.lit(1))),
                     lambda i: F.transform(
-                        F.sequence(F.lit(7), F.least(F.lit(15), F.length(r) - i + 1)),
+                        F.sequence(F.lit(min_len), F.greatest(F.least(F.lit(max_len), F.length(r) - i + 1), F.lit(min_len))),
                         lambda n: F.substring(r, i, n),
                     ),
                 )
             ),
         )
     )
-    return F.array_distinct(F.filter(windows, lambda w: w.rlike(IPV4_PATTERN)))
 
 
-def pii_scan(silver: DataFrame, addresses: DataFrame) -> DataFrame:
+def _ipv4_candidates(value: Column) -> Column:
+    """All distinct IPv4-shaped substrings of a text value."""
+    runs = F.filter(
+        F.regexp_extract_all(value, F.lit(r"([0-9.]{7,})"), 1), lambda r: r.contains(".")
+    )
+    return F.array_distinct(F.filter(_windows(runs, 7, 15), lambda w: w.rlike(IPV4_PATTERN)))
+
+
+def _ipv6_candidates(value: Column) -> Column:
+    """All distinct IPv6-shaped substrings of a text value."""
+    runs = F.regexp_extract_all(value, F.lit(IPV6_RUN), 1)
+    return F.array_distinct(F.filter(_windows(runs, 2, IPV6_MAX_LENGTH), lambda w: w.rlike(IPV6_PATTERN)))
+
+
+def _substrings(value: Column, lengths: list[int]) -> Column:
+    """All distinct substrings of a text value with one of the given lengths."""
+
+    def of_length(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(value) - (n - 1), F.lit(1)))
+        return F.transform(starts, lambda i: F.substring(value, i, n))
+
+    return F.array_distinct(F.flatten(F.array(*[of_length(n) for n in lengths])))
+
+
+def _candidate_matches(values: DataFrame, addresses: DataFrame, screen: str, candidates) -> DataFrame:
+    """Rows whose value holds an address, by an equi-join of generated substrings with the addresses."""
+    found = values.filter(F.col("value").rlike(screen)).select(
+        "event_id", "column_name", F.explode(candidates(F.col("value"))).alias("client_ip")
+    )
+    return found.join(addresses, "client_ip").select("event_id", "column_name", "client_ip")
+
+
+def pii_scan(silver: DataFrame, addresses: DataFrame, max_literals: int = LITERAL_ADDRESSES) -> DataFrame:
     """Per silver text column and address found: the number of rows containing the address."""
     values = _long_values(silver)
-    ipv4 = addresses.filter(F.col("client_ip").rlike(IPV4_PATTERN))
-    candidates = (
-        values.filter(F.col("value").rlike(r"[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}"))
-        .select("event_id", "column_name", F.explode(_ipv4_candidates(F.col("value"))).alias("client_ip"))
+    ip = F.col("client_ip")
+    ipv4 = addresses.filter(ip.rlike(IPV4_PATTERN))
+    ipv6 = addresses.filter(~ip.rlike(IPV4_PATTERN) & ip.rlike(IPV6_PATTERN))
+    other = addresses.filter(~ip.rlike(IPV4_PATTERN) & ~ip.rlike(IPV6_PATTERN))
+    found = _candidate_matches(
+        values, ipv4, r"[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}", _ipv4_candidates
     )
-    found = candidates.join(ipv4, "client_ip").select("event_id", "column_name", "client_ip")
-
-    other = addresses.filter(~F.col("client_ip").rlike(IPV4_PATTERN))
-    chunk: list[str] = []
-    for row in other.toLocalIterator():
-        chunk.append(row[0])
-        if len(chunk) == CHUNK:
-            found = found.unionByName(_literal_matches(values, chunk))
-            chunk = []
-    if chunk:
-        found = found.unionByName(_literal_matches(values, chunk))
+    # One bounded look at the non-IPv4 addresses decides the other two paths.
+    head = addresses.filter(~ip.rlike(IPV4_PATTERN)).select(
+        "client_ip", ip.rlike(IPV6_PATTERN).alias("v6")
+    ).limit(max_literals + 1).collect()
+    complete = len(head) <= max_literals
+    if any(r["v6"] for r in head) or not complete:
+        found = found.unionByName(_candidate_matches(values, ipv6, r"::|(?::[0-9A-Fa-f.]*){6}", _ipv6_candidates))
+    listed = [r["client_ip"] for r in head if not r["v6"]] if complete else None
+    if listed is None:
+        listed = [r[0] for r in other.limit(max_literals + 1).collect()]
+    if len(listed) <= max_literals:
+        if listed:
+            found = found.unionByName(_literal_matches(values, listed))
+    else:
+        lengths = sorted(r[0] for r in other.select(F.length("client_ip")).distinct().collect())
+        found = found.unionByName(
+            _candidate_matches(values, other, ".", lambda v: _substrings(v, lengths))
+        )
 
     return (
         found.groupBy("column_name", "client_ip")
