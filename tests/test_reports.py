@@ -22,6 +22,7 @@ CASES = [
     ("bot_traffic_daily", reports.bot_traffic_daily, ref.BOT_TRAFFIC_DAILY_SQL),
     ("referrer_sources_daily", reports.referrer_sources_daily, ref.REFERRER_SOURCES_DAILY_SQL),
     ("session_length_distribution", reports.session_length_distribution, ref.SESSION_LENGTH_DISTRIBUTION_SQL),
+    ("server_health_daily", reports.server_health_daily, ref.SERVER_HEALTH_DAILY_SQL),
 ]
 
 

@@ -728,3 +728,17 @@ SELECT session_date, length_bucket, sessions,
   {_rate('sessions', 'sum(sessions) OVER (PARTITION BY session_date)')} AS share
 FROM c
 """
+
+SERVER_HEALTH_DAILY_SQL = f"""
+WITH a AS (
+  SELECT event_date, datacenter, server_name, count(*) AS requests,
+    CAST(sum(is_server_error) AS BIGINT) AS server_errors,
+    avg(response_time_ms) AS avg_response_time, max(response_time_ms) AS max_response_time,
+    avg(db_query_time_ms) AS avg_db_query_time, CAST(sum(is_slow) AS BIGINT) AS slow_requests
+  FROM ({SILVER_ROWS_SQL}) WHERE event_date IS NOT NULL GROUP BY ALL
+)
+SELECT event_date, datacenter, server_name, requests, server_errors,
+  {_rate('server_errors', 'requests')} AS server_error_rate,
+  avg_response_time, max_response_time, avg_db_query_time, slow_requests
+FROM a
+"""

@@ -121,3 +121,8 @@ def slow_paths_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_A
 def session_length_distribution(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Sessions per day by page-view bucket."""
     return metrics.session_length_distribution(metrics.session_metrics(light_rows(spark, root, at)))
+
+
+def server_health_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Load, server errors and latency per day, datacenter and server."""
+    return metrics.server_health_daily(light_rows(spark, root, at))

@@ -193,6 +193,33 @@ def bot_traffic_daily(silver: DataFrame) -> DataFrame:
     )
 
 
+def server_health_daily(silver: DataFrame) -> DataFrame:
+    """Per dated day, datacenter and server: load, server errors, latency and database time.
+
+    Servers and datacenters missing from a line group as NULL. The means are
+    unrounded; ``avg_db_query_time`` averages the lines that report a
+    database time. A server taking most of the traffic still combines
+    map-side before the one shuffle on the three keys.
+    """
+    return (
+        silver.filter(F.col("event_date").isNotNull())
+        .groupBy("event_date", "datacenter", "server_name")
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.sum("is_server_error").cast("bigint").alias("server_errors"),
+            F.avg("response_time_ms").alias("avg_response_time"),
+            F.max("response_time_ms").alias("max_response_time"),
+            F.avg("db_query_time_ms").alias("avg_db_query_time"),
+            F.sum("is_slow").cast("bigint").alias("slow_requests"),
+        )
+        .select(
+            "event_date", "datacenter", "server_name", "requests", "server_errors",
+            half_up_percent("server_errors", "requests").alias("server_error_rate"),
+            "avg_response_time", "max_response_time", "avg_db_query_time", "slow_requests",
+        )
+    )
+
+
 def referrer_source(referrer: str = "referrer"):
     """Host of an absolute referrer URL (lower case); other referrer text as it is."""
     r = F.col(referrer)
