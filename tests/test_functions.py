@@ -66,7 +66,10 @@ def test_half_up_rates(spark, pairs):
 NUMERIC_TEXT = st.one_of(
     st.none(),
     st.from_regex(r"\A *[+-]?[0-9]{1,12}([.][0-9]{0,3})? *\Z"),
-    st.sampled_from(["abc", "1e3", "", "n/a", "4294967496", "-2147483648", "2147483648", " 200 ", "200.0", "12."]),
+    st.sampled_from([
+        "abc", "1e3", "", "n/a", "4294967496", "-2147483648", "2147483648", " 200 ", "200.0", "12.",
+        "\t200", "200\n", "+-5", "0007", "9223372036854775808", "+", "-", "1 2", ".5",
+    ]),
 )
 
 

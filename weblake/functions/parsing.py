@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 # Optional sign, digits, then an optional dot with digits; group 1 is the
 # integer part that is kept (truncation, not rounding).
 INT_TEXT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+DIGITS = "0123456789"
 
 # ISO-8601 date and time: 'T' or one space, optional fraction, optional 'Z'
 # or +hh:mm / -hh:mm offset.
@@ -31,11 +32,19 @@ def parse_int_text(c: str | Column, type_name: str = "int") -> Column:
 
     Spaces around the value are ignored; ``'+200'`` and ``'200.0'`` give 200,
     ``'12.7'`` gives 12. Exponents, words, empty text and values outside the
-    target type's range give NULL. One regular-expression pass: text that
-    does not match yields an empty integer part, which becomes NULL.
+    target type's range give NULL. Text that starts with a sign or digit and
+    ends with a digit is first cast directly (plain integers, the usual
+    case, skip the regular expression); whatever that cast cannot read goes
+    through one regular-expression pass, where text that does not match
+    yields an empty integer part, which becomes NULL.
     """
-    integer_part = F.regexp_extract(F.trim(_col(c)), INT_TEXT_PATTERN, 1)
-    return F.nullif(integer_part, F.lit("")).try_cast(type_name)
+    text = F.trim(_col(c))
+    plain = F.substring(text, 1, 1).isin("+", "-", *DIGITS) & F.substring(text, -1, 1).isin(*DIGITS)
+    integer_part = F.regexp_extract(text, INT_TEXT_PATTERN, 1)
+    return F.coalesce(
+        F.when(plain, text.try_cast(type_name)),
+        F.nullif(integer_part, F.lit("")).try_cast(type_name),
+    )
 
 
 def event_time_utc(c: str | Column) -> Column:
