@@ -98,50 +98,51 @@ def _substrings(value: Column, lengths: list[int]) -> Column:
     return F.array_distinct(F.flatten(F.array(*[of_length(n) for n in lengths])))
 
 
-def _candidate_matches(values: DataFrame, addresses: DataFrame, screen: str, candidates) -> DataFrame:
-    """Rows whose value holds an address, by an equi-join of generated substrings with the addresses."""
-    found = values.filter(F.col("value").rlike(screen)).select(
-        "event_id", "column_name", F.explode(candidates(F.col("value"))).alias("client_ip")
-    )
-    return found.join(addresses, "client_ip").select("event_id", "column_name", "client_ip")
+IPV4_SCREEN = r"[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}"
+IPV6_SCREEN = r"::|(?::[0-9A-Fa-f.]*){6}"
 
 
 def pii_scan(silver: DataFrame, addresses: DataFrame, max_literals: int = LITERAL_ADDRESSES) -> DataFrame:
-    """Per silver text column and address found: the number of rows containing the address."""
-    values = _long_values(silver)
+    """Per silver text column and address found: the number of rows containing the address.
+
+    Each text value yields, in one pass, every piece of it that could be an
+    address (IPv4- and IPv6-shaped substrings, literal junk hits or junk
+    length substrings); one equi-join with the address set keeps the pieces
+    that are addresses. A value only offers an IPv6 or junk piece when such
+    addresses exist, which one bounded look at them decides.
+    """
+    value = F.col("value")
     ip = F.col("client_ip")
-    ipv4 = addresses.filter(ip.rlike(IPV4_PATTERN))
-    ipv6 = addresses.filter(~ip.rlike(IPV4_PATTERN) & ip.rlike(IPV6_PATTERN))
-    other = addresses.filter(~ip.rlike(IPV4_PATTERN) & ~ip.rlike(IPV6_PATTERN))
-    found = _candidate_matches(
-        values, ipv4, r"[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}", _ipv4_candidates
-    )
-    # One bounded look at the non-IPv4 addresses decides the other two paths.
     head = addresses.filter(~ip.rlike(IPV4_PATTERN)).select(
         "client_ip", ip.rlike(IPV6_PATTERN).alias("v6")
     ).limit(max_literals + 1).collect()
     complete = len(head) <= max_literals
+    parts = [F.when(value.rlike(IPV4_SCREEN), _ipv4_candidates(value))]
     if any(r["v6"] for r in head) or not complete:
-        found = found.unionByName(_candidate_matches(values, ipv6, r"::|(?::[0-9A-Fa-f.]*){6}", _ipv6_candidates))
-    listed = [r["client_ip"] for r in head if not r["v6"]] if complete else None
-    if listed is None:
+        parts.append(F.when(value.rlike(IPV6_SCREEN), _ipv6_candidates(value)))
+    other = addresses.filter(~ip.rlike(IPV4_PATTERN) & ~ip.rlike(IPV6_PATTERN))
+    if complete:
+        listed = [r["client_ip"] for r in head if not r["v6"]]
+    else:
         listed = [r[0] for r in other.limit(max_literals + 1).collect()]
     if len(listed) <= max_literals:
         if listed:
-            found = found.unionByName(_literal_matches(values, listed))
+            parts.append(_literal_hits(value, listed))
     else:
         lengths = sorted(r[0] for r in other.select(F.length("client_ip")).distinct().collect())
-        found = found.unionByName(
-            _candidate_matches(values, other, ".", lambda v: _substrings(v, lengths))
-        )
-
-    return (
-        found.groupBy("column_name", "client_ip")
-        .agg(F.count_distinct(F.coalesce(F.col("event_id"), F.lit("\u0000null"))).alias("rows"))
+        parts.append(_substrings(value, lengths))
+    none = F.array().cast("array<string>")
+    pieces = F.array_distinct(F.flatten(F.array(*[F.coalesce(p, none) for p in parts])))
+    found = (
+        _long_values(silver)
+        .select("event_id", "column_name", F.explode(pieces).alias("client_ip"))
+        .join(addresses, "client_ip")
+    )
+    return found.groupBy("column_name", "client_ip").agg(
+        F.count_distinct(F.coalesce(F.col("event_id"), F.lit("\u0000null"))).alias("rows")
     )
 
 
-def _literal_matches(values: DataFrame, addresses: list[str]) -> DataFrame:
-    lit = F.array(*[F.lit(a) for a in addresses])
-    hits = F.filter(lit, lambda a: F.col("value").contains(a))
-    return values.select("event_id", "column_name", F.explode(hits).alias("client_ip"))
+def _literal_hits(value: Column, addresses: list[str]) -> Column:
+    """The listed addresses that a text value contains."""
+    return F.filter(F.array(*[F.lit(a) for a in addresses]), lambda a: value.contains(a))
