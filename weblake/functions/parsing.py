@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # integer part that is kept (truncation, not rounding).
 INT_TEXT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
 DIGITS = "0123456789"
+# Event time text in whole UTC seconds, with digits written as 'd'.
+PLAIN_TIME_SHAPES = (
+    "dddd-dd-ddTdd:dd:dd", "dddd-dd-dd dd:dd:dd", "dddd-dd-ddTdd:dd:ddZ", "dddd-dd-dd dd:dd:ddZ",
+)
 
 # ISO-8601 date and time: 'T' or one space, optional fraction, optional 'Z'
 # or +hh:mm / -hh:mm offset.
@@ -65,7 +69,13 @@ def event_time_utc(c: str | Column) -> Column:
     offset_seconds = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
         sign * (F.substring(zone, 2, 2).cast("int") * 3600 + F.substring(zone, 5, 2).cast("int") * 60)
     )
-    return F.timestamp_add("SECOND", -offset_seconds, local)
+    # The usual shape, whole seconds in UTC, is cast without the regular
+    # expression: its digits mapped to 'd' must spell one of these exactly.
+    plain = F.translate(text, DIGITS, "d" * len(DIGITS)).isin(*PLAIN_TIME_SHAPES)
+    return F.coalesce(
+        F.when(plain, F.substring(text, 1, 19).try_cast("timestamp_ntz")),
+        F.timestamp_add("SECOND", -offset_seconds, local),
+    )
 
 
 def event_time_instant(c: str | Column) -> Column:
