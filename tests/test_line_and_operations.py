@@ -89,6 +89,8 @@ def test_retention_report_paths_agree_with_brute_force(spark):
         ("temp/", "expire", 7, None),
         ("other/", "transition", 10, None),
         ("bronze/2025/c.json.extra", "expire", 1, None),
+        ("gold/", "transition", None, "GLACIER"),
+        (None, "expire", 1, None),
     ]
     rows = [
         (key, size, as_of - dt.timedelta(days=age)) for key, size, age in listing
@@ -97,7 +99,7 @@ def test_retention_report_paths_agree_with_brute_force(spark):
     rules_df = spark.createDataFrame(rules, "prefix string, action string, days int, storage_class string")
 
     def tier(key, age):
-        applying = [r for r in rules if key.startswith(r[0])]
+        applying = [r for r in rules if r[0] is not None and r[2] is not None and key.startswith(r[0])]
         if any(r[1] == "expire" and age >= r[2] for r in applying):
             return "EXPIRE"
         moves = [r for r in applying if r[1] != "expire" and age >= min(r[2], 365)]
