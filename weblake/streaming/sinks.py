@@ -17,6 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "_batch"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session names a provider.
+
+    The stateful streams keep every event id, window and key (no lateness
+    cut-off), so their state grows with the data; RocksDB holds it on local
+    disk with checkpointed changes instead of in executor memory. A restarted
+    query keeps the provider recorded in its checkpoint.
+    """
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+
 
 def run(
     stream: DataFrame,
@@ -33,6 +48,7 @@ def run(
     up; with it, the query keeps running at that interval. The returned
     query has finished when ``processing_time`` is None.
     """
+    keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     if name:
         writer = writer.queryName(name)
