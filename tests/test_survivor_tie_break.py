@@ -43,3 +43,16 @@ def test_copies_differing_only_in_text_collapse_to_one(spark):
     light = bronze_to_silver(lines, AT, tie_break_on_text=False).collect()
     assert len(full) == len(light) == 1
     assert _light(spark.createDataFrame(full)).collect() == _light(spark.createDataFrame(light)).collect()
+
+
+@pytest.mark.parametrize("report", ["daily_metrics", "session_metrics", "server_health_daily"])
+def test_light_reports_do_not_read_long_text(spark, data_dir, report):
+    from weblake.jobs import reports
+
+    df = getattr(reports, report)(spark, os.path.join(data_dir, "sf0.01"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    schemas = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
+    assert schemas
+    for fields in schemas:
+        for name in HEAVY_FIELDS:
+            assert f"{name}:" not in fields, (report, name)
