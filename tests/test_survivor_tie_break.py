@@ -45,14 +45,26 @@ def test_copies_differing_only_in_text_collapse_to_one(spark):
     assert _light(spark.createDataFrame(full)).collect() == _light(spark.createDataFrame(light)).collect()
 
 
+def _scanned_fields(df) -> list[list[str]]:
+    """Field names each Parquet scan of ``df``'s physical plan reads."""
+    leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    return [list(scan.requiredSchema().fieldNames()) for scan in scans if scan.nodeName().startswith("Scan")]
+
+
 @pytest.mark.parametrize("report", ["daily_metrics", "session_metrics", "server_health_daily"])
 def test_light_reports_do_not_read_long_text(spark, data_dir, report):
     from weblake.jobs import reports
 
-    df = getattr(reports, report)(spark, os.path.join(data_dir, "sf0.01"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    schemas = [part.split(">")[0] for part in plan.split("ReadSchema: struct<")[1:]]
-    assert schemas
-    for fields in schemas:
-        for name in HEAVY_FIELDS:
-            assert f"{name}:" not in fields, (report, name)
+    scans = _scanned_fields(getattr(reports, report)(spark, os.path.join(data_dir, "sf0.01")))
+    assert scans
+    for fields in scans:
+        assert "event_ts" in fields
+        assert not set(HEAVY_FIELDS) & set(fields), (report, fields)
+
+
+def test_reports_reading_long_text_still_scan_it(spark, data_dir):
+    from weblake.jobs import reports
+
+    scans = _scanned_fields(reports.bot_traffic_daily(spark, os.path.join(data_dir, "sf0.01")))
+    assert any("user_agent" in fields for fields in scans)
