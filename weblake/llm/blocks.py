@@ -30,6 +30,7 @@ from weblake.llm.text import slices
 BLOCK_BYTES = 4 << 20
 _PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
 _ANSWER = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("data", pa.binary())])
+_REQUEST = "block long, bucket long, data binary"
 
 
 def pack(rows: pa.RecordBatch) -> bytes:
@@ -85,41 +86,44 @@ def _joined(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordB
         yield pa.concat_batches(waiting)
 
 
-def ask(
-    blocks: DataFrame, name: str, request: Callable[[pa.RecordBatch, int], Iterator[tuple[int, pa.RecordBatch]]],
-    answer: Callable[[list[pa.RecordBatch]], list[pa.RecordBatch]],
-) -> DataFrame:
-    """Answers to every block's requests, as rows of ``block``, ``bucket``, ``data``.
+def send(blocks: DataFrame, name: str, request: Callable[[pa.RecordBatch, int], Iterator[tuple[int, pa.RecordBatch]]]) -> DataFrame:
+    """Every block's requests, as rows of ``block``, ``bucket`` and packed ``data``.
 
     ``request`` turns the batch ``name`` of a block into (bucket, batch) pairs,
-    below the given number of buckets; ``answer`` sees all batches of a bucket
-    together and returns one for each.
+    below the given number of buckets.
     """
     number = buckets(blocks)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch["block"], batch[name], strict=True):
                 asked = [(block.as_py(), bucket, pack(rows)) for bucket, rows in request(unpack(data), number)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, f.type) for x, f in zip(zip(*asked, strict=True), _ANSWER)] if asked else [pa.array([], f.type) for f in _ANSWER],
-                    schema=_ANSWER,
-                )
+                if asked:
+                    columns = [pa.array(x, f.type) for x, f in zip(zip(*asked, strict=True), _ANSWER, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, schema=_ANSWER)
+
+    return blocks.select("block", name).mapInArrow(run, _REQUEST)
+
+
+def reply(requests: DataFrame, answer: Callable[[list[pa.RecordBatch]], list[pa.RecordBatch]]) -> DataFrame:
+    """Answers to requests, in the same form.
+
+    ``answer`` sees all requests of a bucket together and returns a batch for each.
+    """
 
-    def reply(rows: pa.Table) -> pa.Table:
+    def run(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
         replies = answer([unpack(x) for x in rows["data"]])
         return pa.table([rows["block"], rows["bucket"], pa.array([pack(x) for x in replies], pa.binary())], schema=_ANSWER)
 
-    kind = "block long, bucket long, data binary"
-    return blocks.select("block", name).mapInArrow(send, kind).groupBy("bucket").applyInArrow(reply, kind)
+    return requests.groupBy("bucket").applyInArrow(run, _REQUEST)
 
 
 def finish(
     blocks: DataFrame, name: str, answers: DataFrame,
-    build: Callable[[pa.RecordBatch, list[tuple[int, pa.RecordBatch]]], pa.Table], schema: T.StructType,
+    build: Callable[[int, pa.RecordBatch, list[tuple[int, pa.RecordBatch]]], pa.Table], schema: T.StructType,
 ) -> DataFrame:
-    """Rows that ``build`` makes of a block's batch and its answers, by rising bucket."""
+    """Rows that ``build`` makes of a block's number, batch and answers by rising bucket."""
     arrow = to_arrow_schema(schema)
 
     def run(block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -127,7 +131,7 @@ def finish(
             return arrow.empty_table()
         replies = replies.sort_by("bucket")
         found = [(b.as_py(), unpack(x)) for b, x in zip(replies["bucket"], replies["data"], strict=True)]
-        return build(unpack(block[name][0]), found).cast(arrow)
+        return build(block["block"][0].as_py(), unpack(block[name][0]), found).cast(arrow)
 
     left = blocks.select("block", F.col(name))
     return left.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)

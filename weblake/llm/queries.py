@@ -12,7 +12,9 @@ from weblake.llm.byte_pairs import decode, encode, read_ranks
 from weblake.llm.contamination import find_contamination
 from weblake.llm.language import fit_languages, fold, predict_language
 from weblake.llm.licences import scan_licences
+from weblake.llm.likelihood import read_pieces, score_texts
 from weblake.llm.quality import apply_quality_rules, fit_quality
+from weblake.llm.repeats import remove_repeats
 
 
 def _texts(spark: SparkSession, root: str) -> DataFrame:
@@ -62,3 +64,16 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def licence_statements(spark: SparkSession, root: str) -> DataFrame:
     """Licence phrases, labels and template coverage of every document."""
     return scan_licences(_texts(spark, root)).drop("text")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What repeated strings of 100 bytes take from every document."""
+    left = remove_repeats(_texts(spark, root))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, learned from six of seven folds."""
+    docs = _texts(spark, root).withColumn("held_out", F.coalesce(fold("doc_id", 7) == 2, F.lit(False)))
+    docs = docs.withColumn("training", ~F.col("held_out"))
+    return score_texts(docs, read_pieces(tokenizer_file("piece_bpe_32k.model")), "training").drop("training")

@@ -16,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from weblake.llm.blocks import ask, finish, make_blocks, split_by_bucket
+from weblake.llm.blocks import finish, make_blocks, pack, reply, send, split_by_bucket, unpack, written
 from weblake.llm.text import RangeHash, buffers
 
-PLANES = ("low", "middle", "high")  # the three bytes of a word's number within its block
+# The three bytes of a word's number within its block.
+PLANES = ("word number, byte 0", "word number, byte 1", "word number, byte 2")
 
 
 def word_blocks(
@@ -62,6 +63,22 @@ def word_blocks(
     return make_blocks(docs, text, purpose, build, ["docs", "words"])
 
 
+def _request(words: pa.RecordBatch, number: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    data, offsets = buffers(words["word"])
+    hashes = RangeHash(data)(offsets[:-1], offsets[1:])
+    for bucket, at in split_by_bucket((hashes % np.uint64(number)).astype(np.int64), number):
+        rows = words.take(pa.array(at))
+        yield bucket, pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), *rows.columns], names=["at", "word", "n"])
+
+
+def _distinct(parts: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Distinct words of several batches, their counts, and the number of each row's word."""
+    coded = pa.concat_arrays([x["word"] for x in parts]).dictionary_encode()
+    numbers = coded.indices.to_numpy(zero_copy_only=False)
+    times = np.bincount(numbers, weights=np.concatenate([x["n"].to_numpy() for x in parts]), minlength=len(coded.dictionary))
+    return coded.dictionary, times.astype(np.int64), numbers
+
+
 def ask_words(blocks: DataFrame, answer: Callable[[pa.Array, np.ndarray], dict[str, pa.Array]]) -> DataFrame:
     """Ask about every distinct word of the corpus once.
 
@@ -69,26 +86,37 @@ def ask_words(blocks: DataFrame, answer: Callable[[pa.Array, np.ndarray], dict[s
     columns with a value for each.
     """
 
-    def request(words: pa.RecordBatch, number: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-        data, offsets = buffers(words["word"])
-        hashes = RangeHash(data)(offsets[:-1], offsets[1:])
-        for bucket, at in split_by_bucket((hashes % np.uint64(number)).astype(np.int64), number):
-            rows = words.take(pa.array(at))
-            yield bucket, pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), *rows.columns], names=["at", "word", "n"])
+    def run(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        words, times, numbers = _distinct(parts)
+        found = answer(words, times)
+        ends = np.cumsum([0, *map(len, parts)])
+        own = [pa.array(numbers[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+        return [
+            pa.RecordBatch.from_arrays([part["at"], *(x.take(at) for x in found.values())], names=["at", *found])
+            for part, at in zip(parts, own, strict=True)
+        ]
+
+    return reply(send(blocks, "words", _request), run)
+
+
+def counted_words(blocks: DataFrame, purpose: str) -> DataFrame:
+    """Write all distinct words that were counted: a row for each bucket.
+
+    ``data`` packs the words and their counts ``n``; ``words`` and ``tokens``
+    are the number of words and the sum of their counts.
+    """
 
-    def reply(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        coded = pa.concat_arrays([x["word"] for x in parts]).dictionary_encode()
-        numbers = coded.indices.to_numpy(zero_copy_only=False)
-        times = np.bincount(numbers, weights=np.concatenate([x["n"].to_numpy() for x in parts]), minlength=len(coded.dictionary))
-        found = answer(coded.dictionary, times.astype(np.int64))
-        replies, start = [], 0
-        for part in parts:
-            own = pa.array(numbers[start:start + len(part)])
-            replies.append(pa.RecordBatch.from_arrays([part["at"], *(x.take(own) for x in found.values())], names=["at", *found]))
-            start += len(part)
-        return replies
+    def run(rows: pa.Table) -> pa.Table:
+        words, times, _ = _distinct([unpack(x) for x in rows["data"].combine_chunks()])
+        seen = times > 0
+        table = pa.RecordBatch.from_arrays([words.filter(pa.array(seen)), pa.array(times[seen])], names=["word", "n"])
+        return pa.table({
+            "words": pa.array([len(table)], pa.int64()), "tokens": pa.array([int(times.sum())], pa.int64()),
+            "data": pa.array([pack(table)], pa.binary()),
+        })
 
-    return ask(blocks, "words", request, reply)
+    requests = send(blocks, "words", _request)
+    return written(requests.groupBy("bucket").applyInArrow(run, "words long, tokens long, data binary"), purpose)
 
 
 def finish_words(
@@ -100,7 +128,7 @@ def finish_words(
     where each document's begin, and the answers in the order of the numbers.
     """
 
-    def assemble(docs: pa.RecordBatch, replies: list[tuple[int, pa.RecordBatch]]) -> pa.Table:
+    def assemble(_: int, docs: pa.RecordBatch, replies: list[tuple[int, pa.RecordBatch]]) -> pa.Table:
         numbers, offsets = None, None
         for i, name in enumerate(PLANES):
             data, offsets = buffers(docs[name])
