@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weblake.jobs.common import load
+from weblake.jobs.common import fresh_folder, load
 from weblake.llm.byte_pairs import decode, encode, read_ranks
 from weblake.llm.contamination import find_contamination
 from weblake.llm.language import fit_languages, fold, predict_language
@@ -15,6 +15,8 @@ from weblake.llm.licences import scan_licences
 from weblake.llm.likelihood import read_pieces, score_texts
 from weblake.llm.quality import apply_quality_rules, fit_quality
 from weblake.llm.repeats import remove_repeats
+from weblake.llm.token_counts import count_tokens
+from weblake.llm.warc import read_warc, write_warc
 
 
 def _texts(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +79,17 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     docs = _texts(spark, root).withColumn("held_out", F.coalesce(fold("doc_id", 7) == 2, F.lit(False)))
     docs = docs.withColumn("training", ~F.col("held_out"))
     return score_texts(docs, read_pieces(tokenizer_file("piece_bpe_32k.model")), "training").drop("training")
+
+
+def document_lengths(spark: SparkSession, root: str, limit: int = 512) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over a model's limit."""
+    counts = count_tokens(_texts(spark, root), tokenizer_file("byte_bpe_50k.json"), fresh_folder(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    folder = fresh_folder(spark, "archive")
+    write_warc(load(spark, root, "pages"), folder)
+    records = read_warc(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
