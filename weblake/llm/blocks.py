@@ -13,6 +13,7 @@ corpus, so that one bucket's distinct words or hashes fit in a task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -69,7 +70,15 @@ def make_blocks(
             yield pa.RecordBatch.from_arrays(columns, names=["block", *names])
             block += 1
 
-    return written(docs.mapInArrow(run, ", ".join(["block long", *(f"{x} binary" for x in names)])), purpose)
+    rows = docs.mapInArrow(run, ", ".join(["block long", *(f"{x} binary" for x in names)]))
+    # Bucketed by block, so that ``finish`` needn't move the documents again.
+    spark, table = docs.sparkSession, f"blocks_{uuid.uuid4().hex}"
+    path = fresh_folder(spark, purpose)
+    rows.write.bucketBy(buckets(docs), "block").option("path", path).option("compression", "none").saveAsTable(table)
+    made = spark.table(table)
+    made.schema  # resolved: it reads the files, and the name can go
+    spark.sql(f"DROP TABLE {table}")
+    return made
 
 
 def _joined(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:

@@ -47,18 +47,20 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
     kept = [f for f in docs.schema.fields if f.name != text and f.name.lower() != "ids"]
     docs = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    kind = pa.uint16() if max(ranks.values(), default=0) < 1 << 16 else pa.int32()
     blocks = word_blocks(docs, text, "pieces", lambda texts: split_pieces(texts, pattern))
 
     def answer(pieces: pa.Array, _: np.ndarray) -> dict[str, pa.Array]:
         encoder = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=shared.value, special_tokens={})
-        return {"ids": pa.array(encoder.encode_ordinary_batch(pieces.cast(pa.string()).to_pylist(), num_threads=1), pa.list_(pa.int32()))}
+        ids = encoder.encode_ordinary_batch(pieces.cast(pa.string()).to_pylist(), num_threads=1)
+        return {"ids": pa.array(ids, pa.list_(kind))}
 
     def build(rows: pa.RecordBatch, numbers: np.ndarray, offsets: np.ndarray, found: pa.RecordBatch | None) -> pa.Table:
         others = [rows[f.name] for f in kept]
         if found is None:
             lists = pa.array([[]] * len(rows), pa.list_(pa.int32()))
         else:
-            values = found["ids"].flatten().to_numpy()
+            values = found["ids"].flatten().to_numpy().astype(np.int32)
             lengths = pc.list_value_length(found["ids"]).to_numpy()
             begins = np.cumsum(lengths) - lengths
             own = lengths[numbers]

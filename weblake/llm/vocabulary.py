@@ -67,8 +67,9 @@ def _request(words: pa.RecordBatch, number: int) -> Iterator[tuple[int, pa.Recor
     data, offsets = buffers(words["word"])
     hashes = RangeHash(data)(offsets[:-1], offsets[1:])
     for bucket, at in split_by_bucket((hashes % np.uint64(number)).astype(np.int64), number):
-        rows = words.take(pa.array(at))
-        yield bucket, pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), *rows.columns], names=["at", "word", "n"])
+        rows, gaps = words.take(pa.array(at)), np.diff(at, prepend=0)  # gaps pack better than places
+        gaps = gaps.astype(np.uint16 if gaps.max() < 1 << 16 else np.uint32)
+        yield bucket, pa.RecordBatch.from_arrays([pa.array(gaps), *rows.columns], names=["gap", "word", "n"])
 
 
 def _distinct(parts: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -92,7 +93,7 @@ def ask_words(blocks: DataFrame, answer: Callable[[pa.Array, np.ndarray], dict[s
         ends = np.cumsum([0, *map(len, parts)])
         own = [pa.array(numbers[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
         return [
-            pa.RecordBatch.from_arrays([part["at"], *(x.take(at) for x in found.values())], names=["at", *found])
+            pa.RecordBatch.from_arrays([part["gap"], *(x.take(at) for x in found.values())], names=["gap", *found])
             for part, at in zip(parts, own, strict=True)
         ]
 
@@ -135,9 +136,8 @@ def finish_words(
             part = data.astype(np.int32) << (8 * i)
             numbers = part if numbers is None else numbers | part
         if replies:
-            found = pa.concat_batches([x for _, x in replies])
-            order = np.argsort(found["at"].to_numpy())
-            found = found.take(pa.array(order))
+            places = np.concatenate([np.cumsum(x["gap"].to_numpy(), dtype=np.int64) for _, x in replies])
+            found = pa.concat_batches([x.drop_columns(["gap"]) for _, x in replies]).take(pa.array(np.argsort(places)))
         else:  # no word at all
             found = None
         return build(docs, numbers, offsets, found)
