@@ -29,6 +29,7 @@ from weblake.jobs.common import fresh_folder
 from weblake.llm.text import slices
 
 BLOCK_BYTES = 4 << 20
+BLOCK_ROWS = 1 << 19  # of very short texts
 _PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
 _ANSWER = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("data", pa.binary())])
 _REQUEST = "block long, bucket long, data binary"
@@ -63,7 +64,7 @@ def make_blocks(
     """Write a row for each block: its number and the packed batches named ``names``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
+        block = TaskContext.get().partitionId() << 22
         for part in _joined(batches, text):
             made = build(part)
             columns = [pa.array([block], pa.int64()), *(pa.array([pack(made[x])], pa.binary()) for x in names)]
@@ -83,14 +84,15 @@ def make_blocks(
 
 def _joined(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
     """Blocks of about equal size, whatever the batches' sizes."""
-    waiting, size = [], 0
+    waiting, size, rows = [], 0, 0
     for batch in batches:
         for part in slices(batch, text, BLOCK_BYTES // 2):
             waiting.append(part)
             size += pc.sum(pc.binary_length(part[text])).as_py() or 0
-            if size > BLOCK_BYTES // 2:
+            rows += len(part)
+            if size > BLOCK_BYTES // 2 or rows > BLOCK_ROWS:
                 yield pa.concat_batches(waiting)
-                waiting, size = [], 0
+                waiting, size, rows = [], 0, 0
     if waiting:
         yield pa.concat_batches(waiting)
 

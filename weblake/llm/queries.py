@@ -15,6 +15,7 @@ from weblake.llm.licences import scan_licences
 from weblake.llm.likelihood import read_pieces, score_texts
 from weblake.llm.quality import apply_quality_rules, fit_quality
 from weblake.llm.repeats import remove_repeats
+from weblake.llm.similar import similar_groups
 from weblake.llm.token_counts import count_tokens
 from weblake.llm.warc import read_warc, write_warc
 
@@ -93,3 +94,8 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
     write_warc(load(spark, root, "pages"), folder)
     records = read_warc(spark, folder, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word runs."""
+    return similar_groups(_texts(spark, root))
