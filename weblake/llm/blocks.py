@@ -13,12 +13,14 @@ corpus, so that one bucket's distinct words or hashes fit in a task.
 
 from __future__ import annotations
 
+import pickle
 import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,25 +28,73 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weblake.jobs.common import fresh_folder
-from weblake.llm.text import slices
+from weblake.llm.text import buffers, slices
 
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 1 << 19  # of very short texts
-_PACKED = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))
 _ANSWER = pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("data", pa.binary())])
 _REQUEST = "block long, bucket long, data binary"
 
 
 def pack(rows: pa.RecordBatch) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=_PACKED) as out:
-        out.write_batch(rows)
-    return sink.getvalue().to_pybytes()
+    """Compressed rows. Lengths and the bytes of numbers are kept apart, which compresses them best."""
+    columns = [_taken_apart(pa.concat_arrays([x])) for x in rows.columns]
+    return zstandard.ZstdCompressor(level=3).compress(pickle.dumps((rows.schema, len(rows), columns)))
 
 
 def unpack(data: pa.Scalar) -> pa.RecordBatch:
-    with pa.ipc.open_stream(data.as_buffer()) as rows:
-        return rows.read_next_batch()
+    schema, n, columns = pickle.loads(zstandard.ZstdDecompressor().decompress(data.as_buffer()))
+    return pa.RecordBatch.from_arrays([_joined_up(x, f.type, n) for x, f in zip(columns, schema, strict=True)], schema=schema)
+
+
+def _planes(values: np.ndarray) -> tuple[str, bytes]:
+    """First bytes of all numbers, then their second bytes, and so on."""
+    return values.dtype.str, values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _numbers(planes: tuple[str, bytes]) -> np.ndarray:
+    kind = np.dtype(planes[0])
+    return np.frombuffer(planes[1], np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _lengths(offsets: np.ndarray) -> tuple[str, bytes]:
+    lengths = np.diff(offsets)
+    return _planes(lengths.astype(np.min_scalar_type(int(lengths.max(initial=0)))))
+
+
+def _offsets(planes: tuple[str, bytes]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(_numbers(planes), dtype=np.int64)])
+
+
+def _is_text(kind: pa.DataType) -> bool:
+    return pa.types.is_binary(kind) or pa.types.is_large_binary(kind) or pa.types.is_string(kind) or pa.types.is_large_string(kind)
+
+
+def _is_number(kind: pa.DataType) -> bool:
+    return pa.types.is_integer(kind) or pa.types.is_floating(kind)
+
+
+def _taken_apart(column: pa.Array):
+    """Plain buffers of a column without nulls; any other column stays as it is."""
+    if column.null_count:
+        return column
+    if _is_text(column.type):
+        data, offsets = buffers(column)
+        return _lengths(offsets), data.tobytes()
+    if pa.types.is_list(column.type) and _is_number(column.type.value_type):
+        return _lengths(column.offsets.to_numpy()), _planes(column.flatten().to_numpy())
+    return _planes(column.to_numpy()) if _is_number(column.type) else column
+
+
+def _joined_up(parts, kind: pa.DataType, n: int) -> pa.Array:
+    if isinstance(parts, pa.Array):
+        return parts
+    if _is_text(kind):
+        offsets = _offsets(parts[0]).astype(np.int64 if kind in (pa.large_binary(), pa.large_string()) else np.int32)
+        return pa.Array.from_buffers(kind, n, [None, pa.py_buffer(offsets), pa.py_buffer(parts[1])])
+    if pa.types.is_list(kind):
+        return pa.ListArray.from_arrays(pa.array(_offsets(parts[0]).astype(np.int32)), pa.array(_numbers(parts[1]), kind.value_type))
+    return pa.array(_numbers(parts), kind)
 
 
 def written(rows: DataFrame, purpose: str) -> DataFrame:
