@@ -22,7 +22,7 @@ from weblake.llm.text import SPACED, Words, gram_hashes, mix
 
 PERCENT = 85  # least similarity
 FREQUENT = 6  # a shingle in 2**6 texts or more is frequent
-COMPARED = 512  # texts of a half group that are compared in one task
+COMPARED = 2048  # texts of a half group that are compared in one task
 _CODE_BITS = 40  # of a shingle's hash, to count it
 
 
