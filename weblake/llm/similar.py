@@ -22,7 +22,7 @@ from weblake.llm.text import SPACED, Words, gram_hashes, mix
 
 PERCENT = 85  # least similarity
 FREQUENT = 6  # a shingle in 2**6 texts or more is frequent
-COMPARED = 2048  # texts of a half group that are compared in one task
+COMPARED = 512  # texts of a half group that are compared in one task
 _CODE_BITS = 40  # of a shingle's hash, to count it
 
 
@@ -126,7 +126,8 @@ def similar_groups(
     def ask(part: pa.RecordBatch, number: int) -> Iterator[tuple[int, pa.RecordBatch]]:
         _, times, order, codes = _codes(shingle_sets(part["text"], size)[0], number)
         for bucket, at in order:
-            gaps = np.diff(codes[at], prepend=np.uint64(0))
+            # The bucket is the code's remainder, so the quotient is enough.
+            gaps = np.diff(codes[at] // np.uint64(number), prepend=np.uint64(0))
             gaps = gaps.astype(np.uint32 if gaps.max() < 1 << 32 else np.uint64)
             yield bucket, pa.RecordBatch.from_arrays([pa.array(gaps), pa.array(times[at].astype(np.int32))], names=["gap", "n"])
 
