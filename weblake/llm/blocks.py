@@ -49,7 +49,7 @@ def unpack(data: pa.Scalar) -> pa.RecordBatch:
 
 def _planes(values: np.ndarray) -> tuple[str, bytes]:
     """First bytes of all numbers, then their second bytes, and so on."""
-    return values.dtype.str, values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return values.dtype.str, values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
 
 
 def _numbers(planes: tuple[str, bytes]) -> np.ndarray:

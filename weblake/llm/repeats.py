@@ -88,6 +88,8 @@ def _cut(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[pa.Arr
 
 def _earliest(groups: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
     """For each row whether it is the first of its group by ``places``."""
+    if not len(groups):
+        return np.zeros(0, dtype=bool)
     order = np.lexsort((*places[::-1], groups))
     first = np.zeros(len(order), dtype=bool)
     sorted_groups = groups[order]
