@@ -37,7 +37,7 @@ INT_TEXT = re.compile(r"^([+-]?[0-9]+)([.][0-9]+)?$")
 def python_parse_int(text: str | None, bits: int) -> int | None:
     if text is None:
         return None
-    m = INT_TEXT.match(text.strip(" "))
+    m = INT_TEXT.fullmatch(text.strip(" "))
     if not m:
         return None
     v = int(m.group(1))
@@ -86,7 +86,7 @@ def test_parse_int_text(spark, texts):
 def python_event_time(text: str | None) -> dt.datetime | None:
     if text is None:
         return None
-    m = re.match(
+    m = re.fullmatch(
         r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})([.][0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$", text
     )
     if not m:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Optional sign, digits, then an optional dot with digits; group 1 is the
 # integer part that is kept (truncation, not rounding).
-INT_TEXT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+INT_TEXT_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 DIGITS = "0123456789"
 # Event time text in whole UTC seconds, with digits written as 'd'.
 PLAIN_TIME_SHAPES = (
@@ -23,7 +23,7 @@ PLAIN_TIME_SHAPES = (
 # or +hh:mm / -hh:mm offset.
 EVENT_TIME_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2}(?:[.][0-9]+)?)"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 

@@ -87,11 +87,11 @@ def traffic_anomalies(
     )
 
 
-def request_volume_forecast(silver: DataFrame, horizon_days: int = 7, history_days: int = 14) -> DataFrame:
+def request_volume_forecast(silver: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Hourly request forecast for the ``horizon_days`` after the last observed day.
 
-    Model: a linear trend of daily totals over the last ``history_days``
-    complete days (least squares from five sums), spread over the hours by
+    Model: a linear trend of daily totals over all complete
+    days (least squares from five sums), spread over the hours by
     the mean share each UTC hour takes of its day. The band is the forecast
     plus or minus twice the standard deviation of that hour's past values
     around the fitted values. The last observed day (usually partial) is
@@ -105,7 +105,7 @@ def request_volume_forecast(silver: DataFrame, horizon_days: int = 7, history_da
     last_day = series.agg(F.max("day")).first()[0]
     if last_day is None:
         return _empty_forecast(silver)
-    recent = series.filter((F.col("day") >= last_day - history_days) & (F.col("day") < last_day))
+    recent = series.filter(F.col("day") < last_day)
     daily = recent.groupBy("day").agg(F.sum("requests").alias("total"))
     sums = daily.agg(
         F.count(F.lit(1)).alias("n"), F.sum("day").alias("sx"), F.sum("total").alias("sy"),

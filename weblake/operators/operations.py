@@ -391,7 +391,8 @@ def lake_status_report(objects: DataFrame, runs: DataFrame) -> DataFrame:
     """One status line per layer (bronze, silver, gold): files, bytes, newest object, latest run."""
     spark = objects.sparkSession
     layers = spark.createDataFrame(list(LAYER_JOBS.items()), "layer string, job_name string")
-    summary = storage_summary(objects).select("layer", "files", "total_bytes", "newest_key", "newest_modified")
+    inside = objects.filter(F.col("key").contains("/"))  # an object named just 'bronze' is in no layer
+    summary = storage_summary(inside).select("layer", "files", "total_bytes", "newest_key", "newest_modified")
     latest = latest_job_status(runs).select(
         "job_name", F.col("state").alias("last_state"), F.col("started_on").alias("last_started_on")
     )
