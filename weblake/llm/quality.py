@@ -130,7 +130,8 @@ def fit_quality(
     """Fit on ``TRAIN_ROWS`` labelled rows at most (about), in a single task.
 
     Rows without a quality label, text or id are left out; a missing toxicity
-    label counts as not toxic. A label that repeats counts once.
+    label counts as not toxic. A label that repeats counts once, and so does an
+    id with several texts (the first in order).
     """
     labels = labels.groupBy(F.col(key).alias("key")).agg(F.min(quality).alias("quality"), F.max(toxic).alias("toxic"))
     labels = labels.where("key is not null and quality is not null")
@@ -138,6 +139,8 @@ def fit_quality(
     chance = F.pmod(F.xxhash64("key", F.lit("fit")), F.lit(1 << 20)) / F.lit(float(1 << 20))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where("text is not null")
     sample = rows.join(F.broadcast(labels.where(chance < share)), "key")
+    # The shuffle keeps the scan parallel: only the chosen rows reach the single task.
+    sample = sample.groupBy("key", "quality", "toxic").agg(F.min("text").alias("text"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = list(batches)
