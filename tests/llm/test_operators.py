@@ -135,6 +135,19 @@ def test_quality_model_separates_and_counts(spark, docs, empty):
     assert apply_quality_rules(empty, model).count() == 0
 
 
+def test_few_telling_words_make_a_long_text_toxic(spark):
+    # Made-up labels: every fourth text has two telling words among 300 neutral ones.
+    def text(i):
+        own = [f"w{(i * 31 + k * k * 7) % 499}" for k in range(300)]
+        return " ".join([*own[:150], *(["nasty", "vile"] if i % 4 == 0 else []), *own[150:]])
+
+    known = spark.createDataFrame([(i, text(i)) for i in range(400)], "doc_id long, text string")
+    labels = known.selectExpr("doc_id", "1 quality", "cast(doc_id % 4 = 0 as int) toxic")
+    repeated = known.union(known.where("doc_id = 1")).union(known.where("doc_id = 1"))
+    found = apply_quality_rules(known.where("doc_id >= 300"), fit_quality(repeated, labels.where("doc_id < 300")))
+    assert found.where("kept != (doc_id % 4 != 0)").count() == 0
+
+
 def test_licences(docs, empty):
     found = {x["doc_id"]: x for x in scan_licences(docs).collect()}
     named = [x for x in found.values() if x["labels"]]

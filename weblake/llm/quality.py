@@ -20,11 +20,11 @@ from weblake.llm.text import SPACED, Words, add_columns, covered, per_text, slic
 
 TRAIN_ROWS = 6000  # labelled rows used for fitting, about; chosen by a hash of their id
 LEAST_QUALITY = 0.5  # a document below this probability of being good is rejected
-MOST_TOXICITY = 0.5  # and so is one above this probability of being toxic
+MOST_TOXICITY = 0.3  # and so is one above this probability of being toxic; missing one is worse than losing one
 MIN_WORDS = 50
 FEATURE_BITS = 18
 MIN_SHARE = 0.002  # a feature must occur in this share of the fitted rows
-STEPS = 100
+STEPS = 60
 
 _SYMBOLS = np.zeros(256, dtype=bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -32,14 +32,15 @@ _SYMBOLS[list(b"#*$%&|<>")] = True
 
 @dataclass
 class QualityModel:
-    """Feature numbers in use, their inverse frequencies, weights and calibration.
+    """Feature numbers in use, their evidence, weights and calibration.
 
-    ``weights`` has a column for quality and one for toxicity, the last row
-    being the bias; ``scale`` and ``shift`` turn raw scores into log odds.
+    ``evidence`` and ``weights`` have a column for quality and one for toxicity;
+    the last row of ``weights`` is the bias. ``scale`` and ``shift`` turn raw
+    scores into log odds.
     """
 
     features: np.ndarray
-    rarity: np.ndarray
+    evidence: np.ndarray
     weights: np.ndarray
     scale: np.ndarray
     shift: np.ndarray
@@ -61,10 +62,21 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (found >> np.uint64(FEATURE_BITS + 1)).astype(np.int64), (found & (size * np.uint64(2) - np.uint64(1))).astype(np.int64)
 
 
-def _weigh(rows: np.ndarray, rarity: np.ndarray, n: int) -> np.ndarray:
-    """Inverse frequencies scaled so that each text's features have length 5."""
-    length = np.sqrt(np.bincount(rows, weights=rarity * rarity, minlength=n))
-    return 5 * rarity / np.maximum(length, 1e-9)[rows]
+def _evidence(times: np.ndarray, with_label: np.ndarray, share: float) -> np.ndarray:
+    """Log ratio of a feature's frequencies with and without the label.
+
+    A few neutral occurrences are evidence of nothing: both counts are compared
+    with those expected of a neutral feature, each with one added. So a handful
+    of telling words outweighs thousands of neutral ones.
+    """
+    without = times - with_label
+    return np.log((with_label + 1) / (times * share + 1)) - np.log((without + 1) / (times * (1 - share) + 1))
+
+
+def _weigh(rows: np.ndarray, evidence: np.ndarray, n: int) -> np.ndarray:
+    """Evidence scaled so that each text's features have length 5, if they have more than 1."""
+    length = np.sqrt(np.bincount(rows, weights=evidence * evidence, minlength=n))
+    return 5 * evidence / np.maximum(length, 1)[rows]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -86,11 +98,10 @@ def fit_rows(texts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
     place[features] = np.arange(len(features))
     known = place[found] >= 0
     rows, found = rows[known], place[found[known]]
-    rarity = np.log((base + 1) / times[features])
-    values = _weigh(rows, rarity[found], base)
     held = np.arange(base) % 5 == 4  # for the calibration
     use = ~held[rows]
-    weights = np.zeros((len(features) + 1, 2))
+    times = np.bincount(found[use], minlength=len(features))
+    evidence, weights = np.zeros((len(features), 2)), np.zeros((len(features) + 1, 2))
     scale, shift = np.ones(2), np.zeros(2)
     for k in range(2):
         wanted = labels[:, k].astype(float)
@@ -98,6 +109,9 @@ def fit_rows(texts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
         if not len(part) or part.min() == part.max():  # one class only: always that one
             weights[-1, k] = 20.0 if len(part) and part[0] else -20.0
             continue
+        with_label = np.bincount(found[use], weights=wanted[rows[use]], minlength=len(features))
+        evidence[:, k] = _evidence(times, with_label, part.mean())
+        values = _weigh(rows, evidence[found, k], base)
         balance = np.where(wanted == 1, 0.5 / part.mean(), 0.5 / (1 - part.mean())) * ~held / len(part)
         r, f, v = rows[use], found[use], values[use]
         speed, peak = np.zeros(len(weights)), 0.0
@@ -109,7 +123,7 @@ def fit_rows(texts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
             weights[:, k] -= 0.3 * speed / max(peak, 1e-12)
         raw = np.bincount(rows, weights=weights[found, k] * values, minlength=base)[held] + weights[-1, k]
         scale[k], shift[k] = _calibrate(raw, wanted[held])
-    return QualityModel(features, rarity, weights, scale, shift)
+    return QualityModel(features, evidence, weights, scale, shift)
 
 
 def _calibrate(raw: np.ndarray, wanted: np.ndarray) -> tuple[float, float]:
@@ -147,14 +161,14 @@ def fit_quality(
         table = (pa.Table.from_batches(read) if read else schema.empty_table()).sort_by("key")
         wanted = np.stack([table["quality"].to_numpy() == 1, table["toxic"].to_numpy() == 1], axis=1)
         model = fit_rows(table["text"], wanted)
-        arrays = (model.features, model.rarity, model.weights.ravel(), np.append(model.scale, model.shift))
+        arrays = (model.features, model.evidence.ravel(), model.weights.ravel(), np.append(model.scale, model.shift))
         yield pa.RecordBatch.from_arrays([pa.array([x.astype(float)]) for x in arrays], names=["a", "b", "c", "d"])
 
     schema = pa.schema([("key", pa.int64()), ("text", pa.string()), ("quality", pa.int32()), ("toxic", pa.int32())])
     sample = sample.selectExpr("cast(xxhash64(key) as long) key", "text", "cast(quality as int) quality", "cast(coalesce(toxic, 0) as int) toxic")
     kinds = ", ".join(f"{x} array<double>" for x in "abcd")
-    features, rarity, weights, last = (np.array(x) for x in sample.coalesce(1).mapInArrow(fit, kinds).first())
-    return QualityModel(features.astype(np.int64), rarity, weights.reshape(-1, 2), last[:2], last[2:])
+    features, evidence, weights, last = (np.array(x) for x in sample.coalesce(1).mapInArrow(fit, kinds).first())
+    return QualityModel(features.astype(np.int64), evidence.reshape(-1, 2), weights.reshape(-1, 2), last[:2], last[2:])
 
 
 def probabilities(texts: pa.Array, model: QualityModel) -> np.ndarray:
@@ -164,8 +178,10 @@ def probabilities(texts: pa.Array, model: QualityModel) -> np.ndarray:
     place[model.features] = np.arange(len(model.features))
     known = place[found] >= 0
     rows, found = rows[known], place[found[known]]
-    values = _weigh(rows, model.rarity[found], len(texts))
-    raw = np.stack([np.bincount(rows, weights=model.weights[found, k] * values, minlength=len(texts)) for k in range(2)], axis=1)
+    raw = np.zeros((len(texts), 2))
+    for k in range(2):
+        values = _weigh(rows, model.evidence[found, k], len(texts))
+        raw[:, k] = np.bincount(rows, weights=model.weights[found, k] * values, minlength=len(texts))
     return _sigmoid((raw + model.weights[-1]) * model.scale + model.shift)
 
 
