@@ -24,6 +24,7 @@ MOST_TOXICITY = 0.3  # and so is one above this probability of being toxic; miss
 MIN_WORDS = 50
 FEATURE_BITS = 18
 MIN_SHARE = 0.002  # a feature must occur in this share of the fitted rows
+LEAST_EVIDENCE = 0.5  # features whose log ratio is closer to 0 are left out
 STEPS = 60
 
 _SYMBOLS = np.zeros(256, dtype=bool)
@@ -70,13 +71,21 @@ def _evidence(times: np.ndarray, with_label: np.ndarray, share: float) -> np.nda
     of telling words outweighs thousands of neutral ones.
     """
     without = times - with_label
-    return np.log((with_label + 1) / (times * share + 1)) - np.log((without + 1) / (times * (1 - share) + 1))
+    ratio = np.log((with_label + 1) / (times * share + 1)) - np.log((without + 1) / (times * (1 - share) + 1))
+    return np.where(np.abs(ratio) < LEAST_EVIDENCE, 0, ratio)
 
 
-def _weigh(rows: np.ndarray, evidence: np.ndarray, n: int) -> np.ndarray:
-    """Evidence scaled so that each text's features have length 5, if they have more than 1."""
-    length = np.sqrt(np.bincount(rows, weights=evidence * evidence, minlength=n))
-    return 5 * evidence / np.maximum(length, 1)[rows]
+def _sums(keys: np.ndarray, values: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Sum of ``values[at]`` for each of ``n`` keys; works in blocks, to keep copies small."""
+    total = np.zeros(n)
+    for i in range(0, len(keys), 1 << 20):
+        total += np.bincount(keys[i:i + (1 << 20)], weights=values[at[i:i + (1 << 20)]], minlength=n)
+    return total
+
+
+def _shrink(rows: np.ndarray, found: np.ndarray, evidence: np.ndarray, n: int) -> np.ndarray:
+    """Factor for each text that gives its evidence length 5, if it has more than 1."""
+    return 5 / np.maximum(np.sqrt(_sums(rows, evidence * evidence, found, n)), 1)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -85,45 +94,49 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_rows(texts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
     """Fit on texts with a column of labels for quality and one for toxicity."""
-    pairs, base = [], 0
+    pairs, base, times = [], 0, np.zeros(2 << FEATURE_BITS, dtype=np.int64)
     for batch in pa.table({"text": texts}).to_batches():
         for part in slices(batch, "text"):
             rows, found = text_features(part["text"])
             pairs.append(((rows + base).astype(np.int32), found.astype(np.int32)))
+            times += np.bincount(found, minlength=len(times))
             base += len(part)
-    rows, found = (np.concatenate(x) if pairs else np.zeros(0, np.int32) for x in (zip(*pairs, strict=True) if pairs else ((), ())))
-    times = np.bincount(found, minlength=2 << FEATURE_BITS)
     features = np.flatnonzero(times >= max(2, MIN_SHARE * base))
-    place = np.full(2 << FEATURE_BITS, -1, dtype=np.int32)
+    place = np.full(len(times), -1, dtype=np.int32)
     place[features] = np.arange(len(features))
-    known = place[found] >= 0
-    rows, found = rows[known], place[found[known]]
-    held = np.arange(base) % 5 == 4  # for the calibration
-    use = ~held[rows]
-    times = np.bincount(found[use], minlength=len(features))
+    for i, (own, found) in enumerate(pairs):  # frequent features only, before they are joined
+        known = place[found] >= 0
+        pairs[i] = own[known], place[found[known]]
+    rows, found = (np.concatenate([np.zeros(0, np.int32), *(x[i] for x in pairs)]) for i in (0, 1))
+    del pairs
+    fitted = np.arange(base) % 5 != 4  # the others are for the calibration
+    times = np.bincount(found[fitted[rows]], minlength=len(features))
     evidence, weights = np.zeros((len(features), 2)), np.zeros((len(features) + 1, 2))
     scale, shift = np.ones(2), np.zeros(2)
     for k in range(2):
         wanted = labels[:, k].astype(float)
-        part = wanted[~held]
+        part = wanted[fitted]
         if not len(part) or part.min() == part.max():  # one class only: always that one
             weights[-1, k] = 20.0 if len(part) and part[0] else -20.0
             continue
-        with_label = np.bincount(found[use], weights=wanted[rows[use]], minlength=len(features))
+        with_label = np.bincount(found[(fitted & labels[:, k])[rows]], minlength=len(features))
         evidence[:, k] = _evidence(times, with_label, part.mean())
-        values = _weigh(rows, evidence[found, k], base)
-        balance = np.where(wanted == 1, 0.5 / part.mean(), 0.5 / (1 - part.mean())) * ~held / len(part)
-        r, f, v = rows[use], found[use], values[use]
+        telling = (evidence[:, k] != 0)[found]
+        own, feature = rows[telling], found[telling]
+        shrink = _shrink(own, feature, evidence[:, k], base)
+        balance = np.where(wanted == 1, 0.5 / part.mean(), 0.5 / (1 - part.mean())) * fitted / len(part)
         speed, peak = np.zeros(len(weights)), 0.0
         for _ in range(STEPS):
-            error = (_sigmoid(np.bincount(r, weights=weights[f, k] * v, minlength=base) + weights[-1, k]) - wanted) * balance
-            slope = np.append(np.bincount(f, weights=error[r] * v, minlength=len(features)), error.sum())
+            raw = _sums(own, weights[:-1, k] * evidence[:, k], feature, base) * shrink + weights[-1, k]
+            error = (_sigmoid(raw) - wanted) * balance
+            slope = np.append(_sums(feature, error * shrink, own, len(features)) * evidence[:, k], error.sum())
             speed = 0.9 * speed + 0.1 * (slope + 1e-5 * weights[:, k])
             peak = max(0.98 * peak, np.abs(slope).max())
             weights[:, k] -= 0.3 * speed / max(peak, 1e-12)
-        raw = np.bincount(rows, weights=weights[found, k] * values, minlength=base)[held] + weights[-1, k]
-        scale[k], shift[k] = _calibrate(raw, wanted[held])
-    return QualityModel(features, evidence, weights, scale, shift)
+        raw = _sums(own, weights[:-1, k] * evidence[:, k], feature, base) * shrink + weights[-1, k]
+        scale[k], shift[k] = _calibrate(raw[~fitted], wanted[~fitted])
+    used = evidence.any(axis=1)
+    return QualityModel(features[used], evidence[used], weights[np.append(used, True)], scale, shift)
 
 
 def _calibrate(raw: np.ndarray, wanted: np.ndarray) -> tuple[float, float]:
@@ -180,8 +193,8 @@ def probabilities(texts: pa.Array, model: QualityModel) -> np.ndarray:
     rows, found = rows[known], place[found[known]]
     raw = np.zeros((len(texts), 2))
     for k in range(2):
-        values = _weigh(rows, model.evidence[found, k], len(texts))
-        raw[:, k] = np.bincount(rows, weights=model.weights[found, k] * values, minlength=len(texts))
+        evidence = model.evidence[:, k]
+        raw[:, k] = _sums(rows, model.weights[:-1, k] * evidence, found, len(texts)) * _shrink(rows, found, evidence, len(texts))
     return _sigmoid((raw + model.weights[-1]) * model.scale + model.shift)
 
 
