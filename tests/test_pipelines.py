@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duckdb_frame, rows
-from weblake.jobs import pipelines
+from weblake.jobs import bronze, pipelines
 from weblake.jobs import reference_sql as ref
 from weblake.jobs.common import load
 from weblake.operators.quality import batch_stamps
@@ -176,3 +176,80 @@ def test_empty_input_writes_nothing(spark, sf0001, scratch):
     report = ingest_lines(lines, silver_path, dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc))
     assert report.input_lines == 0 and report.kept_rows == 0
     assert not os.path.exists(silver_path)
+
+
+# Made-up request lines for the cases below.
+LINE = {
+    "event_id": "e1", "event_ts": "2025-03-01T10:00:00Z", "session_id": "s", "client_ip": "10.0.0.1", "method": "GET",
+    "path": "/a", "status": "200", "bytes_sent": "10", "response_time_ms": "50", "referrer": None, "user_agent": "agent",
+    "user_id": "u", "cache_status": "HIT", "cdn_edge": "x", "db_query_time_ms": "1", "request_id": "r",
+    "log_level": "INFO", "log_message": "m", "server_name": "s1", "datacenter": "d", "request_headers": "{}",
+    "response_headers": "{}", "trace_id": "t", "_corrupt_record": None, "source_file": "bronze/a.json",
+}
+AT = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+
+
+def _made_up(spark, *changes):
+    rows_ = [tuple({**LINE, **change}.values()) for change in changes]
+    return spark.createDataFrame(rows_, ", ".join(f"{c} string" for c in LINE))
+
+
+def _gold(spark, gold_root):
+    daily, sessions = gold_plan.read_gold(spark, gold_root)
+    return _daily_without_stamp(daily), rows(sessions.toPandas(), sessions.columns)
+
+
+@pytest.mark.parametrize("event", ["e1", None], ids=["with id", "without id"])
+def test_an_event_with_copies_on_two_days_counts_once_in_any_order(spark, scratch, event):
+    late, early, other = (
+        {"event_id": event, "event_ts": "2025-03-05T10:00:00Z"},
+        {"event_id": event, "event_ts": "2025-03-02T10:00:00Z", "client_ip": "10.0.0.9", "status": "500"},
+        {"event_id": "e2", "event_ts": "2025-03-02T11:00:00Z"},
+    )
+    found = []
+    for name, batches in {"a": [[late], [early, other]], "b": [[early], [other], [late]], "c": [[late, early, other]]}.items():
+        silver_path, gold_root = lake_paths(os.path.join(scratch, name))
+        for batch in batches:
+            report = ingest_lines(_made_up(spark, *batch), silver_path, AT)
+            gold_plan.refresh_gold(spark, silver_path, gold_root, dates=report.dates)
+        found.append(_gold(spark, gold_root))
+    assert found[0] == found[1] == found[2]
+    daily = gold_plan.read_gold(spark, gold_root)[0].select("event_date", "total_requests").collect()
+    assert [tuple(r) for r in daily] == [(dt.date(2025, 3, 2), 2)]
+
+
+def test_a_retry_after_gold_failed_does_not_repeat_silver(spark, scratch, monkeypatch):
+    from weblake.plans import pipeline
+
+    lines = _made_up(spark, {}, {"event_id": "e2"})
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, "refresh_gold", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run_pipeline(spark, lines, scratch, AT, table="silver_retry_test")
+    run_pipeline(spark, lines, scratch, AT, table="silver_retry_test")
+    more = _made_up(spark, {"event_id": "e3", "source_file": "bronze/b.json"})
+    run_pipeline(spark, lines.union(more), scratch, AT, table="silver_retry_test")
+    assert spark.table("silver_retry_test").count() == 3
+    reports = spark.read.parquet(os.path.join(scratch, "_reports")).orderBy("batch_id").drop("batch_id")
+    assert [tuple(r) for r in reports.collect()] == [(2, 2, 0), (1, 1, 0)]
+
+
+@pytest.mark.parametrize("kind", ["no lines", "rejected lines only"])
+def test_writing_jobs_accept_input_without_valid_lines(spark, scratch, sf0001, kind):
+    lines = _made_up(spark, {"status": "none"})
+    (lines if kind == "rejected lines only" else lines.limit(0)).write.parquet(os.path.join(scratch, "request_logs.parquet"))
+    load(spark, sf0001, "storage_objects").write.parquet(os.path.join(scratch, "storage_objects.parquet"))
+    for job in (
+        pipelines.bronze_to_silver, pipelines.register_silver_table, pipelines.silver_to_gold_append, pipelines.refresh_gold,
+        pipelines.rebuild_gold, pipelines.bronze_to_gold_run, pipelines.latest_batch_to_silver,
+    ):
+        assert job(spark, scratch).isEmpty(), job.__name__
+    assert pipelines.high_water_mark(spark, scratch).collect()[0][0] is None
+    assert [r["total_rows"] for r in pipelines.layer_counts(spark, scratch).collect()] == [0, 0, 0]
+    assert pipelines.gold_consistency_check(spark, scratch).collect()[0]["consistent"]
+    assert bronze.quarantine_rejects(spark, scratch).count() == (kind == "rejected lines only")
+
+
+def test_quarantine_without_rejects_is_empty(spark, scratch):
+    _made_up(spark, {}).write.parquet(os.path.join(scratch, "request_logs.parquet"))
+    assert bronze.quarantine_rejects(spark, scratch).isEmpty()

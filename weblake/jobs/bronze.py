@@ -14,6 +14,7 @@ from weblake.jobs.common import DEFAULT_AT, fresh_folder, load
 from weblake.jobs.reports import silver_rows
 from weblake.operators import clean, enrich, quality
 from weblake.schema import BRONZE_FIELDS, CORRUPT_COLUMN, RULE_NAMES, SOURCE_COLUMN
+from weblake.sources.layers import read_layer
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +68,7 @@ def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -
     out = out or fresh_folder(spark, "quarantine")
     rejects = clean.quarantine_rejects(_lines(spark, root))
     write_quarantine(rejects, out)
-    back = spark.read.parquet(out)
+    back = read_layer(spark, out, rejects.schema)
     return back.select(
         "source_file", "event_id", "event_ts", "method", "path", "status", "response_time_ms",
         "bytes_sent", "failed_rules", "is_malformed",
@@ -77,7 +78,7 @@ def quarantine_rejects(spark: SparkSession, root: str, out: str | None = None) -
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Append rejected lines under ``path``, one folder per batch file."""
     (
-        rejects.repartition("source_file")
+        rejects.hint("rebalance", "source_file")
         .write.mode("append")
         .partitionBy("source_file")
         .parquet(path)

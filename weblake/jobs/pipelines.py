@@ -12,18 +12,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from weblake.jobs.common import DEFAULT_AT, fresh_folder, load
-from weblake.operators.metrics import daily_metrics
 from weblake.operators.operations import BATCH_KEY_PATTERN, batch_time
 from weblake.operators.quality import batch_stamps
 from weblake.plans import gold as gold_plan
-from weblake.plans.pipeline import RunReport, ingest_lines, lake_paths, run_pipeline
+from weblake.plans.pipeline import RunReport, ingest_lines, lake_paths, run_pipeline, save_report
 from weblake.plans.replay import replay_daily_totals
-from weblake.plans.silver import bronze_to_silver as silver_plan
-from weblake.schema import BRONZE_SCHEMA, DAILY_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMN
-from weblake.sources.layers import exists, gold_paths, read_layer, register_layer
+from weblake.plans.silver import read_silver
+from weblake.schema import DAILY_COLUMNS, SILVER_COLUMNS
+from weblake.sources.layers import register_layer
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
@@ -35,24 +33,26 @@ def stamped_lines(spark: SparkSession, root: str) -> DataFrame:
     return _lines(spark, root).join(batch_stamps(load(spark, root, "storage_objects")), "source_file", "left")
 
 
-def _empty_silver(spark: SparkSession) -> DataFrame:
-    """Silver with no rows (typed like real silver)."""
-    schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField(SOURCE_COLUMN, T.StringType())])
-    return silver_plan(spark.createDataFrame([], schema), DEFAULT_AT)
-
-
 def _silver(spark: SparkSession, path: str) -> DataFrame:
-    return read_layer(spark, path).select(*SILVER_COLUMNS)
+    return read_silver(spark, path).select(*SILVER_COLUMNS)
 
 
 def _daily(spark: SparkSession, gold_root: str) -> DataFrame:
-    return read_layer(spark, gold_paths(gold_root)[0]).select(*DAILY_COLUMNS)
+    return gold_plan.read_gold(spark, gold_root)[0].select(*DAILY_COLUMNS)
 
 
 def bronze_to_silver(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
-    """Silver written for all request lines (one run stamped ``at``), read back."""
-    silver_path, _ = lake_paths(fresh_folder(spark, "lake"))
-    ingest_lines(_lines(spark, root), silver_path, at)
+    """Silver written for all request lines (one run stamped ``at``) and registered, read back.
+
+    The run's counts are logged and stored beside silver.
+    """
+    lake = fresh_folder(spark, "lake")
+    silver_path, _ = lake_paths(lake)
+    report = ingest_lines(_lines(spark, root), silver_path, at)
+    if report.input_lines:
+        save_report(spark, lake, 0, report)
+    if report.kept_rows:
+        register_layer(spark, _table_name(), silver_path)
     return _silver(spark, silver_path)
 
 
@@ -66,10 +66,10 @@ def silver_to_gold_append(spark: SparkSession, root: str, mark: dt.datetime | No
     silver_path, gold_root = lake_paths(fresh_folder(spark, "lake"))
     write_batched_silver(spark, root, silver_path)
     out = gold_plan.silver_to_gold_append(
-        spark, read_layer(spark, silver_path), gold_root, mark=mark, use_recorded=False
+        spark, read_silver(spark, silver_path), gold_root, mark=mark, use_recorded=False
     )
     if out is None:
-        return daily_metrics(_empty_silver(spark))
+        return _daily(spark, gold_root)
     return out.select(*DAILY_COLUMNS)
 
 
@@ -77,11 +77,8 @@ def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
     """The processing time up to which gold holds silver after appending every batch."""
     silver_path, gold_root = lake_paths(fresh_folder(spark, "lake"))
     write_batched_silver(spark, root, silver_path)
-    gold_plan.silver_to_gold_append(spark, read_layer(spark, silver_path), gold_root)
-    daily_path, _ = gold_paths(gold_root)
-    if not exists(spark, daily_path):
-        return spark.createDataFrame([(None,)], "mark timestamp")
-    return gold_plan.high_water_mark(read_layer(spark, daily_path))
+    gold_plan.silver_to_gold_append(spark, read_silver(spark, silver_path), gold_root)
+    return gold_plan.high_water_mark(_daily(spark, gold_root))
 
 
 def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -115,8 +112,7 @@ def _full_run(spark: SparkSession, root: str, at: dt.datetime) -> tuple[DataFram
     lake = fresh_folder(spark, "lake")
     run_pipeline(spark, _lines(spark, root), lake, at, table=_table_name())
     silver_path, gold_root = lake_paths(lake)
-    daily_path, session_path = gold_paths(gold_root)
-    return read_layer(spark, silver_path), read_layer(spark, daily_path), read_layer(spark, session_path)
+    return read_silver(spark, silver_path), *gold_plan.read_gold(spark, gold_root)
 
 
 def layer_counts(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
@@ -155,7 +151,8 @@ def gold_consistency_check(spark: SparkSession, root: str, at: dt.datetime = DEF
 def register_silver_table(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Silver written, registered under a table name and read back by that name."""
     silver_path, _ = lake_paths(fresh_folder(spark, "lake"))
-    ingest_lines(_lines(spark, root), silver_path, at)
+    if not ingest_lines(_lines(spark, root), silver_path, at).kept_rows:
+        return _silver(spark, silver_path)
     return register_layer(spark, _table_name(), silver_path).select(*SILVER_COLUMNS)
 
 
@@ -185,9 +182,7 @@ def latest_batch_lines(lines: DataFrame) -> DataFrame:
 def latest_batch_to_silver(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Silver written for the newest batch file only, read back."""
     silver_path, _ = lake_paths(fresh_folder(spark, "lake"))
-    report = ingest_lines(latest_batch_lines(_lines(spark, root)), silver_path, at)
-    if report.kept_rows == 0:
-        return _empty_silver(spark)
+    ingest_lines(latest_batch_lines(_lines(spark, root)), silver_path, at)
     return _silver(spark, silver_path)
 
 

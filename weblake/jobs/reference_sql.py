@@ -67,8 +67,8 @@ _HEAVY_DIGEST = (
 _SURVIVOR_ORDER = ", ".join(
     f"{c} ASC NULLS FIRST"
     for c in (
-        "event_ts", "session_id", "client_ip", "method", "path", "status_i", "bytes_i",
-        "response_time_i", "referrer", "user_id", "cache_status", "cdn_edge",
+        "event_ts", "session_id", "method", "path", "status_i", "bytes_i",
+        "response_time_i", "coalesce(referrer, 'direct')", "user_id", "cache_status", "cdn_edge",
         "db_query_time_i", "request_id", "log_level", "server_name",
         "datacenter", "trace_id", _HEAVY_DIGEST,
     )

@@ -4,15 +4,17 @@ Each step is a blocking action that finishes before the next starts. Counts
 and the dates a batch touches are gathered with ``observe`` while silver is
 written, so no extra pass over the data is needed to report the run or to
 decide which gold partitions to refresh. Which batch files are done is
-recorded only after both gold tables are written; a rerun after a failure
-therefore repeats the whole batch and, because the gold refresh recomputes
-whole days, ends in the same state as a clean run.
+recorded only after both gold tables are written. A rerun after a failure
+repeats the whole run: it replaces that run's silver rows and recomputes whole
+gold days, so it ends in the same state as a clean run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -21,8 +23,11 @@ from pyspark.sql import functions as F
 from weblake.plans.gold import refresh_gold
 from weblake.plans.silver import bronze_to_silver
 from weblake.schema import GOLD_DIR, SILVER_DIR, SOURCE_COLUMN
-from weblake.sources.layers import exists, register_layer, write_silver
+from weblake.sources.layers import RUN_COLUMN, exists, register_layer, write_silver
 
+log = logging.getLogger(__name__)
+
+REPORTS_DIR = "_reports"
 STATE_DIR = "_state"
 PROCESSED_FILES = "processed_files"
 # Most new files one run lists for a direct filter; more are matched with a join.
@@ -70,9 +75,25 @@ def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files, SOURCE_COLUMN, "left_semi")
 
 
-def record_files(spark: SparkSession, lake_root: str, files: DataFrame) -> None:
+def next_run(spark: SparkSession, lake_root: str) -> int:
+    """Number of the coming run; one that failed is given its number again."""
+    state = _state_path(lake_root)
+    last = spark.read.parquet(state).agg(F.max("run")).first()[0] if exists(spark, state) else None
+    return 0 if last is None else last + 1
+
+
+def record_files(lake_root: str, files: DataFrame, run: int) -> None:
     """Remember processed batch files (called after gold is complete)."""
-    files.write.mode("append").parquet(_state_path(lake_root))
+    files.withColumn("run", F.lit(run).cast("bigint")).write.mode("append").parquet(_state_path(lake_root))
+
+
+def save_report(spark: SparkSession, lake_root: str, run: int, report: RunReport) -> None:
+    """Log what a run read, kept and rejected, and store it in the lake's ``_reports``."""
+    counts = (report.input_lines, report.kept_rows, report.rejected_rows)
+    log.info("run %s: %s lines in, %s rows kept, %s rejected", run, *counts)
+    spark.createDataFrame([counts], "input_lines bigint, kept_rows bigint, rejected_rows bigint").coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(os.path.join(lake_root, REPORTS_DIR, f"{RUN_COLUMN}={run}"))
 
 
 def _parse_dates(values: list[str]) -> list[dt.date | None]:
@@ -85,41 +106,44 @@ def ingest_lines(
     at: dt.datetime | Column,
     batch_col: str | None = None,
     fill_optional: bool = True,
+    run: int | None = None,
 ) -> RunReport:
     """Write silver for ``lines`` and report input, kept and rejected counts and touched dates.
 
-    Input without lines is a successful no-op that writes nothing.
+    Input without lines is a successful no-op that writes nothing. Repeating a
+    numbered ``run`` replaces its rows.
     """
     if lines.isEmpty():
         return RunReport()
     seen = Observation("bronze_lines")
     kept = Observation("silver_rows")
-    observed = lines.observe(seen, F.count(F.lit(1)).alias("n"))
-    silver = bronze_to_silver(observed, at, batch_col, fill_optional=fill_optional).observe(
-        kept,
-        F.count(F.lit(1)).alias("n"),
-        F.collect_set(F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_DATE))).alias("dates"),
-    )
-    write_silver(silver, silver_path)
-    out = kept.get
+    count = F.count(F.lit(1)).alias("n")
+    dates = F.collect_set(F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_DATE))).alias("dates")
+    silver = bronze_to_silver(lines.observe(seen, count), at, batch_col, fill_optional=fill_optional)
+    write_silver(silver.observe(kept, count, dates), silver_path, run)
+
+    def count_again() -> dict:
+        return bronze_to_silver(lines, at, batch_col, fill_optional=fill_optional).agg(count, dates).first().asDict()
+
+    out = _observed(kept, count_again)
     return RunReport(
-        input_lines=_observed(seen, lambda: {"n": lines.count()}).get("n", 0),
-        kept_rows=out.get("n", 0),
-        dates=_parse_dates(out.get("dates") or []),
+        input_lines=_observed(seen, lambda: {"n": lines.count()})["n"],
+        kept_rows=out["n"],
+        dates=_parse_dates(out["dates"]),
     )
 
 
-def _observed(observation: Observation, fallback) -> dict:
-    """Metrics of an observation; a separate count when Spark cannot report them.
+def _observed(observation: Observation, count_again: Callable[[], dict]) -> dict:
+    """Metrics of an observation; computed anew when Spark does not report them.
 
     Spark occasionally fails to return metrics observed below a window on a
-    JSON source that reads file metadata; the fallback costs one extra pass.
+    JSON source that reads file metadata. Missing metrics never mean no rows.
     """
     try:
-        return observation.get
+        found = observation.get
     except Exception:
-        return fallback()
-
+        found = {}
+    return found or count_again()
 
 
 def run_pipeline(
@@ -139,12 +163,14 @@ def run_pipeline(
         n_files = files.count()
         if n_files == 0:
             return RunReport()
-        report = ingest_lines(lines_of(lines, files), silver_path, at)
+        run = next_run(spark, lake_root)
+        report = ingest_lines(lines_of(lines, files), silver_path, at, run=run)
         report.files = n_files
         if report.kept_rows > 0:
             register_layer(spark, table, silver_path)
             refresh_gold(spark, silver_path, gold_root, dates=report.dates)
-        record_files(spark, lake_root, files)
+        save_report(spark, lake_root, run, report)
+        record_files(lake_root, files, run)
     finally:
         files.unpersist()
     return report

@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from weblake.operators.clean import all_rules
 from weblake.operators.enrich import date_parts
-from weblake.plans.gold import CROSS_BATCH_ORDER
-from weblake.plans.silver import DIGEST_COLUMN, bronze_to_silver, heavy_digest
+from weblake.plans.silver import DIGEST_COLUMN, SURVIVOR_ORDER, bronze_to_silver, heavy_digest
 
 
 def batch_ranks(lines: DataFrame, stamps: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def replay_daily_totals(lines: DataFrame, stamps: DataFrame) -> DataFrame:
     silver = bronze_to_silver(ranked, F.col("stamp"), batch_col="source_file", keep_extras=True)
 
     silver = silver.withColumn(DIGEST_COLUMN, heavy_digest())
-    survivor = F.struct(*[F.col(c) for c in CROSS_BATCH_ORDER])
+    survivor = F.struct(*SURVIVOR_ORDER, "event_date")
     by_event = Window.partitionBy("event_id").orderBy("rank")
     events = (
         silver.select("event_id", "rank", survivor.alias("_copy"))

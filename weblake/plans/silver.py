@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weblake.operators.clean import coerce_types, conform_schema, dedup_events, valid_lines
-from weblake.operators.enrich import enrich, stamp_batch
-from weblake.schema import BRONZE_FIELDS, CONTRACT_FIELDS, SILVER_COLUMNS
+from weblake.operators.enrich import default_referrer, enrich, stamp_batch
+from weblake.schema import BRONZE_FIELDS, BRONZE_SCHEMA, CONTRACT_FIELDS, SILVER_COLUMNS, SOURCE_COLUMN
+from weblake.sources.layers import read_layer
 
 # Columns that never reach silver: the client address, the raw text of
 # unparseable lines (which can hold an address) and the batch file name.
@@ -28,9 +30,10 @@ HEAVY_FIELDS = ("user_agent", "log_message", "request_headers", "response_header
 DIGEST_COLUMN = "_heavy_digest"
 
 # Among valid copies of one event the survivor is the first by these fields,
-# then by the digest of the long text fields.
+# then by the digest of the long text fields. Silver has them all, so copies
+# within a batch and across batches are ordered alike.
 SURVIVOR_ORDER = tuple(
-    name for name in BRONZE_FIELDS if name not in ("event_id", *HEAVY_FIELDS)
+    name for name in BRONZE_FIELDS if name not in ("event_id", "client_ip", *HEAVY_FIELDS)
 ) + (DIGEST_COLUMN,)
 
 
@@ -75,6 +78,7 @@ def bronze_to_silver(
     kept = (
         conformed.transform(coerce_types)
         .transform(lambda d: valid_lines(d, typed=True))
+        .transform(default_referrer)
         .transform(lambda d: dedup_events(d, keys, order))
     )
     kept = kept.drop(DIGEST_COLUMN)
@@ -83,3 +87,14 @@ def bronze_to_silver(
     extras = [c for c in bronze.columns if c not in known] if keep_extras else []
     columns = [c for c in SILVER_COLUMNS if fill_optional or c not in absent]
     return silver.select(*columns, *extras)
+
+
+def empty_silver(spark: SparkSession) -> DataFrame:
+    """Silver without rows, typed like any other."""
+    schema = T.StructType([*BRONZE_SCHEMA.fields, T.StructField(SOURCE_COLUMN, T.StringType())])
+    return bronze_to_silver(spark.createDataFrame([], schema), F.lit(None))
+
+
+def read_silver(spark: SparkSession, path: str) -> DataFrame:
+    """The silver layer; without rows if nothing was written yet."""
+    return read_layer(spark, path, empty_silver(spark).schema)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from weblake.schema import DAILY_DIR, PARTITION_COLUMNS, SESSION_DIR
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "append") -> None:
-    """Write Snappy Parquet partitioned by year/month/day.
+RUN_COLUMN = "batch_id"
+
+
+def write_partitioned(df: DataFrame, path: str, mode: str = "append", extra: tuple[str, ...] = ()) -> None:
+    """Write Snappy Parquet partitioned by year/month/day, then by the ``extra`` columns.
 
     ``mode`` is 'append', 'overwrite' (replace everything) or 'dynamic'
     (replace only the partitions present in ``df``). Rows are rebalanced on
@@ -23,12 +29,19 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append") -> None:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
         writer = writer.mode(mode).option("partitionOverwriteMode", "static")
-    writer.partitionBy(*PARTITION_COLUMNS).parquet(path)
+    writer.partitionBy(*PARTITION_COLUMNS, *extra).parquet(path)
+
 
+def write_silver(silver: DataFrame, path: str, run: int | None = None) -> None:
+    """Add silver rows; rows of earlier runs are never overwritten.
 
-def write_silver(silver: DataFrame, path: str) -> None:
-    """Append silver rows; earlier batches are never overwritten."""
-    write_partitioned(silver, path, "append")
+    With a ``run`` number the rows get partitions of their own, so repeating
+    that run over the same input replaces its rows instead of adding them again.
+    """
+    if run is None:
+        write_partitioned(silver, path, "append")
+    else:
+        write_partitioned(silver.withColumn(RUN_COLUMN, F.lit(run).cast("bigint")), path, "dynamic", (RUN_COLUMN,))
 
 
 def gold_paths(gold_root: str) -> tuple[str, str]:
@@ -51,9 +64,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    """A partitioned Parquet layer with its partition columns discovered."""
-    return spark.read.option("basePath", path).parquet(path)
+def clear_partition(spark: SparkSession, like: DataFrame, path: str, date: dt.date | None) -> None:
+    """Leave the partition of ``date`` without rows, if the layer has it; ``like`` gives the columns."""
+    values = (date.year, date.month, date.day) if date else ("__HIVE_DEFAULT_PARTITION__",) * 3
+    folder = os.path.join(path, *(f"{name}={value}" for name, value in zip(PARTITION_COLUMNS, values, strict=True)))
+    if exists(spark, folder):
+        like.limit(0).drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(folder)
+
+
+def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """A partitioned Parquet layer with its partition columns discovered.
+
+    With a ``schema``, a layer that has no files or was never written has no rows.
+    """
+    reader = spark.read.option("basePath", path)
+    if schema is None:
+        return reader.parquet(path)
+    return reader.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_evolved(spark: SparkSession, path: str) -> DataFrame:
