@@ -10,6 +10,7 @@ import pytest
 from tests.compare import duckdb_frame, rows
 from weblake.jobs import reference_sql as ref
 from weblake.jobs import reports
+from weblake.operators.pii import pii_scan
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +118,13 @@ def test_pii_scan_finds_every_address_shape(spark, max_literals):
     scan = pii.pii_scan(silver, pii.client_addresses(addresses), max_literals=max_literals)
     got = {(r["column_name"], r["client_ip"]): r["rows"] for r in scan.collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("literals", [256, 0])
+def test_an_address_longer_than_any_real_one_is_found(spark, literals):
+    # Made-up addresses: 49 characters in the shape of an IPv6 address, and a usual one.
+    long = "2001:db8::" + "0123:" * 7 + "abcd"
+    silver = spark.createDataFrame([("e1", f"from {long} on"), ("e2", "from 2001:db8::7 on")], "event_id string, path string")
+    addresses = spark.createDataFrame([(long,), ("2001:db8::7",)], "client_ip string")
+    found = {tuple(r) for r in pii_scan(silver, addresses, max_literals=literals).collect()}
+    assert found == {("path", long, 1), ("path", "2001:db8::7", 1)}

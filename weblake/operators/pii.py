@@ -24,10 +24,10 @@ from pyspark.sql import types as T
 
 IPV4_PATTERN = r"^[0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}[.][0-9]{1,3}$"
 # IPv6 text: hex digits, colons and dots, with a '::' or at least six colons
-# (clock times such as 10:00:00 have neither).
-IPV6_PATTERN = r"^(?=[0-9A-Fa-f:.]+$)(?:.*::.*|(?:[^:]*:){6}.*)$"
-IPV6_RUN = r"([0-9A-Fa-f:.]*(?:::|(?::[0-9A-Fa-f.]*){6})[0-9A-Fa-f:.]*)"
+# (clock times such as 10:00:00 have neither). Longer values are matched as junk.
 IPV6_MAX_LENGTH = 45
+IPV6_PATTERN = r"^(?=[0-9A-Fa-f:.]{1,%d}$)(?:.*::.*|(?:[^:]*:){6}.*)$" % IPV6_MAX_LENGTH
+IPV6_RUN = r"([0-9A-Fa-f:.]*(?:::|(?::[0-9A-Fa-f.]*){6})[0-9A-Fa-f:.]*)"
 # Addresses ignored by the scan: the unspecified and the loopback address.
 IGNORED_ADDRESSES = ("0.0.0.0", "127.0.0.1")
 LITERAL_ADDRESSES = 256  # junk addresses up to this count are matched as literals
