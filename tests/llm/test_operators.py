@@ -89,19 +89,33 @@ def test_similar_texts_are_grouped_exactly_also_in_parts(docs, rows, empty):
     for _, text, _ in rows:
         own = words(text)
         sets.append({tuple(own[i:i + 4]) for i in range(len(own) - 3)} if len(own) > 3 else {tuple(own)} - {()})
-    group = list(range(len(rows)))
+    group, links = list(range(len(rows))), [0] * len(rows)
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 85 * len(a | b):
+                links[i], links[j] = links[i] + 1, links[j] + 1
                 low, high = sorted((group[i], group[j]))
                 group = [low if x == high else x for x in group]
-    expected = {key: (len(s), g) for (key, _, _), s, g in zip(rows, sets, group, strict=True)}
+    expected = {key: (len(s), g, n) for (key, _, _), s, g, n in zip(rows, sets, group, links, strict=True)}
     for compared in (512, 1):
         found = similar_groups(docs, compared=compared).collect()
-        assert {x["doc_id"]: (x["n_shingles"], x["component_id"]) for x in found} == expected
+        assert {x["doc_id"]: (x["n_shingles"], x["component_id"], x["n_links"]) for x in found} == expected
     assert similar_groups(empty).count() == 0
 
 
+def test_every_link_between_different_similar_texts_counts(spark):
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*base, *(f"end{i}x{k}" for k in range(4 * (i % 4)))]) for i in range(12)] + ["quite another text of its own"]
+    sets = [{tuple(t.split()[i:i + 4]) for i in range(len(t.split()) - 3)} for t in texts]
+    expected = {i: sum(100 * len(a & b) >= 85 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert len(set(expected.values())) > 2
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for compared in (512, 3, 1):
+        found = {x["doc_id"]: x for x in similar_groups(table, compared=compared).collect()}
+        assert {k: x["n_links"] for k, x in found.items()} == expected
+        assert {k for k, x in found.items() if x["component_id"] == 0} == set(range(12))
+
+
 def test_contamination_finds_every_window(spark, docs, rows, empty):
     long = next(t for _, t, _ in rows if t and len(t.split()) > 40)
     items = spark.createDataFrame([(1, " ".join(long.split()[5:25])), (2, "1 2"), (3, None), (4, "not there at all")], "item_id long, text string")

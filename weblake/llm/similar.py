@@ -77,35 +77,33 @@ def signatures(sets: np.ndarray, first: np.ndarray, level: np.ndarray, percent:
     return keys[order], owners[order]
 
 
-def compare(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the same texts as all links between similar sets do.
+def compare(sets: list[np.ndarray], weights: np.ndarray, percent: int, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """One text of each text's component, and the weight of all texts that it is similar to.
 
-    With both sides present only texts of different sides are compared. Texts
-    are compared with all others unless they belong to the largest component
-    so far: of two texts in different components one is outside it.
+    With ``side`` only texts of different sides are compared.
     """
-    sizes = np.array([len(x) for x in sets])
-    tokens, places = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort([len(x) for x in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order])
+    tokens, places = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    component, done, links = np.arange(len(sets)), np.zeros(len(sets), dtype=bool), []
-    across = side.min() != side.max()
-    while True:
-        largest = np.bincount(component).argmax()
-        waiting = np.flatnonzero(~done & (component != largest))
-        if not len(waiting):
-            return links
-        one = waiting[0]
-        done[one] = True
-        marked = np.zeros(len(tokens), dtype=np.int32)
-        marked[places[starts[one]:starts[one] + sizes[one]]] = 1
-        shared = np.add.reduceat(marked[places], starts)
-        similar = 100 * shared >= percent * (sizes + sizes[one] - shared)
-        if across:
-            similar &= side != side[one]
-        for other in np.flatnonzero(similar):
-            if component[other] != component[one]:
-                links.append((int(one), int(other)))
-                component[component == component[other]] = component[one]
+    component, links, marked = np.arange(len(sets)), np.zeros(len(sets), np.int64), np.zeros(len(tokens), np.int32)
+    # Of two similar sets the smaller one has ``percent`` of the larger one's size at least.
+    lowest = np.searchsorted(100 * sizes, percent * sizes)
+    for one in np.flatnonzero(lowest < np.arange(len(sets))):
+        low, own = lowest[one], places[starts[one]:starts[one] + sizes[one]]
+        marked[own] = 1
+        shared = np.add.reduceat(marked[places[starts[low]:starts[one]]], starts[low:one] - starts[low])
+        marked[own] = 0
+        similar = 100 * shared >= percent * (sizes[low:one] + sizes[one] - shared)
+        if side is not None:
+            similar &= side[order[low:one]] != side[order[one]]
+        others = low + np.flatnonzero(similar)
+        if len(others):
+            links[one] += weights[order[others]].sum()
+            links[others] += weights[order[one]]
+            component[np.isin(component, component[others])] = component[one]
+    place = np.argsort(order)
+    return order[component[place]], links[place]
 
 
 def similar_groups(
@@ -113,8 +111,9 @@ def similar_groups(
 ) -> DataFrame:
     """Group texts that similar texts connect.
 
-    Returns ``key``, ``n_shingles`` (distinct ``size``-word runs) and
-    ``component_id``, the smallest key of the group; all rows are kept. Two
+    Returns ``key``, ``n_shingles`` (distinct ``size``-word runs),
+    ``component_id``, the smallest key of the group, and ``n_links``, the number
+    of other texts that the text is linked with; all rows are kept. Two
     texts are linked if they share ``percent`` of all their distinct runs or
     more. Texts without words are linked with nothing. Rows with the same key
     are separate texts; a null key is no group's smallest unless it is alone.
@@ -171,29 +170,40 @@ def similar_groups(
     # Equal sets first: from here on one text stands for all with its set.
     light = signed.where("n_shingles > 0").select("id", "sum_a", "sum_b", "n_shingles")
     equal = light.groupBy("sum_a", "sum_b", "n_shingles").agg(F.min("id").alias("b"), F.count("*").alias("n"))
-    copies = light.join(equal.where("n > 1"), ["sum_a", "sum_b", "n_shingles"]).where("id != b").select(F.col("id").alias("a"), "b")
+    copies = light.join(equal.where("n > 1"), ["sum_a", "sum_b", "n_shingles"]).select("id", "b", "n")
     copies = written(copies, "copies")
-    single = signed.where(F.size("signatures") > 0).join(copies.select(F.col("a").alias("id")), "id", "left_anti")
+    others = copies.where("id != b")
+    single = signed.where(F.size("signatures") > 0).join(others.select("id"), "id", "left_anti")
     found = single.select("id", F.explode("signatures").alias("signature"))
     centre = found.groupBy("signature").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     near = connected_components(found.join(centre.select("signature", "b"), "signature").select(F.col("id").alias("a"), "b"))
+    near = near.join(copies.where("id = b").select(F.col("id").alias("node"), "n"), "node", "left").fillna(1, "n")
     links = written(_verify(single.select("id", "shingles"), near, percent, compared), "similar")
-    groups = connected_components(links.union(copies))
+    groups = connected_components(links.select("a", "b").union(others.select("id", "b")))
     members = signed.select("id", "key", "n_shingles").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    # Copies have the links of the text that stands for them, and one to each other copy.
+    linked = links.groupBy(F.col("a").alias("b")).agg(F.sum("weight").alias("weight"))
+    members = members.join(copies, "id", "left").withColumn("b", F.coalesce("b", "id")).join(linked, "b", "left")
     smallest = members.where("component is not null").groupBy("component").agg(F.min("key").alias("component_id"))
     return members.join(smallest, "component", "left").select(
-        F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id")
+        F.col("key").alias(key), "n_shingles", F.coalesce("component_id", "key").alias("component_id"),
+        (F.coalesce("weight", F.lit(0)) + F.coalesce("n", F.lit(1)) - 1).alias("n_links"),
     )
 
 
 def _verify(sets: DataFrame, near: DataFrame, percent: int, compared: int) -> DataFrame:
-    """Compare the sets of each candidate group; a large one in parts, two at a time."""
+    """Compare all sets of each candidate group; those of a large one in parts, two at a time.
+
+    ``near`` has each text's group and number of copies ``n``. The result links
+    each text ``a`` that is similar to others of a part with one text ``b`` of
+    their component; ``weight`` counts those others with their copies.
+    """
     sizes = near.groupBy("component").agg(F.ceil(F.count("*") / F.lit(compared)).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     near = near.join(sizes, "component").withColumn("part", part)
     near = near.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     near = near.select(
-        F.col("node").alias("id"), "component", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+        F.col("node").alias("id"), "component", "n", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
         (F.col("part") > F.col("other")).alias("side"),
     )
     task = F.pmod(F.xxhash64("component", "low", "high"), F.lit(4 * buckets(sets)))
@@ -205,12 +215,12 @@ def _verify(sets: DataFrame, near: DataFrame, percent: int, compared: int) -> Da
         ids, side = rows["id"].to_numpy(), rows["side"].to_numpy().astype(int)
         ends = rows["shingles"].combine_chunks().offsets.to_numpy()
         values = rows["shingles"].combine_chunks().values.to_numpy()
-        links = [np.zeros((0, 2), np.int64)]
+        weights, found = rows["n"].to_numpy(), [np.zeros((3, 0), np.int64)]
         for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True):
-            found = compare([values[ends[i]:ends[i + 1]] for i in range(a, b)], side[a:b], percent) if b - a > 1 else []
-            if found:
-                links.append(ids[np.array(found) + a])
-        links = np.concatenate(links)
-        return pa.table({"a": pa.array(links[:, 0]), "b": pa.array(links[:, 1])})
+            if b - a > 1:
+                across = side[a:b] if groups[1, a] != groups[2, a] else None
+                component, links = compare([values[ends[i]:ends[i + 1]] for i in range(a, b)], weights[a:b], percent, across)
+                found.append(np.stack([ids[a:b], ids[a:b][component], links])[:, links > 0])
+        return pa.table(list(np.concatenate(found, axis=1)), names=["a", "b", "weight"])
 
-    return sets.join(near, "id").withColumn("task", task).groupBy("task").applyInArrow(run, "a long, b long")
+    return sets.join(near, "id").withColumn("task", task).groupBy("task").applyInArrow(run, "a long, b long, weight long")
