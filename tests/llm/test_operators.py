@@ -126,6 +126,14 @@ def test_contamination_finds_every_window(spark, docs, rows, empty):
     assert not find_contamination(docs, items.where("false")).where("contaminated").count()
 
 
+def test_a_benchmark_in_many_parts_finds_the_same(spark, docs, rows):
+    texts = [" ".join(t.split()[:20]) for _, t, _ in rows if t and len(t.split()) > 30]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    size = sum(len(t.encode()) for t in texts)
+    whole, parts = (sorted(find_contamination(docs, items, index_bytes=n).collect()) for n in (size + 1, size // 4))
+    assert parts == whole and sum(x["contaminated"] for x in whole) >= len(texts)
+
+
 def test_language_of_held_out_texts(spark, empty):
     lines = [(i, ("the other thing with words " if i % 2 else "der andere ding mit wörtern ") * (1 + i % 5), "en" if i % 2 else "de") for i in range(40)]
     known = spark.createDataFrame(lines, "doc_id long, text string, lang string")

@@ -105,7 +105,8 @@ def match(words: Words, index: Fingerprints) -> tuple[np.ndarray, np.ndarray, np
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text"
+    docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id", item_text: str = "text",
+    index_bytes: int = INDEX_BYTES,
 ) -> DataFrame:
     """Add ``n_words``, ``n_hit``, ``items`` and ``contaminated`` to every document.
 
@@ -113,13 +114,13 @@ def find_contamination(
     the ids (as sorted text) of the items with such windows. A document is
     contaminated if at least one in twenty of its words is hit. Null texts and
     ids, and texts without words, match nothing. A benchmark larger than
-    ``INDEX_BYTES`` is indexed in several parts, each matched against all rows.
+    ``index_bytes`` is indexed in several parts, each matched against all rows.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text"))
     items = items.where("item is not null and text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // INDEX_BYTES + 1
+    parts = size // index_bytes + 1
     number = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
     fields = [
         T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
@@ -150,6 +151,7 @@ def find_contamination(
 
         docs = add_columns(docs, text, fields, compute)
         if part + 1 < parts:  # the next part adds to these
+            docs = docs.drop("hit_before", "items_before")
             docs = docs.withColumnsRenamed({"hit_words": "hit_before", "items": "items_before"}).checkpoint()
     docs = docs.drop("hit_words", "hit_before", "items_before")
     return docs.withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))
