@@ -177,6 +177,16 @@ def test_licences(docs, empty):
     assert scan_licences(empty).count() == 0
 
 
+def test_every_place_of_a_licence_notice_has_a_span(spark):
+    notice = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+    changed = notice.replace("binary", "other")
+    text = " ".join([notice, notice, "and then " * 20, changed, "the end"])
+    found = scan_licences(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    n = len(notice.split())
+    assert [tuple(x) for x in found["spans"]] == [("bsd", 0, n), ("bsd", n, 2 * n), ("bsd", 2 * n + 40, 3 * n + 40)]
+    assert (found["labels"], found["score"]) == ("bsd", 1.0)
+
+
 def test_likelihood_sums_over_segmentations(docs, rows, empty):
     pieces = make_pieces([b" ka", b" k", b"an", b"n"], np.log([0.4, 0.2, 0.2, 0.2]))
     found = {x["doc_id"]: x for x in score_texts(docs.selectExpr("doc_id", "text", "doc_id % 2 = 0 as training"), pieces, "training").collect()}

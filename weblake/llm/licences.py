@@ -8,7 +8,9 @@ one template are chained into a covered span.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass, field
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -145,33 +147,56 @@ def matching_runs(words: list[int], automaton: SuffixAutomaton) -> list[tuple[in
     return runs
 
 
-def chain(runs: list[tuple[int, int, dict[int, int]]], sizes: list[int]) -> list[tuple[int, int, int, int]]:
-    """Best chain of each template: template, first word, end and words covered.
+def chain(
+    runs: list[tuple[int, int, dict[int, int]]], sizes: list[int]
+) -> tuple[dict[int, int], dict[int, list[tuple[int, int]]]]:
+    """Most words that a chain covers of each template, and the first word and end of its notices.
 
     Runs of a chain follow each other in the document, with ``LONGEST_GAP``
-    words between them at most, and in the template.
+    words between them at most, and in the template. A notice is a chain that
+    covers ``LEAST_COVERED`` of the template; of overlapping ones those are
+    taken that cover the most words together.
     """
-    best: dict[int, tuple[int, int, int]] = {}
+    best: dict[int, int] = {}
     open_chains: dict[int, list[tuple[int, int, int, int]]] = {}
+    # By template: end, words covered up to there, first word, and how many entries come before it.
+    notices: dict[int, list[tuple[int, int, int, int]]] = {}
     for end, length, places in runs:
         for template, place in places.items():
             start, covered = end - length, length
+            found = [(start, covered)]
             near = [x for x in open_chains.get(template, []) if end - length - x[1] <= LONGEST_GAP]
             for first, stop, template_stop, words in near:
                 new = min(length, end - stop, place - template_stop)  # what both have counts once
-                if new > 0 and words + new > covered:
-                    start, covered = first, words + new
+                if new > 0:
+                    found.append((first, words + new))
+                    if words + new > covered:
+                        start, covered = first, words + new
             open_chains[template] = [*near, (start, end, place, covered)]
-            if covered > best.get(template, (0, 0, 0))[2]:
-                best[template] = start, end, covered
-    return [(template, start, end, min(words, sizes[template])) for template, (start, end, words) in best.items()]
+            best[template] = max(best.get(template, 0), min(covered, sizes[template]))
+            taken = notices.setdefault(template, [])
+            for first, words in found:
+                words = min(words, sizes[template])
+                if words / sizes[template] >= LEAST_COVERED:
+                    before = bisect_right(taken, first, key=itemgetter(0))
+                    total = words + (taken[before - 1][1] if before else 0)
+                    if not taken or total > taken[-1][1]:
+                        taken.append((end, total, first, before))
+    spans = {}
+    for template, taken in notices.items():
+        at, spans[template] = len(taken), []
+        while at:
+            end, _, first, at = taken[at - 1]
+            spans[template].append((first, end))
+        spans[template].reverse()
+    return best, spans
 
 
 def scan_licences(docs: DataFrame, index: LicenceIndex | None = None, text: str = "text") -> DataFrame:
     """Add word count, phrase places, licence spans, labels and a score to documents.
 
     ``score`` is the largest share of a template that the text covers; shares
-    of ``LEAST_COVERED`` or more give the template's label and a span. Phrases
+    of ``LEAST_COVERED`` or more give the template's label, and a span for each place. Phrases
     give their labels wherever they stand. Null texts have no words.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index or build_index())
@@ -195,10 +220,10 @@ def scan_licences(docs: DataFrame, index: LicenceIndex | None = None, text: str
         score, labels = np.zeros(n), [set(x) for x in named]
         spans = [[] for _ in range(n)]
         for doc, runs in _runs(words, known).items():
-            for template, start, end, covered in chain(runs, known.sizes):
-                share = covered / known.sizes[template]
-                score[doc] = max(score[doc], share)
-                if share >= LEAST_COVERED:
+            best, notices = chain(runs, known.sizes)
+            for template, covered in best.items():
+                score[doc] = max(score[doc], covered / known.sizes[template])
+                for start, end in notices[template]:
                     labels[doc].add(known.labels[template])
                     spans[doc].append({"label": known.labels[template], "start": start, "end": end})
         return [
