@@ -27,14 +27,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates.
+    """Keep one row of each group of near duplicates: the one with the smallest id.
 
-    Near duplicates share 80 % of their five-word runs. Rows without an id stay.
+    Near duplicates share 80 % of their five-word runs. Rows without an id come
+    after all others; of rows with the same id, or none, one is kept.
     """
-    groups = similar_groups(docs, size=5, percent=80)
-    chosen = groups.where("doc_id = component_id").select(F.col("doc_id").alias("chosen")).distinct()
-    kept = docs.where("doc_id is not null").join(chosen, F.col("doc_id") == F.col("chosen"), "left_semi")
-    return kept.unionByName(docs.where("doc_id is null"))
+    # Written, so that a row has the same number whenever it is read.
+    rows = written(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    groups = similar_groups(rows.select(place.alias("place"), "text"), "place", size=5, percent=80)
+    chosen = groups.where("place.row = component_id.row").select("place.row")
+    return rows.join(chosen, "row", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

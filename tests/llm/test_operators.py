@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from corpus_pipeline import keep_one_of_similar
 from weblake.llm.byte_pairs import PATTERN, decode, encode, read_ranks
 from weblake.llm.contamination import find_contamination
 from weblake.llm.language import fit_languages, predict_language
@@ -116,6 +117,13 @@ def test_every_link_between_different_similar_texts_counts(spark):
         assert {k for k, x in found.items() if x["component_id"] == 0} == set(range(12))
 
 
+def test_one_row_of_similar_texts_stays_also_without_ids(spark):
+    one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    lines = [(None, one), (7, one + " end"), (3, one), (3, one), (None, two), (None, two), (5, three), (5, "another text"), (None, None)]
+    found = keep_one_of_similar(spark, spark.createDataFrame(lines, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(3, one), (None, two), (5, three), (5, "another text"), (None, None)], key=str)
+
+
 def test_contamination_finds_every_window(spark, docs, rows, empty):
     long = next(t for _, t, _ in rows if t and len(t.split()) > 40)
     items = spark.createDataFrame([(1, " ".join(long.split()[5:25])), (2, "1 2"), (3, None), (4, "not there at all")], "item_id long, text string")
