@@ -88,7 +88,7 @@ def _shrink(rows: np.ndarray, found: np.ndarray, evidence: np.ndarray, n: int) -
     return 5 / np.maximum(np.sqrt(_sums(rows, evidence * evidence, found, n)), 1)
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
+def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
@@ -128,24 +128,24 @@ def fit_rows(texts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
         speed, peak = np.zeros(len(weights)), 0.0
         for _ in range(STEPS):
             raw = _sums(own, weights[:-1, k] * evidence[:, k], feature, base) * shrink + weights[-1, k]
-            error = (_sigmoid(raw) - wanted) * balance
+            error = (sigmoid(raw) - wanted) * balance
             slope = np.append(_sums(feature, error * shrink, own, len(features)) * evidence[:, k], error.sum())
             speed = 0.9 * speed + 0.1 * (slope + 1e-5 * weights[:, k])
             peak = max(0.98 * peak, np.abs(slope).max())
             weights[:, k] -= 0.3 * speed / max(peak, 1e-12)
         raw = _sums(own, weights[:-1, k] * evidence[:, k], feature, base) * shrink + weights[-1, k]
-        scale[k], shift[k] = _calibrate(raw[~fitted], wanted[~fitted])
+        scale[k], shift[k] = calibrate(raw[~fitted], wanted[~fitted])
     used = evidence.any(axis=1)
     return QualityModel(features[used], evidence[used], weights[np.append(used, True)], scale, shift)
 
 
-def _calibrate(raw: np.ndarray, wanted: np.ndarray) -> tuple[float, float]:
+def calibrate(raw: np.ndarray, wanted: np.ndarray) -> tuple[float, float]:
     """Slope and shift that make raw scores log odds (Platt's smoothed targets)."""
     good, bad = wanted.sum(), len(wanted) - wanted.sum()
     target = np.where(wanted == 1, (good + 1) / (good + 2), 1 / (bad + 2))
     x, at = np.stack([raw, np.ones(len(raw))]), np.array([1.0, 0.0])
     for _ in range(50):
-        p = _sigmoid(at @ x)
+        p = sigmoid(at @ x)
         step = np.linalg.solve((x * (p * (1 - p) + 1e-6)) @ x.T + 1e-3 * np.eye(2), x @ (p - target) + 1e-3 * (at - [1, 0]))
         at = at - np.clip(step, -1, 1)
     return float(at[0]), float(at[1])
@@ -195,7 +195,7 @@ def probabilities(texts: pa.Array, model: QualityModel) -> np.ndarray:
     for k in range(2):
         evidence = model.evidence[:, k]
         raw[:, k] = _sums(rows, model.weights[:-1, k] * evidence, found, len(texts)) * _shrink(rows, found, evidence, len(texts))
-    return _sigmoid((raw + model.weights[-1]) * model.scale + model.shift)
+    return sigmoid((raw + model.weights[-1]) * model.scale + model.shift)
 
 
 def count_text(texts: pa.Array) -> list[np.ndarray]:

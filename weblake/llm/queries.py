@@ -17,6 +17,7 @@ from weblake.llm.quality import apply_quality_rules, fit_quality
 from weblake.llm.repeats import remove_repeats
 from weblake.llm.similar import similar_groups
 from weblake.llm.token_counts import count_tokens
+from weblake.llm.toxicity import find_toxicity, fit_toxicity
 from weblake.llm.warc import read_warc, write_warc
 
 
@@ -99,3 +100,14 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word runs."""
     return similar_groups(_texts(spark, root))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four of five folds."""
+    docs = _texts(spark, root)
+    held_out = F.coalesce(fold("doc_id", 5) == 0, F.lit(False))
+    found = find_toxicity(docs, fit_toxicity(docs.where(~held_out), load(spark, root, "labels")))
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), F.size("passages").cast("long").alias("n_passages"),
+    )
