@@ -15,10 +15,9 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weblake.llm.text import add_columns, buffers
+from weblake.llm.text import add_columns, buffers, numbered, quoted
 from weblake.llm.vocabulary import ask_words, finish_words, word_blocks
 
 # The split pattern that the rank files are made for.
@@ -44,11 +43,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
     Each match of ``pattern`` is encoded separately and without special tokens.
     A null or empty text has no ids. A column named ``ids`` is replaced.
     """
-    kept = [f for f in docs.schema.fields if f.name != text and f.name.lower() != "ids"]
-    docs = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text))
+    others = [f for f in docs.schema.fields if f.name != text and f.name.lower() != "ids"]
+    kept = [T.StructField(f"c{i}", f.dataType) for i, f in enumerate(others)]
+    docs = numbered(docs, [f.name for f in others], text=quoted(text))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     kind = pa.uint16() if max(ranks.values(), default=0) < 1 << 16 else pa.int32()
-    blocks = word_blocks(docs, text, "pieces", lambda texts: split_pieces(texts, pattern))
+    blocks = word_blocks(docs, "text", "pieces", lambda texts: split_pieces(texts, pattern))
 
     def answer(pieces: pa.Array, _: np.ndarray) -> dict[str, pa.Array]:
         encoder = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=shared.value, special_tokens={})
@@ -70,7 +70,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", pattern
         return pa.table([*others, lists], names=[*(f.name for f in kept), "ids"])
 
     schema = T.StructType([*kept, T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return finish_words(blocks, ask_words(blocks, answer), build, schema)
+    return finish_words(blocks, ask_words(blocks, answer), build, schema).toDF(*[f.name for f in others], "ids")
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:

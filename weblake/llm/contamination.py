@@ -8,6 +8,7 @@ shared fingerprint are then extended to full length and compared.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -122,9 +123,10 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // index_bytes + 1
     number = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    hits_so_far, items_so_far, hit_words = (f"{x} {uuid.uuid4().hex}" for x in ("hits", "items", "words"))  # clash with no column
     fields = [
         T.StructField("n_words", T.LongType()), T.StructField("n_hit", T.LongType()),
-        T.StructField("hit_words", T.BinaryType()), T.StructField("items", T.ArrayType(T.StringType())),
+        T.StructField(hit_words, T.BinaryType()), T.StructField("items", T.ArrayType(T.StringType())),
     ]
     for part in range(parts):
         rows = items.where(number == part).toArrow().to_batches()
@@ -137,12 +139,12 @@ def find_contamination(
             names = np.split(index.items[numbers], np.searchsorted(owners, np.arange(1, len(batch))))
             hits, n_hit = [], []
             for i in range(len(batch)):
-                own, before = flags[words.first[i]:words.first[i + 1]], batch["hit_before"][i].as_py() if more else None
+                own, before = flags[words.first[i]:words.first[i + 1]], batch[hits_so_far][i].as_py() if more else None
                 if before:
                     own = own | np.unpackbits(np.frombuffer(before, np.uint8), count=len(own)).astype(bool)
                 n_hit.append(int(own.sum()))
                 hits.append(np.packbits(own).tobytes() if more_to_come and n_hit[-1] else b"")
-            earlier = batch["items_before"].to_pylist() if more else [[]] * len(batch)
+            earlier = batch[items_so_far].to_pylist() if more else [[]] * len(batch)
             listed = [sorted({*x, *y}) for x, y in zip(names, earlier, strict=True)]
             return [
                 pa.array(words.counts), pa.array(n_hit, pa.int64()), pa.array(hits, pa.binary()),
@@ -151,7 +153,7 @@ def find_contamination(
 
         docs = add_columns(docs, text, fields, compute)
         if part + 1 < parts:  # the next part adds to these
-            docs = docs.drop("hit_before", "items_before")
-            docs = docs.withColumnsRenamed({"hit_words": "hit_before", "items": "items_before"}).checkpoint()
-    docs = docs.drop("hit_words", "hit_before", "items_before")
+            docs = docs.drop(hits_so_far, items_so_far)
+            docs = docs.withColumnsRenamed({hit_words: hits_so_far, "items": items_so_far}).checkpoint()
+    docs = docs.drop(hit_words, hits_so_far, items_so_far)
     return docs.withColumn("contaminated", F.expr("n_hit > 0 and 20 * n_hit >= n_words"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weblake.llm.blocks import unpack
-from weblake.llm.text import SPACED, RangeHash, Words, buffers
+from weblake.llm.text import SPACED, RangeHash, Words, buffers, numbered, quoted
 from weblake.llm.vocabulary import ask_words, counted_words, finish_words, word_blocks
 
 ROUNDS = 2  # re-estimations of the piece probabilities
@@ -186,10 +186,11 @@ def score_texts(docs: DataFrame, pieces: Pieces, training: str, text: str = "tex
     """
     spark = docs.sparkSession
     names = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    kept = [f for f in docs.schema.fields if f.name != text and f.name.lower() not in names]
-    docs = docs.select(*[F.col(f"`{f.name}`") for f in kept], F.col(text))
-    ends = docs.where(F.col(training)).count()
-    blocks = word_blocks(docs, text, "words", split_words, counted=training)
+    others = [f for f in docs.schema.fields if f.name != text and f.name.lower() not in names]
+    kept = [T.StructField(f"c{i}", f.dataType) for i, f in enumerate(others)]
+    docs = numbered(docs, [f.name for f in others], text=quoted(text), training=quoted(training))
+    ends = docs.where("training").count()
+    blocks = word_blocks(docs, "text", "words", split_words, counted="training")
 
     vocabulary = counted_words(blocks, "training-words")
     size = vocabulary.agg(F.sum("words").alias("words"), F.sum("tokens").alias("tokens")).first()
@@ -231,7 +232,7 @@ def score_texts(docs: DataFrame, pieces: Pieces, training: str, text: str = "tex
         ], names=[*(f.name for f in kept), *names])
 
     schema = T.StructType([*kept, *(T.StructField(x, T.LongType()) for x in names[:3]), *(T.StructField(x, T.DoubleType()) for x in names[3:])])
-    return finish_words(blocks, ask_words(blocks, answer), build, schema)
+    return finish_words(blocks, ask_words(blocks, answer), build, schema).toDF(*[f.name for f in others], *names)
 
 
 def _estimate(vocabulary: DataFrame, pieces: Pieces) -> Pieces:

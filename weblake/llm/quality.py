@@ -117,7 +117,7 @@ def fit_rows(texts: pa.ChunkedArray, labels: np.ndarray) -> QualityModel:
         wanted = labels[:, k].astype(float)
         part = wanted[fitted]
         if not len(part) or part.min() == part.max():  # one class only: always that one
-            weights[-1, k] = 20.0 if len(part) and part[0] else -20.0
+            weights[-1, k] = 20.0 if (part[0] if len(part) else k == 0) else -20.0  # good and clean without labels
             continue
         with_label = np.bincount(found[(fitted & labels[:, k])[rows]], minlength=len(features))
         evidence[:, k] = _evidence(times, with_label, part.mean())
@@ -158,7 +158,8 @@ def fit_quality(
 
     Rows without a quality label, text or id are left out; a missing toxicity
     label counts as not toxic. A label that repeats counts once, and so does an
-    id with several texts (the first in order).
+    id with several texts (the first in order). Without labels, every text is
+    taken as good and clean.
     """
     labels = labels.groupBy(F.col(key).alias("key")).agg(F.min(quality).alias("quality"), F.max(toxic).alias("toxic"))
     labels = labels.where("key is not null and quality is not null")
@@ -180,7 +181,10 @@ def fit_quality(
     schema = pa.schema([("key", pa.int64()), ("text", pa.string()), ("quality", pa.int32()), ("toxic", pa.int32())])
     sample = sample.selectExpr("cast(xxhash64(key) as long) key", "text", "cast(quality as int) quality", "cast(coalesce(toxic, 0) as int) toxic")
     kinds = ", ".join(f"{x} array<double>" for x in "abcd")
-    features, evidence, weights, last = (np.array(x) for x in sample.coalesce(1).mapInArrow(fit, kinds).first())
+    found = sample.coalesce(1).mapInArrow(fit, kinds).first()
+    if found is None:  # no partition, so no row
+        return fit_rows(pa.chunked_array([], pa.string()), np.zeros((0, 2), dtype=bool))
+    features, evidence, weights, last = (np.array(x) for x in found)
     return QualityModel(features.astype(np.int64), evidence.reshape(-1, 2), weights.reshape(-1, 2), last[:2], last[2:])
 
 
@@ -209,8 +213,8 @@ def count_text(texts: pa.Array) -> list[np.ndarray]:
     breaks = np.flatnonzero(words.data == 10)
     begins = np.unique(np.concatenate([words.offsets[:-1], breaks + 1]))
     begins = begins[begins < len(words.data)]
-    ends = np.append(begins[1:], len(words.data))
-    ends = ends - (words.data[ends - 1] == 10) if len(ends) else ends
+    ends = np.append(begins[1:], len(words.data))[:len(begins)]
+    ends = ends - (words.data[ends - 1] == 10)
     filled = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, begins)
     begins, ends = begins[filled], ends[filled]
     lines = np.stack([owner[begins].astype(np.uint64), words.ranges(begins, ends)])

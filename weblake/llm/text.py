@@ -1,6 +1,6 @@
 """Words, hashes and n-grams of whole text columns, computed on Arrow buffers.
 
-Operators hand their text column to ``Words`` in slices of a few megabytes, so
+Operators hand their text column to ``Words`` in slices of half a megabyte, so
 a task's memory is bounded by the slice (or by one longer document). Every
 array below covers all texts of a slice at once; no text is cut.
 """
@@ -12,12 +12,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -175,15 +175,27 @@ def add_columns(
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in docs.schema.fields if f.name.lower() not in new or f.name == text]
-    schema = T.StructType(kept + fields)
+    names = [f.name for f in kept]
+    # Numbered names on the way, so that any name (with a dot, say) passes.
+    schema = T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(kept + fields)])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
-                columns = [part[f.name] for f in kept] + list(compute(part))
+            for part in slices(pa.RecordBatch.from_arrays(batch.columns, names=names), text):
+                columns = [*part.columns, *compute(part)]
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if c.type != f.type else c for c, f in zip(columns, arrow)], schema=arrow
                 )
 
-    return docs.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(run, schema)
+    return numbered(docs, names).mapInArrow(run, schema).toDF(*names, *[f.name for f in fields])
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, dots and all."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def numbered(docs: DataFrame, names: list[str], **more: Column) -> DataFrame:
+    """The named columns as c0, c1 and so on, and those of ``more``."""
+    return docs.select(*[quoted(name).alias(f"c{i}") for i, name in enumerate(names)], *[c.alias(name) for name, c in more.items()])

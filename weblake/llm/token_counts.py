@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from weblake.llm.byte_pairs import PATTERN
-from weblake.llm.text import add_columns
+from weblake.llm.text import add_columns, quoted
 
 KEPT_PIECES = 500_000  # piece lengths that a task remembers before it starts afresh
 CACHE = T.StructType([
@@ -110,7 +110,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, text: str = "text"
     counted = add_columns(new, "text", [T.StructField("n_tokens", T.LongType())], compute)
     counted.select("content", F.lit(version).alias("tokenizer"), "n_tokens").write.mode("append").parquet(cache)
     known = spark.read.schema(CACHE).parquet(cache).where(F.col("tokenizer") == version)
-    known = known.groupBy(F.col("content").alias("_content")).agg(F.max("n_tokens").alias("n_tokens"))  # two runs may add a text
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in ("n_bytes", "n_tokens")]
-    rows = docs.select(*others, F.octet_length(normal).cast("long").alias("n_bytes"), digest.alias("_content"))
-    return rows.join(known, "_content").drop("_content")
+    known = known.groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))  # two runs may add a text
+    others = [c for c in docs.columns if c != text and c.lower() not in ("n_bytes", "n_tokens")]
+    # Numbered names on the way, so that no name of the input clashes.
+    rows = docs.select(*[quoted(c).alias(f"c{i}") for i, c in enumerate(others)], F.octet_length(normal).cast("long").alias("n_bytes"), digest.alias("content"))
+    return rows.join(known, "content").drop("content").toDF(*others, "n_bytes", "n_tokens")
