@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from weblake.jobs.common import fresh_folder
-from weblake.llm.text import buffers, slices
+from weblake.llm.text import buffers, release_memory, slices
 
 BLOCK_BYTES = 4 << 20
 BLOCK_ROWS = 1 << 19  # of very short texts
@@ -120,6 +120,8 @@ def make_blocks(
             columns = [pa.array([block], pa.int64()), *(pa.array([pack(made[x])], pa.binary()) for x in names)]
             yield pa.RecordBatch.from_arrays(columns, names=["block", *names])
             block += 1
+            del part, made, columns
+        release_memory()
 
     rows = docs.mapInArrow(run, ", ".join(["block long", *(f"{x} binary" for x in names)]))
     # Bucketed by block, so that ``finish`` needn't move the documents again.
@@ -162,6 +164,7 @@ def send(blocks: DataFrame, name: str, request: Callable[[pa.RecordBatch, int],
                 if asked:
                     columns = [pa.array(x, f.type) for x, f in zip(zip(*asked, strict=True), _ANSWER, strict=True)]
                     yield pa.RecordBatch.from_arrays(columns, schema=_ANSWER)
+        release_memory()
 
     return blocks.select("block", name).mapInArrow(run, _REQUEST)
 
@@ -173,6 +176,7 @@ def reply(requests: DataFrame, answer: Callable[[list[pa.RecordBatch]], list[pa.
     """
 
     def run(rows: pa.Table) -> pa.Table:
+        release_memory()  # of the bucket before
         rows = rows.combine_chunks()
         replies = answer([unpack(x) for x in rows["data"]])
         return pa.table([rows["block"], rows["bucket"], pa.array([pack(x) for x in replies], pa.binary())], schema=_ANSWER)

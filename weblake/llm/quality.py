@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weblake.llm.text import SPACED, Words, add_columns, covered, per_text, slices
+from weblake.llm.text import SPACED, Words, add_columns, covered, per_text, slices, release_memory
 
 TRAIN_ROWS = 6000  # labelled rows used for fitting, about; chosen by a hash of their id
 LEAST_QUALITY = 0.5  # a document below this probability of being good is rejected
@@ -177,6 +177,8 @@ def fit_quality(
         model = fit_rows(table["text"], wanted)
         arrays = (model.features, model.evidence.ravel(), model.weights.ravel(), np.append(model.scale, model.shift))
         yield pa.RecordBatch.from_arrays([pa.array([x.astype(float)]) for x in arrays], names=["a", "b", "c", "d"])
+        read = table = None
+        release_memory()
 
     schema = pa.schema([("key", pa.int64()), ("text", pa.string()), ("quality", pa.int32()), ("toxic", pa.int32())])
     sample = sample.selectExpr("cast(xxhash64(key) as long) key", "text", "cast(quality as int) quality", "cast(coalesce(toxic, 0) as int) toxic")

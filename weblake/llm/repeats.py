@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from weblake.llm.blocks import buckets, finish, make_blocks, pack, reply, send, split_by_bucket, unpack, written
 from weblake.llm.suffixes import common_prefixes, suffix_array
-from weblake.llm.text import RangeHash, buffers, covered, sliding_min
+from weblake.llm.text import RangeHash, buffers, covered, sliding_min, release_memory
 
 LENGTH = 100
 RUN = 32
@@ -236,6 +236,7 @@ _FOUND = "kind string, place long, data binary"
 
 def _search(shard: pa.Table, number: int) -> pa.Table:
     """Search one shard: ranges to remove by block, and windows to merge by range of their hashes."""
+    release_memory()  # of the shard before
     parts = [unpack(x) for x in shard["data"].combine_chunks()]
     removed, windows = repeated_windows(pa.Table.from_batches(parts))
     bounds = np.linspace(-(2**63), 2**63, number, endpoint=False)[1:].astype(np.int64)

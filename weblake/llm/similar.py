@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from weblake.llm.blocks import buckets, finish, make_blocks, reply, send, split_by_bucket, written
 from weblake.llm.components import connected_components
-from weblake.llm.text import SPACED, Words, gram_hashes, mix
+from weblake.llm.text import SPACED, Words, gram_hashes, mix, release_memory
 
 PERCENT = 85  # least similarity
 FREQUENT = 6  # a shingle in 2**6 texts or more is frequent
@@ -209,6 +209,7 @@ def _verify(sets: DataFrame, near: DataFrame, percent: int, compared: int) -> Da
     task = F.pmod(F.xxhash64("component", "low", "high"), F.lit(4 * buckets(sets)))
 
     def run(rows: pa.Table) -> pa.Table:
+        release_memory()  # of the task before
         rows = rows.sort_by([(x, "ascending") for x in ("component", "low", "high", "id")]).combine_chunks()
         groups = np.stack([rows[x].to_numpy() for x in ("component", "low", "high")])
         cuts = np.flatnonzero((groups[:, 1:] != groups[:, :-1]).any(axis=0)) + 1

@@ -7,6 +7,7 @@ array below covers all texts of a slice at once; no text is cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -45,6 +46,18 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Python workers outlive their tasks; without this, each keeps the most that
+    any task took.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits."""
     x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -187,6 +200,8 @@ def add_columns(
                 yield pa.RecordBatch.from_arrays(
                     [c.cast(f.type) if c.type != f.type else c for c, f in zip(columns, arrow)], schema=arrow
                 )
+                del columns
+        release_memory()
 
     return numbered(docs, names).mapInArrow(run, schema).toDF(*names, *[f.name for f in fields])
 
