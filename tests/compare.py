@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = (
     "request_logs", "storage_objects", "file_events", "job_runs", "log_lines",
-    "metric_points", "alarm_rules", "retention_rules",
+    "metric_points", "alarm_rules", "retention_rules", "address_ranges",
 )
 
 

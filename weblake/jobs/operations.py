@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblake.jobs.common import load
+from weblake.functions.time import utc_date
+from weblake.jobs.common import fresh_folder, load
 from weblake.operators import alarms, operations
 from weblake.schema import RETENTION_CAP_DAYS
+from weblake.sources.layers import append_new, read_layer
 
 # Reference time of the monitoring views (the end of the lake's month).
 DEFAULT_AS_OF = dt.datetime(2025, 4, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -112,6 +114,19 @@ def file_arrival_trigger(spark: SparkSession, root: str) -> DataFrame:
     return operations.file_arrival_trigger(operations.parse_notifications(load(spark, root, "file_events")))
 
 
+def rejected_notifications(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Faulty notifications, stored once each under ``out`` (default: a new folder) and read back."""
+    out = out or fresh_folder(spark, "rejected-notifications")
+    rejected = operations.rejected_notifications(load(spark, root, "file_events"))
+    append_new(rejected, out, "message_id", utc_date("received_at"))
+    return read_layer(spark, out, rejected.schema)
+
+
+def bronze_to_gold_time(spark: SparkSession, root: str) -> DataFrame:
+    """Time from arrival to silver and gold of every bronze batch file."""
+    return operations.bronze_to_gold_time(load(spark, root, "storage_objects"), load(spark, root, "job_runs"))
+
+
 def unnotified_objects(spark: SparkSession, root: str) -> DataFrame:
     """Listing and notifications reconciled."""
     notes = operations.parse_notifications(load(spark, root, "file_events"))

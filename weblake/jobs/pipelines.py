@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from weblake.jobs.common import DEFAULT_AT, fresh_folder, load
 from weblake.operators.operations import BATCH_KEY_PATTERN, batch_time
 from weblake.operators.quality import batch_stamps
+from weblake.plans import compaction
 from weblake.plans import gold as gold_plan
 from weblake.plans.pipeline import RunReport, ingest_lines, lake_paths, run_pipeline, save_report
 from weblake.plans.replay import replay_daily_totals
+from weblake.plans.runs import run_every_batch
+from weblake.plans.silver import bronze_to_silver as bronze_to_silver_rows
 from weblake.plans.silver import read_silver
-from weblake.schema import DAILY_COLUMNS, SILVER_COLUMNS
+from weblake.schema import DAILY_COLUMNS, PARTITION_COLUMNS, SILVER_COLUMNS
 from weblake.sources.layers import register_layer
 
 
@@ -189,3 +192,18 @@ def latest_batch_to_silver(spark: SparkSession, root: str, at: dt.datetime = DEF
 def batch_replay_gold(spark: SparkSession, root: str) -> DataFrame:
     """Each touched day's totals in daily gold right after every batch, in arrival order."""
     return replay_daily_totals(_lines(spark, root), batch_stamps(load(spark, root, "storage_objects")))
+
+
+def batch_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every batch run through silver and gold in order of arrival, and the stored report of each run."""
+    return run_every_batch(_lines(spark, root), batch_stamps(load(spark, root, "storage_objects")), fresh_folder(spark, "lake"))
+
+
+def compact_silver(spark: SparkSession, root: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Silver appended batch by batch, then compacted; rows and files of each date."""
+    silver_path, _ = lake_paths(fresh_folder(spark, "lake"))
+    stamped = stamped_lines(spark, root).withColumn("batch", F.col("source_file"))
+    silver = bronze_to_silver_rows(stamped, F.col("stamp"), batch_col="source_file", keep_extras=True).drop("stamp")
+    # Appended with a file for each batch and date, as runs of their own leave them.
+    silver.repartition("batch").drop("batch").write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(silver_path)
+    return compaction.compact_silver(spark, silver_path, target_bytes)

@@ -742,3 +742,74 @@ SELECT event_date, datacenter, server_name, requests, server_errors,
   avg_response_time, max_response_time, avg_db_query_time, slow_requests
 FROM a
 """
+
+_WEEK = "CAST(date_trunc('week', event_date) AS DATE)"
+
+USER_RETENTION_WEEKLY_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT user_id, {_WEEK} AS week FROM ({SILVER_ROWS_SQL}) WHERE user_id IS NOT NULL AND event_date IS NOT NULL
+), cohorts AS (SELECT user_id, min(week) AS cohort_week FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_after, count(*) AS users,
+  any_value(cohort_users) AS cohort_users, {_rate('count(*)', 'any_value(cohort_users)')} AS retention
+FROM active JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, weeks_after
+"""
+
+_IP = "'^([0-9]{1,3})[.]([0-9]{1,3})[.]([0-9]{1,3})[.]([0-9]{1,3})$'"
+_OCTETS = [f"CAST(nullif(regexp_extract(client_ip, {_IP}, {i}), '') AS BIGINT)" for i in (1, 2, 3, 4)]
+
+COUNTRY_TRAFFIC_DAILY_SQL = f"""
+WITH silver AS (
+  SELECT *, CASE WHEN greatest({', '.join(_OCTETS)}) <= 255
+    THEN {_OCTETS[0]} * 16777216 + {_OCTETS[1]} * 65536 + {_OCTETS[2]} * 256 + {_OCTETS[3]} END AS address
+  FROM ({silver_sql(extra='client_ip, ')})
+), places AS (
+  SELECT address, country, region FROM (SELECT DISTINCT address FROM silver) a
+  JOIN address_ranges r ON a.address BETWEEN r.first_address AND r.last_address
+  QUALIFY row_number() OVER (PARTITION BY address ORDER BY last_address - first_address, range_id) = 1
+)
+SELECT event_date, country, region, count(*) AS requests, count(DISTINCT user_id) AS unique_users,
+  {_rate('sum(is_client_error + is_server_error)', 'count(*)')} AS error_rate, avg(response_time_ms) AS avg_response_time
+FROM silver LEFT JOIN places USING (address) GROUP BY event_date, country, region
+"""
+
+BRONZE_TO_GOLD_TIME_SQL = """
+WITH runs AS (SELECT * FROM job_runs WHERE state = 'SUCCEEDED' AND completed_on IS NOT NULL),
+files AS (
+  SELECT key, last_modified AS arrived_at, CASE WHEN CAST(last_modified AS DATE) >= (SELECT CAST(min(started_on) AS DATE) FROM job_runs)
+    THEN last_modified END AS since
+  FROM storage_objects WHERE key LIKE 'bronze/%.json'
+), silver AS (
+  SELECT *, (SELECT min(completed_on) FROM runs WHERE job_name = 'weblog-to-silver' AND started_on >= since) AS silver_at FROM files
+), gold AS (
+  SELECT *, (SELECT min(completed_on) FROM runs WHERE job_name = 'weblog-to-gold' AND started_on >= silver_at) AS gold_at FROM silver
+)
+SELECT key, arrived_at, silver_at, gold_at, (epoch_us(silver_at) - epoch_us(arrived_at)) / 1e6 AS seconds_to_silver,
+  (epoch_us(gold_at) - epoch_us(arrived_at)) / 1e6 AS seconds_to_gold
+FROM gold
+"""
+
+_RUN_ROWS = silver_sql(_STAMPED_LINES, "source_file, event_id", "stamp", "source_file, ")
+
+BATCH_RUN_REPORT_SQL = f"""
+WITH written AS (
+  SELECT source_file, count(*) AS silver_rows,
+    count(DISTINCT event_date) + max(CASE WHEN event_date IS NULL THEN 1 ELSE 0 END) AS daily_rows,
+    count(DISTINCT user_session) + max(CASE WHEN user_session IS NULL THEN 1 ELSE 0 END) AS session_rows
+  FROM ({_RUN_ROWS}) GROUP BY source_file
+), counts AS (
+  SELECT l.source_file, any_value(o.last_modified) AS stamp, count(*) AS input_lines,
+    count(*) FILTER (status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND path_ok AND client_ip_ok) AS valid_lines
+  FROM ({VALIDATED_LINES_SQL}) l LEFT JOIN storage_objects o ON o.key = l.source_file GROUP BY l.source_file
+), runs AS (
+  SELECT source_file, stamp, input_lines, valid_lines, coalesce(silver_rows, 0) AS silver_rows,
+    coalesce(daily_rows, 0) AS daily_rows, coalesce(session_rows, 0) AS session_rows
+  FROM counts LEFT JOIN written USING (source_file)
+)
+SELECT source_file, CAST(row_number() OVER w AS INTEGER) AS run_order, input_lines, valid_lines, silver_rows,
+  input_lines - silver_rows AS rejected_rows, daily_rows, session_rows,
+  CAST(sum(silver_rows) OVER w AS BIGINT) AS silver_total, CAST(sum(daily_rows) OVER w AS BIGINT) AS daily_total,
+  CAST(sum(session_rows) OVER w AS BIGINT) AS session_total
+FROM runs WINDOW w AS (ORDER BY stamp ASC NULLS LAST, source_file ROWS UNBOUNDED PRECEDING)
+"""

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from weblake.jobs.common import DEFAULT_AT, load
-from weblake.operators import analytics, approx, metrics, pii
+from weblake.operators import analytics, approx, geography, metrics, pii
 from weblake.plans.silver import bronze_to_silver
 
 
@@ -126,3 +126,15 @@ def session_length_distribution(spark: SparkSession, root: str, at: dt.datetime
 def server_health_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Load, server errors and latency per day, datacenter and server."""
     return metrics.server_health_daily(light_rows(spark, root, at))
+
+
+def country_traffic_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Traffic per day, country and region of the visitors; no client address leaves the job."""
+    lines = load(spark, root, "request_logs").withColumn("address", geography.address_number("client_ip"))
+    silver = bronze_to_silver(lines, at, keep_extras=True, tie_break_on_text=False)
+    return geography.country_traffic_daily(silver, "address", load(spark, root, "address_ranges"))
+
+
+def user_retention_weekly(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Returning users per starting week and weeks since."""
+    return metrics.user_retention_weekly(light_rows(spark, root, at))

@@ -55,23 +55,23 @@ def partition_columns(df: DataFrame, date_col: str) -> DataFrame:
     return df.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
 
 
-def daily_metrics(silver: DataFrame) -> DataFrame:
-    """Gold daily table: one row per ``event_date`` (NULL dates form one row)."""
+def daily_metrics(silver: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Gold daily table: one row per ``event_date`` (NULL dates form one row), and per value of the columns ``by``."""
     return (
-        daily_measures(silver)
+        daily_measures(silver, (*by, "event_date"))
         .transform(business_kpis)
         .transform(lambda d: partition_columns(d, "event_date"))
-        .select(*DAILY_COLUMNS)
+        .select(*by, *DAILY_COLUMNS)
     )
 
 
-def session_metrics(silver: DataFrame) -> DataFrame:
-    """Gold session table: one row per ``user_session`` (user and UTC hour).
+def session_metrics(silver: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Gold session table: one row per ``user_session`` (user and UTC hour), and per value of the columns ``by``.
 
     ``session_start`` and ``session_end`` are the smallest and largest event
     time text; ``session_date`` is the UTC date of ``session_start``.
     """
-    agg = silver.groupBy("user_session").agg(
+    agg = silver.groupBy(*by, "user_session").agg(
         F.count(F.lit(1)).alias("page_views"),
         F.min("event_ts").alias("session_start"),
         F.max("event_ts").alias("session_end"),
@@ -81,7 +81,7 @@ def session_metrics(silver: DataFrame) -> DataFrame:
     return (
         agg.withColumn("session_date", F.to_date(event_time_utc("session_start")))
         .transform(lambda d: partition_columns(d, "session_date"))
-        .select(*SESSION_COLUMNS)
+        .select(*by, *SESSION_COLUMNS)
     )
 
 
@@ -281,3 +281,21 @@ def session_length_distribution(sessions: DataFrame) -> DataFrame:
     return counted.withColumn(
         "share", half_up_percent(F.col("sessions"), F.sum("sessions").over(per_day))
     )
+
+
+def user_retention_weekly(silver: DataFrame) -> DataFrame:
+    """How many of the users who first came in one week are active in each later one.
+
+    Weeks start on Monday. Rows without a user or date are left out.
+    """
+    active = silver.filter("user_id is not null and event_date is not null").select(
+        "user_id", F.date_sub(F.next_day("event_date", "Mon"), 7).alias("week")
+    ).distinct()
+    first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    weeks_after = (F.datediff("week", "cohort_week") / 7).cast("int")
+    users = active.join(first, "user_id").groupBy("cohort_week", weeks_after.alias("weeks_after")).agg(F.count(F.lit(1)).alias("users"))
+    # Everyone is active in the first week, so its count is the cohort's size.
+    size = users.filter("weeks_after = 0").select("cohort_week", F.col("users").alias("cohort_users"))
+    return users.join(size, "cohort_week").select(
+        "cohort_week", "weeks_after", "users", "cohort_users", half_up_percent("users", "cohort_users").alias("retention")
+    )

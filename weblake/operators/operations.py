@@ -316,29 +316,62 @@ def run_log_reconciliation(runs: DataFrame, lines: DataFrame) -> DataFrame:
 def parse_notifications(events: DataFrame) -> DataFrame:
     """One row per record of every notification; one invalid row per unreadable payload."""
     parsed = events.withColumn("_records", F.from_json("payload", NOTIFICATION_SCHEMA)["Records"])
-    valid = parsed.filter(F.col("_records").isNotNull())
-    invalid = parsed.filter(F.col("_records").isNull())
-    records = valid.select("message_id", "received_at", F.posexplode("_records").alias("position", "r"))
+    # A readable list without records has no rows; an unreadable payload keeps one, without a record.
+    records = parsed.filter(F.col("_records").isNull() | (F.size("_records") > 0)).select(
+        "message_id", "received_at", F.col("_records").isNotNull().alias("is_valid"), F.posexplode_outer("_records").alias("position", "r")
+    )
     key = F.col("r.s3.object.key")
-    size = F.coalesce(F.col("r.s3.object.size"), F.lit(0)).cast("bigint")
+    size = F.when(F.col("is_valid"), F.coalesce(F.col("r.s3.object.size"), F.lit(0)).cast("bigint"))
     layer = F.lit("unknown")
     for name in ("gold", "silver", "bronze"):
         layer = F.when(key.startswith(f"{name}/"), F.lit(name)).otherwise(layer)
-    good = records.select(
-        "message_id", "received_at", F.col("position").cast("int").alias("position"),
-        F.lit(True).alias("is_valid"),
+    return records.select(
+        "message_id", "received_at", F.col("position").cast("int").alias("position"), "is_valid",
         F.col("r.s3.bucket.name").alias("bucket"), key.alias("key"),
         size.alias("size_bytes"), (size / 1048576.0).alias("size_mib"),
-        F.col("r.eventName").alias("event_name"), layer.alias("layer"),
+        F.col("r.eventName").alias("event_name"), F.when(F.col("is_valid"), layer).alias("layer"),
     )
-    bad = invalid.select(
-        "message_id", "received_at", F.lit(None).cast("int").alias("position"),
-        F.lit(False).alias("is_valid"), F.lit(None).cast("string").alias("bucket"),
-        F.lit(None).cast("string").alias("key"), F.lit(None).cast("bigint").alias("size_bytes"),
-        F.lit(None).cast("double").alias("size_mib"), F.lit(None).cast("string").alias("event_name"),
-        F.lit(None).cast("string").alias("layer"),
+
+
+# Only what the JSON grammar allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+ADDRESSED_RECORDS = (
+    "Records array<struct<s3: struct<bucket: struct<name: variant>, object: struct<key: variant>>>>"
+)
+
+
+def is_json(payload: str) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    The parser stops after the first value, so the text is put into a list
+    before a mark that it can't contain itself: its own digest.
+    """
+    mark = F.md5(F.col(payload).cast("binary"))
+    items = F.from_json(F.concat(F.lit("["), payload, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(items) == 2) & (F.try_element_at(items, F.lit(2)) == mark), F.lit(False))
+
+
+def rejected_notifications(events: DataFrame) -> DataFrame:
+    """Notifications that could not start a run for every file they name, with the first reason that applies.
+
+    'not_json': the payload isn't exactly one JSON value; 'missing_records': it
+    isn't an object with a field ``Records``; 'bad_record': that isn't a list,
+    is empty, or has a record without a text as bucket name or object key.
+    Payloads are copied unchanged.
+    """
+    records = F.from_json("payload", ADDRESSED_RECORDS, STRICT_JSON)["Records"]
+
+    def is_text(value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value) == "STRING", F.lit(False))
+
+    sound = F.forall(records, lambda r: is_text(r["s3"]["bucket"]["name"]) & is_text(r["s3"]["object"]["key"]))
+    is_object = F.ltrim("payload", F.lit(" \t\r\n")).startswith("{")
+    has_records = is_object & F.coalesce(F.array_contains(F.json_object_keys("payload"), "Records"), F.lit(False))
+    reason = (
+        F.when(~is_json("payload"), "not_json").when(~has_records, "missing_records")
+        .when(~F.coalesce((F.size(records) > 0) & sound, F.lit(False)), "bad_record")
     )
-    return good.unionByName(bad)
+    return events.select("message_id", "received_at", reason.alias("reason"), "payload").filter(F.col("reason").isNotNull())
 
 
 def bronze_batch_key(key: str | Column) -> Column:
@@ -437,3 +470,45 @@ def newest_batch_file(batches: DataFrame) -> DataFrame:
         F.bool_or(F.col("batch_time").isNull()).alias("any_invalid"),
     )
     return agg.filter(F.col("_n.batch_time").isNotNull()).select("_n.key", "_n.batch_time", "any_invalid")
+
+
+def next_completion(points: DataFrame, at: str, runs: DataFrame, found: str) -> DataFrame:
+    """Add ``found``: the earliest end of a run that started at or after the time ``at``.
+
+    Points and runs meet within their UTC day; what later days offer is one row
+    for each day. Rows without a time find nothing.
+    """
+    days = runs.select(utc_date("started_on").alias("_day"), F.col("started_on").alias("_time"), F.col("completed_on").alias("_end"))
+    days = days.filter("_end is not null")
+    rows = points.filter(F.col(at).isNotNull()).withColumns({"_day": utc_date(at), "_time": F.col(at), "_end": F.lit(None).cast("timestamp"), "_point": F.lit(True)})
+    both = rows.unionByName(days, allowMissingColumns=True)
+    from_now = Window.partitionBy("_day").orderBy("_time").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    later_days = Window.orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    per_day = both.groupBy("_day").agg(F.min("_end").alias("_first"))
+    per_day = per_day.withColumn("_later", F.min("_first").over(later_days)).drop("_first")
+    met = both.withColumn("_same_day", F.min("_end").over(from_now)).filter("_point").join(per_day, "_day")
+    found_runs = met.select(*points.columns, F.least("_same_day", "_later").alias(found))
+    return found_runs.unionByName(points.filter(F.col(at).isNull()).withColumn(found, F.lit(None).cast("timestamp")))
+
+
+def bronze_to_gold_time(objects: DataFrame, runs: DataFrame) -> DataFrame:
+    """When each bronze batch file reached silver and then gold, and after how many seconds.
+
+    A file is in silver with the first successful silver run that started after
+    its arrival, and in gold with the first gold run that started after that.
+    Files older than the first day with runs on record have no times.
+    """
+    done = runs.filter(F.col("state") == "SUCCEEDED")
+    first_day = runs.agg(utc_date(F.min("started_on"))).first()[0]
+    files = objects.filter(bronze_batch_key("key")).select("key", F.col("last_modified").alias("arrived_at"))
+    files = files.withColumn("from", F.when(utc_date("arrived_at") >= F.lit(first_day), F.col("arrived_at")))
+    silver = next_completion(files, "from", done.filter(F.col("job_name") == LAYER_JOBS["silver"]), "silver_at")
+    gold = next_completion(silver, "silver_at", done.filter(F.col("job_name") == LAYER_JOBS["gold"]), "gold_at")
+
+    def seconds(end: str) -> Column:
+        return (F.unix_micros(end) - F.unix_micros("arrived_at")) / 1e6
+
+    return gold.select(
+        "key", "arrived_at", "silver_at", "gold_at",
+        seconds("silver_at").alias("seconds_to_silver"), seconds("gold_at").alias("seconds_to_gold"),
+    )

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from weblake.plans.gold import refresh_gold
 from weblake.plans.silver import bronze_to_silver
 from weblake.schema import GOLD_DIR, SILVER_DIR, SOURCE_COLUMN
-from weblake.sources.layers import RUN_COLUMN, exists, register_layer, write_silver
+from weblake.sources.layers import RUN_COLUMN, clear_stale_dates, exists, register_layer, write_silver
 
 log = logging.getLogger(__name__)
 
@@ -111,26 +111,26 @@ def ingest_lines(
     """Write silver for ``lines`` and report input, kept and rejected counts and touched dates.
 
     Input without lines is a successful no-op that writes nothing. Repeating a
-    numbered ``run`` replaces its rows.
+    numbered ``run`` replaces its rows, also on dates that it no longer has; these
+    count as touched.
     """
     if lines.isEmpty():
         return RunReport()
     seen = Observation("bronze_lines")
     kept = Observation("silver_rows")
     count = F.count(F.lit(1)).alias("n")
-    dates = F.collect_set(F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_DATE))).alias("dates")
+    found_dates = F.collect_set(F.coalesce(F.col("event_date").cast("string"), F.lit(_NULL_DATE))).alias("dates")
     silver = bronze_to_silver(lines.observe(seen, count), at, batch_col, fill_optional=fill_optional)
-    write_silver(silver.observe(kept, count, dates), silver_path, run)
+    write_silver(silver.observe(kept, count, found_dates), silver_path, run)
 
     def count_again() -> dict:
-        return bronze_to_silver(lines, at, batch_col, fill_optional=fill_optional).agg(count, dates).first().asDict()
+        return bronze_to_silver(lines, at, batch_col, fill_optional=fill_optional).agg(count, found_dates).first().asDict()
 
     out = _observed(kept, count_again)
-    return RunReport(
-        input_lines=_observed(seen, lambda: {"n": lines.count()})["n"],
-        kept_rows=out["n"],
-        dates=_parse_dates(out["dates"]),
-    )
+    dates = _parse_dates(out["dates"])
+    if run is not None and exists(lines.sparkSession, silver_path):
+        dates += clear_stale_dates(lines.sparkSession, silver, silver_path, run, dates)
+    return RunReport(input_lines=_observed(seen, lambda: {"n": lines.count()})["n"], kept_rows=out["n"], dates=dates)
 
 
 def _observed(observation: Observation, count_again: Callable[[], dict]) -> dict:
@@ -166,7 +166,7 @@ def run_pipeline(
         run = next_run(spark, lake_root)
         report = ingest_lines(lines_of(lines, files), silver_path, at, run=run)
         report.files = n_files
-        if report.kept_rows > 0:
+        if report.dates:
             register_layer(spark, table, silver_path)
             refresh_gold(spark, silver_path, gold_root, dates=report.dates)
         save_report(spark, lake_root, run, report)

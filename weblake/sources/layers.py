@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,12 +64,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def clear_partition(spark: SparkSession, like: DataFrame, path: str, date: dt.date | None) -> None:
-    """Leave the partition of ``date`` without rows, if the layer has it; ``like`` gives the columns."""
+def clear_partition(spark: SparkSession, like: DataFrame, path: str, date: dt.date | None, run: int | None = None) -> None:
+    """Leave the partition of ``date`` (or only what ``run`` wrote there) without rows; ``like`` gives the columns."""
     values = (date.year, date.month, date.day) if date else ("__HIVE_DEFAULT_PARTITION__",) * 3
-    folder = os.path.join(path, *(f"{name}={value}" for name, value in zip(PARTITION_COLUMNS, values, strict=True)))
+    parts = [f"{name}={value}" for name, value in zip(PARTITION_COLUMNS, values, strict=True)]
+    folder = os.path.join(path, *parts, *([f"{RUN_COLUMN}={run}"] if run is not None else []))
     if exists(spark, folder):
-        like.limit(0).drop(*PARTITION_COLUMNS).write.mode("overwrite").parquet(folder)
+        like.limit(0).drop(*PARTITION_COLUMNS, RUN_COLUMN).write.mode("overwrite").parquet(folder)
+
+
+def clear_stale_dates(spark: SparkSession, silver: DataFrame, path: str, run: int, dates: list[dt.date | None]) -> list[dt.date | None]:
+    """Drop what an earlier try of ``run`` left on dates that it no longer has; returns these dates."""
+    written = read_layer(spark, path)
+    found = written.filter(F.col(RUN_COLUMN) == run).select(F.make_date(*PARTITION_COLUMNS)).distinct().collect()
+    stale = [r[0] for r in found if r[0] not in dates]
+    for date in stale:
+        clear_partition(spark, silver, path, date, run)
+    return stale
+
+
+def append_new(rows: DataFrame, path: str, key: str, day: Column) -> None:
+    """Store rows whose ``key`` is not stored yet, in folders by ``day``.
+
+    ``day`` must not change when the same row comes again: only the days of
+    ``rows`` are searched for their keys. Repeating a call adds nothing.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("day", day)
+    if exists(spark, path):
+        known = read_layer(spark, path)
+        span = rows.agg(F.min("day"), F.max("day")).first()
+        known = known.filter(F.col("day").between(*span) | F.col("day").isNull())
+        rows = rows.join(known.select(key), key, "left_anti")
+    rows.dropDuplicates([key]).hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(path)
 
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
