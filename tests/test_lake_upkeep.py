@@ -21,6 +21,8 @@ from weblake.sources.layers import write_partitioned
 
 CASES = [
     (pipelines.batch_run_report, ref.BATCH_RUN_REPORT_SQL),
+    (pipelines.backfill_skipped_batches, ref.BACKFILL_SKIPPED_BATCHES_SQL),
+    (reports.checkout_funnel_daily, ref.CHECKOUT_FUNNEL_DAILY_SQL),
     (operations.bronze_to_gold_time, ref.BRONZE_TO_GOLD_TIME_SQL),
     (reports.country_traffic_daily, ref.COUNTRY_TRAFFIC_DAILY_SQL),
     (reports.user_retention_weekly, ref.USER_RETENTION_WEEKLY_SQL),
@@ -111,3 +113,12 @@ def test_a_retry_with_more_input_leaves_no_stale_copy(spark, scratch, monkeypatc
     silver_path, gold_root = lake_paths(scratch)
     assert report.kept_rows == read_silver(spark, silver_path).count() == 1
     assert [(str(x["event_date"]), x["total_requests"]) for x in read_gold(spark, gold_root)[0].collect()] == [("2025-03-02", 1)]
+
+
+def test_a_second_backfill_adds_nothing(spark, sf0001, scratch):
+    found = [pipelines.backfill_skipped_batches(spark, sf0001, lake=scratch) for _ in range(2)]
+    assert sorted(found[0].collect()) == sorted(found[1].collect())
+    once = os.path.join(scratch, "whole")
+    run_pipeline(spark, pipelines._lines(spark, sf0001), once, AT, table="silver_whole_test")
+    daily = [read_gold(spark, lake_paths(x)[1])[0].drop("processing_timestamp").toPandas() for x in (scratch, once)]
+    assert rows(daily[0], list(daily[1].columns)) == rows(daily[1], list(daily[1].columns))

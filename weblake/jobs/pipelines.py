@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weblake.jobs.common import DEFAULT_AT, fresh_folder, load
 from weblake.operators.operations import BATCH_KEY_PATTERN, batch_time
 from weblake.operators.quality import batch_stamps
-from weblake.plans import compaction
+from weblake.plans import backfill, compaction
 from weblake.plans import gold as gold_plan
 from weblake.plans.pipeline import RunReport, ingest_lines, lake_paths, run_pipeline, save_report
 from weblake.plans.replay import replay_daily_totals
@@ -207,3 +207,18 @@ def compact_silver(spark: SparkSession, root: str, target_bytes: int = compactio
     # Appended with a file for each batch and date, as runs of their own leave them.
     silver.repartition("batch").drop("batch").write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(silver_path)
     return compaction.compact_silver(spark, silver_path, target_bytes)
+
+
+def backfill_skipped_batches(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT, lake: str | None = None) -> DataFrame:
+    """Load the batches that newest-file runs never read into silver and gold, and report what each one brought.
+
+    ``lake`` (default: a new folder) is first brought up to what those runs
+    read. Files are loaded once, so a second backfill adds nothing.
+    """
+    lake = lake or fresh_folder(spark, "lake")
+    lines, table = _lines(spark, root), _table_name()
+    read = backfill.batches_read(load(spark, root, "storage_objects"), load(spark, root, "job_runs")).persist()
+    keys = read.withColumnRenamed("key", "source_file")
+    run_pipeline(spark, lines.join(keys, "source_file", "left_semi"), lake, at, table=table)
+    run_pipeline(spark, lines.join(keys, "source_file", "left_anti"), lake, at, table=table)
+    return backfill.skipped_batches(lines, read)

@@ -813,3 +813,49 @@ SELECT source_file, CAST(row_number() OVER w AS INTEGER) AS run_order, input_lin
   CAST(sum(session_rows) OVER w AS BIGINT) AS session_total
 FROM runs WINDOW w AS (ORDER BY stamp ASC NULLS LAST, source_file ROWS UNBOUNDED PRECEDING)
 """
+
+_UTC_SILVER = silver_sql(extra="utc, ")
+
+CHECKOUT_FUNNEL_DAILY_SQL = f"""
+WITH rows AS (
+  SELECT session_id, utc AS t, response_time_ms AS ms, CASE WHEN page LIKE '/product/%' THEN 1 WHEN page = '/cart' THEN 2
+    WHEN page = '/checkout' THEN 3 WHEN page IN ('/payment', '/checkout/payment') THEN 4
+    WHEN page IN ('/confirmation', '/checkout/confirm') THEN 5 END AS step
+  FROM (SELECT *, split_part(path, '?', 1) AS page FROM ({_UTC_SILVER}))
+  WHERE session_id IS NOT NULL AND utc IS NOT NULL AND is_client_error + is_server_error = 0
+), s1 AS (SELECT session_id, min(t) AS t FROM rows WHERE step = 1 GROUP BY session_id),
+{", ".join(
+    f"s{k} AS (SELECT r.session_id, min(r.t) AS t FROM rows r JOIN s{k - 1} p ON r.session_id = p.session_id AND r.t >= p.t "
+    f"WHERE step = {k} GROUP BY r.session_id)" for k in range(2, 6)
+)},
+reached AS ({" UNION ALL ".join(f"SELECT session_id, t, {k} AS step FROM s{k}" for k in range(1, 6))}),
+timed AS (
+  SELECT a.session_id, a.step, max(r.ms) AS ms FROM reached a
+  JOIN rows r ON r.session_id = a.session_id AND r.step = a.step AND r.t = a.t GROUP BY a.session_id, a.step
+)
+SELECT CAST(s1.t AS DATE) AS event_date, CAST(a.step AS INTEGER) AS step, count(*) AS sessions, count(b.step) AS continued,
+  avg(a.ms) FILTER (b.step IS NOT NULL) AS continued_ms, avg(a.ms) FILTER (b.step IS NULL) AS dropped_ms
+FROM timed a JOIN s1 USING (session_id) LEFT JOIN timed b ON b.session_id = a.session_id AND b.step = a.step + 1
+GROUP BY ALL
+"""
+
+BACKFILL_SKIPPED_BATCHES_SQL = f"""
+WITH names AS ({BATCH_FILE_NAMES_SQL}),
+runs AS (SELECT * FROM job_runs WHERE state = 'SUCCEEDED' AND job_name = 'weblog-to-silver'),
+choice AS (
+  SELECT run_id, any_value(started_on) AS started_on, bool_or(batch_time IS NULL) AS odd,
+    arg_max(key, (batch_time, key)) FILTER (batch_time IS NOT NULL) AS key
+  FROM runs JOIN names ON last_modified <= started_on GROUP BY run_id
+), read AS (
+  SELECT key FROM choice WHERE NOT odd
+  UNION SELECT o.key FROM storage_objects o JOIN choice c ON c.odd AND o.last_modified <= c.started_on
+  WHERE o.key LIKE 'bronze/%.json'
+), lines AS (
+  SELECT source_file, coalesce(event_id, '(none)') AS id, source_file IN (SELECT key FROM read) AS was_read,
+    status_ok AND method_ok AND latency_ok AND size_ok AND timestamp_ok AND path_ok AND client_ip_ok AS valid
+  FROM ({VALIDATED_LINES_SQL})
+)
+SELECT source_file, count(*) AS lines, count(*) FILTER (valid) AS valid_lines,
+  count(DISTINCT id) FILTER (valid AND id NOT IN (SELECT id FROM lines WHERE valid AND was_read)) AS recovered_events
+FROM lines WHERE NOT was_read GROUP BY source_file
+"""

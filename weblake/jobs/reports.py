@@ -10,8 +10,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblake.jobs.common import DEFAULT_AT, load
-from weblake.operators import analytics, approx, geography, metrics, pii
+from weblake.jobs.common import DEFAULT_AT, fresh_folder, load
+from weblake.operators import analytics, approx, funnel, geography, metrics, pii
 from weblake.plans.silver import bronze_to_silver
 
 
@@ -138,3 +138,11 @@ def country_traffic_daily(spark: SparkSession, root: str, at: dt.datetime = DEFA
 def user_retention_weekly(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
     """Returning users per starting week and weeks since."""
     return metrics.user_retention_weekly(light_rows(spark, root, at))
+
+
+def checkout_funnel_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Visits from product to confirmed order per day and step."""
+    requests = funnel.funnel_requests(light_rows(spark, root, at))
+    folder = fresh_folder(spark, "funnel")  # few rows, read once for each step
+    requests.write.parquet(folder)
+    return funnel.checkout_funnel_daily(spark.read.schema(requests.schema).parquet(folder))
