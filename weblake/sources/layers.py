@@ -75,7 +75,8 @@ def clear_partition(spark: SparkSession, like: DataFrame, path: str, date: dt.da
 
 def clear_stale_dates(spark: SparkSession, silver: DataFrame, path: str, run: int, dates: list[dt.date | None]) -> list[dt.date | None]:
     """Drop what an earlier try of ``run`` left on dates that it no longer has; returns these dates."""
-    written = read_layer(spark, path)
+    schema = T.StructType([*silver.schema.fields, T.StructField(RUN_COLUMN, T.LongType())])
+    written = read_layer(spark, path, schema)
     found = written.filter(F.col(RUN_COLUMN) == run).select(F.make_date(*PARTITION_COLUMNS)).distinct().collect()
     stale = [r[0] for r in found if r[0] not in dates]
     for date in stale:
