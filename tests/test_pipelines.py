@@ -253,3 +253,25 @@ def test_writing_jobs_accept_input_without_valid_lines(spark, scratch, sf0001, k
 def test_quarantine_without_rejects_is_empty(spark, scratch):
     _made_up(spark, {}).write.parquet(os.path.join(scratch, "request_logs.parquet"))
     assert bronze.quarantine_rejects(spark, scratch).isEmpty()
+
+
+def test_a_refresh_reads_only_dates_that_share_events_with_the_new_rows(spark, scratch):
+    silver_path, gold_root = lake_paths(scratch)
+    days = {1: "a", 2: "b", 3: "c", 4: "d"}
+
+    def load_day(day, *events):
+        rows_ = [{"event_id": e, "event_ts": f"2025-03-0{day}T10:00:00Z"} for e in events]
+        report = ingest_lines(_made_up(spark, *rows_), silver_path, AT)
+        gold_plan.refresh_gold(spark, silver_path, gold_root, dates=report.dates)
+
+    for day, event in days.items():
+        load_day(day, event, f"{event}2")
+    # A file that can't be read, made up for the test: a refresh that opens this date fails.
+    with open(os.path.join(silver_path, "year=2025", "month=3", "day=1", "part-broken.parquet"), "w") as broken:
+        broken.write("not a table")
+    load_day(5, "c", "e")  # "c" stays on its first date
+    load_day(2, "d", "d2")  # both leave the fourth, which ends without rows
+    daily = gold_plan.read_gold(spark, gold_root)[0].select(F.dayofmonth("event_date"), "total_requests").collect()
+    assert sorted(tuple(r) for r in daily) == [(1, 2), (2, 4), (3, 2), (5, 1)]
+    with pytest.raises(Exception, match="part-broken"):
+        load_day(5, "a")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from weblake.plans.gold import refresh_gold
-from weblake.plans.silver import bronze_to_silver
+from weblake.plans.silver import bronze_to_silver, silver_of_run
 from weblake.schema import GOLD_DIR, SILVER_DIR, SOURCE_COLUMN
 from weblake.sources.layers import RUN_COLUMN, clear_stale_dates, exists, register_layer, write_silver
 
@@ -168,7 +168,7 @@ def run_pipeline(
         report.files = n_files
         if report.dates:
             register_layer(spark, table, silver_path)
-            refresh_gold(spark, silver_path, gold_root, dates=report.dates)
+            refresh_gold(spark, silver_path, gold_root, silver_of_run(spark, silver_path, run), report.dates)
         save_report(spark, lake_root, run, report)
         record_files(lake_root, files, run)
     finally:

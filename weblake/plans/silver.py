@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from weblake.operators.clean import coerce_types, conform_schema, dedup_events, valid_lines
 from weblake.operators.enrich import default_referrer, enrich, stamp_batch
 from weblake.schema import BRONZE_FIELDS, BRONZE_SCHEMA, CONTRACT_FIELDS, SILVER_COLUMNS, SOURCE_COLUMN
-from weblake.sources.layers import read_layer
+from weblake.sources.layers import read_layer, read_run
 
 # Columns that never reach silver: the client address, the raw text of
 # unparseable lines (which can hold an address) and the batch file name.
@@ -98,3 +98,8 @@ def empty_silver(spark: SparkSession) -> DataFrame:
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The silver layer; without rows if nothing was written yet."""
     return read_layer(spark, path, empty_silver(spark).schema)
+
+
+def silver_of_run(spark: SparkSession, path: str, run: int) -> DataFrame:
+    """The silver rows that a numbered run wrote."""
+    return read_run(spark, empty_silver(spark).schema, path, run)

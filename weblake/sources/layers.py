@@ -73,11 +73,16 @@ def clear_partition(spark: SparkSession, like: DataFrame, path: str, date: dt.da
         like.limit(0).drop(*PARTITION_COLUMNS, RUN_COLUMN).write.mode("overwrite").parquet(folder)
 
 
+def read_run(spark: SparkSession, schema: T.StructType, path: str, run: int) -> DataFrame:
+    """What a numbered ``run`` wrote to silver; only its partitions are read."""
+    fields = [f for f in schema.fields if f.name != RUN_COLUMN]
+    written = read_layer(spark, path, T.StructType([*fields, T.StructField(RUN_COLUMN, T.LongType())]))
+    return written.filter(F.col(RUN_COLUMN) == run)
+
+
 def clear_stale_dates(spark: SparkSession, silver: DataFrame, path: str, run: int, dates: list[dt.date | None]) -> list[dt.date | None]:
     """Drop what an earlier try of ``run`` left on dates that it no longer has; returns these dates."""
-    schema = T.StructType([*silver.schema.fields, T.StructField(RUN_COLUMN, T.LongType())])
-    written = read_layer(spark, path, schema)
-    found = written.filter(F.col(RUN_COLUMN) == run).select(F.make_date(*PARTITION_COLUMNS)).distinct().collect()
+    found = read_run(spark, silver.schema, path, run).select(F.make_date(*PARTITION_COLUMNS)).distinct().collect()
     stale = [r[0] for r in found if r[0] not in dates]
     for date in stale:
         clear_partition(spark, silver, path, date, run)
