@@ -32,3 +32,10 @@ def floor_to_period(c: str | Column, seconds: int | Column) -> Column:
 def utc_hour_start(c: str | Column) -> Column:
     """Timestamp truncated to its UTC hour."""
     return floor_to_period(c, 3600)
+
+
+def wall_micros(c: str | Column) -> Column:
+    """Microseconds since 1970 of a UTC wall-clock time (``timestamp_ntz``), whatever the session time zone."""
+    t = _col(c)
+    seconds = F.hour(t) * 3600 + F.minute(t) * 60 + F.extract(F.lit("SECOND"), t)
+    return F.unix_date(t.cast("date")).cast("bigint") * _MICROS_PER_DAY + (seconds * 1_000_000).cast("bigint")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from weblake.jobs.common import DEFAULT_AT, fresh_folder, load
 from weblake.jobs.reports import silver_rows
-from weblake.operators import clean, enrich, quality
+from weblake.operators import clean, drift, enrich, quality
 from weblake.schema import BRONZE_FIELDS, CORRUPT_COLUMN, RULE_NAMES, SOURCE_COLUMN
 from weblake.sources.layers import read_layer
 
@@ -113,3 +113,14 @@ def input_has_rows(spark: SparkSession, root: str, prefix: str = "bronze/") -> D
 def batch_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Each listed bronze file with its listed size and line counts."""
     return quality.batch_file_inventory(load(spark, root, "storage_objects"), _lines(spark, root))
+
+
+def day_source_batches(spark: SparkSession, root: str) -> DataFrame:
+    """The batch files behind each day, with the new events that each one brought."""
+    return quality.day_source_batches(_lines(spark, root), load(spark, root, "storage_objects"))
+
+
+def batch_quality_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Batches whose rejects, missing values or repeats depart from the batches before them."""
+    stamps = quality.batch_stamps(load(spark, root, "storage_objects"))
+    return drift.batch_quality_drift(drift.batch_quality(_lines(spark, root)), stamps)

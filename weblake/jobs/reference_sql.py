@@ -815,6 +815,8 @@ FROM runs WINDOW w AS (ORDER BY stamp ASC NULLS LAST, source_file ROWS UNBOUNDED
 """
 
 _UTC_SILVER = silver_sql(extra="utc, ")
+# Every valid line, copies included.
+_UTC_LINES = silver_sql(per=None, extra="utc, source_file, client_ip, ")
 
 CHECKOUT_FUNNEL_DAILY_SQL = f"""
 WITH rows AS (
@@ -859,3 +861,47 @@ SELECT source_file, count(*) AS lines, count(*) FILTER (valid) AS valid_lines,
   count(DISTINCT id) FILTER (valid AND id NOT IN (SELECT id FROM lines WHERE valid AND was_read)) AS recovered_events
 FROM lines WHERE NOT was_read GROUP BY source_file
 """
+
+PEAK_LOAD_DAILY_SQL = f"""
+WITH rows AS (
+  SELECT datacenter, server_name, event_date, utc AS t, utc + to_milliseconds(response_time_ms) AS until FROM ({_UTC_SILVER}) WHERE utc IS NOT NULL
+), begun AS (SELECT datacenter, server_name, event_date, t, count(*) AS n FROM rows GROUP BY ALL),
+busy AS (
+  SELECT b.*, (SELECT count(*) FROM rows r WHERE r.datacenter IS NOT DISTINCT FROM b.datacenter
+    AND r.server_name IS NOT DISTINCT FROM b.server_name AND (r.t = b.t OR r.t < b.t AND r.until > b.t)) AS in_flight
+  FROM begun b
+)
+SELECT datacenter, server_name, event_date, CAST(sum(n) AS BIGINT) AS requests, max(in_flight) AS peak_in_flight,
+  arg_min(t, (-in_flight, t)) AS peak_at
+FROM busy GROUP BY datacenter, server_name, event_date
+"""
+
+ACCOUNT_COUNTRY_HOPS_SQL = f"""
+WITH lines AS (
+  SELECT user_id, utc AS t, CASE WHEN greatest({', '.join(_OCTETS)}) <= 255
+    THEN {_OCTETS[0]} * 16777216 + {_OCTETS[1]} * 65536 + {_OCTETS[2]} * 256 + {_OCTETS[3]} END AS address
+  FROM ({_UTC_LINES}) WHERE user_id IS NOT NULL AND utc IS NOT NULL
+), places AS (
+  SELECT address, country FROM (SELECT DISTINCT address FROM lines) a
+  JOIN address_ranges r ON a.address BETWEEN r.first_address AND r.last_address
+  QUALIFY row_number() OVER (PARTITION BY address ORDER BY last_address - first_address, range_id) = 1
+), visits AS (SELECT DISTINCT user_id, t, country FROM lines JOIN places USING (address) WHERE country IS NOT NULL)
+SELECT user_id, previous_at, previous_country, t AS at, country FROM (
+  SELECT *, lag(t) OVER w AS previous_at, lag(country) OVER w AS previous_country
+  FROM visits WINDOW w AS (PARTITION BY user_id ORDER BY t, country)
+) WHERE previous_country <> country AND t - previous_at <= INTERVAL 60 MINUTE
+"""
+
+DAY_SOURCE_BATCHES_SQL = f"""
+WITH lines AS (
+  SELECT event_date, source_file, last_modified AS arrived_at, coalesce('id ' || event_id, 'none') AS id
+  FROM ({_UTC_LINES}) LEFT JOIN storage_objects ON key = source_file
+), credited AS (
+  SELECT * FROM lines QUALIFY row_number() OVER (
+    PARTITION BY id ORDER BY arrived_at NULLS LAST, source_file, event_date NULLS LAST) = 1
+), fresh AS (SELECT event_date, source_file, count(*) AS n FROM credited GROUP BY ALL)
+SELECT l.event_date, l.source_file, any_value(arrived_at) AS arrived_at, count(*) AS valid_lines, count(DISTINCT id) AS events,
+  coalesce(any_value(f.n), 0) AS new_events
+FROM lines l LEFT JOIN fresh f ON f.source_file = l.source_file AND f.event_date IS NOT DISTINCT FROM l.event_date
+GROUP BY l.event_date, l.source_file
+"""

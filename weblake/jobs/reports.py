@@ -11,7 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from weblake.jobs.common import DEFAULT_AT, fresh_folder, load
+from weblake.functions.parsing import event_time_utc
+from weblake.functions.time import wall_micros
 from weblake.operators import analytics, approx, funnel, geography, metrics, pii
+from weblake.operators.clean import all_rules
+from weblake.operators.load import peak_load_daily as peaks
 from weblake.plans.silver import bronze_to_silver
 
 
@@ -146,3 +150,16 @@ def checkout_funnel_daily(spark: SparkSession, root: str, at: dt.datetime = DEFA
     folder = fresh_folder(spark, "funnel")  # few rows, read once for each step
     requests.write.parquet(folder)
     return funnel.checkout_funnel_daily(spark.read.schema(requests.schema).parquet(folder))
+
+
+def peak_load_daily(spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT) -> DataFrame:
+    """Each server's daily peak of simultaneous requests."""
+    return peaks(light_rows(spark, root, at))
+
+
+def account_country_hops(spark: SparkSession, root: str, max_minutes: int = 60) -> DataFrame:
+    """Accounts used from different countries within ``max_minutes``; no client address leaves the job."""
+    requests = load(spark, root, "request_logs").filter(all_rules()).select(
+        "user_id", wall_micros(event_time_utc("event_ts")).alias("at"), geography.address_number("client_ip").alias("address")
+    )
+    return geography.account_country_hops(requests, load(spark, root, "address_ranges"), max_minutes)

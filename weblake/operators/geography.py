@@ -7,7 +7,7 @@ ranges by equality on (block size, block): no range join, whatever their number.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblake.functions.kpis import half_up_percent
@@ -70,3 +70,25 @@ def country_traffic_daily(silver: DataFrame, address: str, ranges: DataFrame) ->
         "event_date", "country", "region", "requests", "unique_users",
         half_up_percent("errors", "requests").alias("error_rate"), "avg_response_time",
     )
+
+
+def account_country_hops(requests: DataFrame, ranges: DataFrame, max_minutes: int = 60) -> DataFrame:
+    """Moments at which an account was used from another country than just before, at most ``max_minutes`` earlier.
+
+    ``requests`` have ``user_id``, ``at`` (microseconds since 1970) and
+    ``address`` (a number); rows without one of them, or in no known country,
+    are left out. Two countries at the same moment count. An account's requests
+    are compared in slices of ``max_minutes``, each with the slice before it, so
+    one that much of the traffic uses is spread over tasks.
+    """
+    known = requests.select("user_id", "at", "address").dropna().distinct()
+    places = locate(known, "address", ranges).filter("country is not null").select("user_id", "at", "country").distinct()
+    width = max(max_minutes, 1) * 60_000_000
+    slice_ = F.floor(F.col("at") / width)
+    twice = places.withColumn("later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("slice", slice_ + F.col("later"))
+    before = Window.partitionBy("user_id", "slice").orderBy("at", "country")
+    pairs = twice.withColumns({"previous_at": F.lag("at").over(before), "previous_country": F.lag("country").over(before)})
+    hops = pairs.filter((F.col("later") == 0) & (F.col("country") != F.col("previous_country")))
+    return hops.filter(F.col("at") - F.col("previous_at") <= max_minutes * 60_000_000).select(
+        "user_id", F.timestamp_micros("previous_at").alias("previous_at"), "previous_country", F.timestamp_micros("at").alias("at"), "country"
+    )

@@ -8,7 +8,7 @@ measured to be small, and skew-split otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblake.functions.time import utc_date
@@ -104,6 +104,26 @@ def late_arrivals(bronze: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
+def day_source_batches(bronze: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per event date and batch file: valid lines, events, and the events that no earlier batch brought.
+
+    Each event is new once: in the batch that arrived first (unlisted ones
+    last), of several in the file first by name, there on its earliest date.
+    All lines without an event id are one event. Lines are counted per event,
+    file and date first, so an id on many lines stays small.
+    """
+    lines = bronze.filter(all_rules()).select("event_id", "source_file", "event_ts").transform(lambda d: date_parts(d))
+    counted = lines.groupBy("event_id", "event_date", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    placed = counted.join(batch_stamps(objects), "source_file", "left")
+    first = Window.partitionBy("event_id").orderBy(
+        F.col("stamp").asc_nulls_last(), "source_file", F.col("event_date").asc_nulls_last()
+    )
+    ranked = placed.withColumn("place", F.row_number().over(first))
+    return ranked.groupBy("event_date", "source_file", F.col("stamp").alias("arrived_at")).agg(
+        F.sum("n").alias("valid_lines"), F.count(F.lit(1)).alias("events"), F.count_if(F.col("place") == 1).alias("new_events")
+    ).select("event_date", "source_file", "arrived_at", "valid_lines", "events", "new_events")
+
+
 def null_profile(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Column name, Spark type, NULL count and row count for every column.
 
