@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from weblake.jobs.common import DEFAULT_AT, fresh_folder, load
 from weblake.operators.operations import BATCH_KEY_PATTERN, batch_time
 from weblake.operators.quality import batch_stamps
-from weblake.plans import backfill, compaction
+from weblake.plans import backfill, compaction, erasure
 from weblake.plans import gold as gold_plan
 from weblake.plans.pipeline import RunReport, ingest_lines, lake_paths, run_pipeline, save_report
 from weblake.plans.replay import replay_daily_totals
@@ -222,3 +222,14 @@ def backfill_skipped_batches(spark: SparkSession, root: str, at: dt.datetime = D
     run_pipeline(spark, lines.join(keys, "source_file", "left_semi"), lake, at, table=table)
     run_pipeline(spark, lines.join(keys, "source_file", "left_anti"), lake, at, table=table)
     return backfill.skipped_batches(lines, read)
+
+
+def erase_users(
+    spark: SparkSession, root: str, at: dt.datetime = DEFAULT_AT, user_ids: tuple[str, ...] = ("user_424242",)
+) -> DataFrame:
+    """Daily gold of a lake after all requests of the given users were erased from it."""
+    lake = fresh_folder(spark, "lake")
+    erasure.store_bronze(_lines(spark, root), lake)
+    run_pipeline(spark, erasure.read_bronze_table(spark, lake).drop(erasure.FILE_COLUMN), lake, at, table=_table_name())
+    erasure.erase_users(spark, lake, list(user_ids))
+    return _daily(spark, lake_paths(lake)[1])

@@ -905,3 +905,5 @@ SELECT l.event_date, l.source_file, any_value(arrived_at) AS arrived_at, count(*
 FROM lines l LEFT JOIN fresh f ON f.source_file = l.source_file AND f.event_date IS NOT DISTINCT FROM l.event_date
 GROUP BY l.event_date, l.source_file
 """
+
+ERASE_USERS_SQL = daily_metrics_sql(silver_sql("(SELECT * FROM request_logs WHERE user_id IS DISTINCT FROM 'user_424242')"))

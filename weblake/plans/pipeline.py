@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 REPORTS_DIR = "_reports"
 STATE_DIR = "_state"
 PROCESSED_FILES = "processed_files"
+ERASED_USERS = "erased_users"
 # Most new files one run lists for a direct filter; more are matched with a join.
 MAX_LISTED_FILES = 10_000
 _NULL_DATE = "NULL"
@@ -75,6 +76,12 @@ def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files, SOURCE_COLUMN, "left_semi")
 
 
+def without_erased(spark: SparkSession, lines: DataFrame, lake_root: str) -> DataFrame:
+    """Lines except those of users whose requests were erased from this lake."""
+    path = os.path.join(lake_root, STATE_DIR, ERASED_USERS)
+    return lines.join(spark.read.parquet(path), "user_id", "left_anti").select(*lines.columns) if exists(spark, path) else lines
+
+
 def next_run(spark: SparkSession, lake_root: str) -> int:
     """Number of the coming run; one that failed is given its number again."""
     state = _state_path(lake_root)
@@ -164,7 +171,7 @@ def run_pipeline(
         if n_files == 0:
             return RunReport()
         run = next_run(spark, lake_root)
-        report = ingest_lines(lines_of(lines, files), silver_path, at, run=run)
+        report = ingest_lines(without_erased(spark, lines_of(lines, files), lake_root), silver_path, at, run=run)
         report.files = n_files
         if report.dates:
             register_layer(spark, table, silver_path)
