@@ -61,11 +61,12 @@ def duplicate_events(bronze: DataFrame) -> DataFrame:
     """Event ids on two or more (JSON) lines: copies, valid copies, files, and conflicts.
 
     ``conflicting`` is true when the valid copies differ in any field other
-    than the file name. Exact: the distinct valid contents are counted.
+    than the file name. Only the smallest and the largest digest of the valid
+    contents are kept, so an id on very many lines takes no more than any other.
     """
     valid = all_rules()
     fields = [c for c in BRONZE_FIELDS if c in bronze.columns and c != "event_id"]
-    content = F.struct(*[F.col(c) for c in fields])
+    content = F.when(valid, F.sha2(F.to_json(F.struct(*[F.col(c) for c in fields])), 256))
     agg = (
         bronze.filter(_corrupt(bronze).isNull())
         .groupBy("event_id")
@@ -73,11 +74,12 @@ def duplicate_events(bronze: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.count_if(valid).alias("valid_lines"),
             F.count_distinct("source_file").alias("files"),
-            F.count_distinct(F.when(valid, content)).alias("_contents"),
+            F.min(content).alias("_first"),
+            F.max(content).alias("_last"),
         )
     )
     return agg.filter(F.col("lines") >= 2).select(
-        "event_id", "lines", "valid_lines", "files", (F.col("_contents") > 1).alias("conflicting")
+        "event_id", "lines", "valid_lines", "files", F.coalesce(F.col("_first") != F.col("_last"), F.lit(False)).alias("conflicting")
     )
 
 
