@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from corpus_pipeline import keep_one_of_similar
+from weblake.llm import similar
 from weblake.llm.byte_pairs import PATTERN, decode, encode, read_ranks
 from weblake.llm.contamination import find_contamination
 from weblake.llm.language import fit_languages, predict_language
@@ -117,6 +120,51 @@ def test_every_link_between_different_similar_texts_counts(spark):
         assert {k for k, x in found.items() if x["component_id"] == 0} == set(range(12))
 
 
+def test_long_texts_are_linked_across_every_number_of_parts(spark, monkeypatch):
+    pick = random.Random(3)
+    texts = []
+    for n in (230, 256, 290, 520, 600, 1030, 1200):  # either side of where sets are cut into more parts
+        base = [f"w{pick.randrange(10**6)}" for _ in range(n)]
+        for changes in (0, n // 90, n // 60, n // 50, n // 45, n // 20):
+            own = list(base)
+            for i in pick.sample(range(n), changes):
+                own[i] = f"new{pick.randrange(10**6)}"
+            texts.append(" ".join(own[:n - pick.choice((0, n // 30, n // 12))]))
+    sets = [{tuple(t.split()[i:i + 4]) for i in range(len(t.split()) - 3)} for t in texts]
+    expected = {i: sum(100 * len(a & b) >= 85 * len(a | b) for b in sets) - 1 for i, a in enumerate(sets)}
+    assert 0 in expected.values() and max(expected.values()) > 1
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for crowd in (similar.CROWD, 2):
+        monkeypatch.setattr(similar, "CROWD", crowd)
+        assert {x["doc_id"]: x["n_links"] for x in similar_groups(table).collect()} == expected
+
+
+def test_texts_that_share_only_phrases_are_not_compared():
+    """Ordinary text, made up for the test: few words, each with few followers."""
+    pick = random.Random(4)
+    after = {w: [pick.randrange(800) for _ in range(6)] for w in range(800)}
+    texts = []
+    for _ in range(1500):
+        own = [pick.randrange(800)]
+        while len(own) < 200:
+            own.append(pick.choice(after[own[-1]]))
+        texts.append(" ".join(map(str, own)))
+    sets, first = similar.shingle_sets(pa.array(texts), 4)
+    _, place, times = np.unique(sets, return_inverse=True, return_counts=True)
+    level = np.floor(np.log2(times)).astype(np.uint8) + (times > 1)
+    parts = similar.signed_parts(sets, first, np.minimum(level, 6)[place], 85)
+    rows = parts.flatten()
+    size, cells, keys = (rows.field(i) for i in range(3))
+    text = np.repeat(np.arange(len(texts)), np.diff(parts.offsets.to_numpy()))
+    own = np.repeat(np.arange(len(rows)), np.diff(keys.offsets.to_numpy()))
+    keys = keys.flatten().to_numpy()
+    order = np.argsort(keys, kind="stable")
+    assert (np.diff(keys[order]) == 0).sum() > len(texts)  # many share a signature
+    counts = np.stack([np.frombuffer(x, np.uint8) for x in cells.to_pylist()])
+    own = own[order]
+    assert len(similar.possible_links(keys[order], text[own], size.to_numpy()[own], counts[own], 85)[0]) == 0
+
+
 def test_one_row_of_similar_texts_stays_also_without_ids(spark):
     one, two, three = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
     lines = [(None, one), (7, one + " end"), (3, one), (3, one), (None, two), (None, two), (5, three), (5, "another text"), (None, None)]

@@ -3,7 +3,9 @@
 Two sets that are similar enough share a signature. Signatures come from the
 head of each set in a common order, rarest first: rare shingles stand alone,
 frequent ones only in combination with their neighbour in the order, for which
-the head is extended. Texts whose signatures connect them are then compared.
+the head is extended. Most texts that share a signature have little else in
+common; counts of their shingles by hash show that, and only texts that may
+still be similar are put into one group and compared.
 """
 
 from __future__ import annotations
@@ -18,11 +20,14 @@ from pyspark.sql import types as T
 
 from weblake.llm.blocks import buckets, finish, make_blocks, reply, send, split_by_bucket, written
 from weblake.llm.components import connected_components
-from weblake.llm.text import SPACED, Words, gram_hashes, mix, release_memory
+from weblake.llm.text import SPACED, Words, buffers, gram_hashes, mix, release_memory
 
 PERCENT = 85  # least similarity
 FREQUENT = 6  # a shingle in 2**6 texts or more is frequent
 COMPARED = 512  # texts of a half group that are compared in one task
+PART = 256  # shingles of a part, about
+CELLS = 32  # counts that describe a part
+CROWD = 256  # texts with the same signature that are told apart by their counts
 _CODE_BITS = 40  # of a shingle's hash, to count it
 
 
@@ -77,6 +82,84 @@ def signatures(sets: np.ndarray, first: np.ndarray, level: np.ndarray, percent:
     return keys[order], owners[order]
 
 
+def _cut(sets: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut each set by the first bits of its hashes into parts of about ``PART`` shingles.
+
+    If two sets are similar, then so are their parts of at least one hash
+    range, as long as both are cut alike. A set that can be similar to one cut
+    into fewer parts is therefore also cut as that one is. Returns the places
+    of all parts' shingles, where each part begins, its text and its bits.
+    """
+    counts = np.diff(first)
+    owner = np.repeat(np.arange(len(counts)), counts)
+    bits, least = (np.ceil(np.log2(np.maximum(x / PART, 1))).astype(np.int64) for x in (counts, counts * percent // 100))
+    found, done = [], 0
+    for less in range(int((bits - least).max(initial=0)) + 1):
+        place = np.flatnonzero((bits - less >= least)[owner])
+        text = owner[place]
+        own = bits[text] - less
+        group = sets[place] >> np.uint64(1) >> (63 - own).astype(np.uint64)
+        new = np.ones(len(place), dtype=bool)
+        new[1:] = (text[1:] != text[:-1]) | (group[1:] != group[:-1])
+        begins = np.flatnonzero(new)
+        found.append((place, begins + done, text[begins], own[begins]))
+        done += len(place)
+    place, begins, text, own = (np.concatenate(x) for x in zip(*found, strict=True))
+    return place, np.append(begins, done), text, own
+
+
+def signed_parts(sets: np.ndarray, first: np.ndarray, level: np.ndarray, percent: int) -> pa.ListArray:
+    """Each text's parts that have signatures: their size, counts by hash, and signatures."""
+    place, begins, text, bits = _cut(sets, first, percent)
+    sizes, sets = np.diff(begins), sets[place]
+    keys, part = signatures(sets, begins, level[place], percent)
+    alone = np.flatnonzero((sizes == 1) & (bits > 0))  # without a neighbour, however frequent
+    keys, part = np.concatenate([keys, mix(sets[begins[alone]])]), np.concatenate([part, alone])
+    keys = mix(keys + bits[part].astype(np.uint64))
+    cell = np.repeat(np.arange(len(sizes)), sizes) * CELLS + (sets % np.uint64(CELLS)).astype(np.int64)
+    cells = np.minimum(np.bincount(cell, minlength=len(sizes) * CELLS), 255).astype(np.uint8).reshape(-1, CELLS)
+    signed = np.unique(part)
+    signed = signed[np.argsort(text[signed], kind="stable")]
+    rank = np.zeros(len(sizes), np.int64)
+    rank[signed] = np.arange(len(signed))
+    order = np.argsort(rank[part], kind="stable")
+    ends = np.searchsorted(rank[part][order], np.arange(len(signed) + 1)).astype(np.int32)
+    offsets = pa.py_buffer(np.arange(len(signed) + 1, dtype=np.int32) * np.int32(CELLS))
+    columns = [
+        pa.array(sizes[signed]), pa.Array.from_buffers(pa.binary(), len(signed), [None, offsets, pa.py_buffer(cells[signed].tobytes())]),
+        pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].astype(np.int64))),
+    ]
+    owned = np.searchsorted(text[signed], np.arange(len(first))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(owned), pa.StructArray.from_arrays(columns, names=["size", "cells", "signatures"]))
+
+
+def possible_links(signature: np.ndarray, ids: np.ndarray, sizes: np.ndarray, cells: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all texts with a common signature whose parts may be similar.
+
+    Rows are sorted by signature. Sets differ in as many shingles as their
+    counts do, or more, so no similar pair is missed.
+    """
+    cells, pairs = cells.astype(np.int16), [np.zeros((2, 0), np.int64)]
+    for step in range(1, len(ids)):
+        at = np.flatnonzero(signature[step:] == signature[:-step])
+        if not len(at):
+            break
+        differ = np.abs(cells[at] - cells[at + step]).sum(axis=1, dtype=np.int64)
+        at = at[(100 + percent) * differ <= (100 - percent) * (sizes[at] + sizes[at + step])]
+        pairs.append(np.stack([ids[at], ids[at + step]]))
+    nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    least, before = np.arange(len(nodes)), None
+    while before is None or (least != before).any():
+        before = least.copy()
+        low = np.minimum(before[a], before[b])
+        for side in (a, b, before[a], before[b]):
+            np.minimum.at(least, side, low)
+        least = least[least]
+    linked = np.flatnonzero(least != np.arange(len(nodes)))
+    return nodes[linked], nodes[least[linked]]
+
+
 def compare(sets: list[np.ndarray], weights: np.ndarray, percent: int, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """One text of each text's component, and the weight of all texts that it is similar to.
 
@@ -145,26 +228,29 @@ def similar_groups(
         level = np.zeros(len(times), np.uint8)
         for (_, at), (_, found) in zip(order, replies, strict=True):
             level[at] = found["level"].to_numpy()
-        keys, owners = signatures(sets, first, level[place], percent)
+        parts = signed_parts(sets, first, level[place], percent)
         counts = np.diff(first)
         sums = [np.append(np.uint64(0), np.cumsum(x))[first] for x in (sets, mix(sets))]
         same = [np.diff(x).astype(np.int64) for x in sums]
-        bounds = np.searchsorted(owners, np.arange(len(part) + 1))
-        signed = np.diff(bounds) > 0
+        signed = np.diff(parts.offsets.to_numpy()) > 0
         # Small sets are similar only to equal ones, which their sums find.
         keep = np.repeat(signed, counts)
         ends = np.concatenate([[0], np.cumsum(counts * signed)]).astype(np.int32)
         return pa.table({
             "id": pa.array((block << 20) + np.arange(len(part))), "key": part["key"], "n_shingles": pa.array(counts),
             "sum_a": pa.array(same[0]), "sum_b": pa.array(same[1]),
-            "signatures": pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(keys.astype(np.int64))),
+            "parts": parts,
             "shingles": pa.ListArray.from_arrays(pa.array(ends), pa.array(sets[keep].astype(np.int64))),
         })
 
     schema = T.StructType([
         T.StructField("id", T.LongType()), rows.schema["key"], T.StructField("n_shingles", T.LongType()),
         T.StructField("sum_a", T.LongType()), T.StructField("sum_b", T.LongType()),
-        T.StructField("signatures", T.ArrayType(T.LongType())), T.StructField("shingles", T.ArrayType(T.LongType())),
+        T.StructField("parts", T.ArrayType(T.StructType([
+            T.StructField("size", T.LongType()), T.StructField("cells", T.BinaryType()),
+            T.StructField("signatures", T.ArrayType(T.LongType())),
+        ]))),
+        T.StructField("shingles", T.ArrayType(T.LongType())),
     ])
     signed = written(finish(blocks, "docs", reply(send(blocks, "docs", ask), answer), sign, schema), "signatures")
     # Equal sets first: from here on one text stands for all with its set.
@@ -173,10 +259,8 @@ def similar_groups(
     copies = light.join(equal.where("n > 1"), ["sum_a", "sum_b", "n_shingles"]).select("id", "b", "n")
     copies = written(copies, "copies")
     others = copies.where("id != b")
-    single = signed.where(F.size("signatures") > 0).join(others.select("id"), "id", "left_anti")
-    found = single.select("id", F.explode("signatures").alias("signature"))
-    centre = found.groupBy("signature").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    near = connected_components(found.join(centre.select("signature", "b"), "signature").select(F.col("id").alias("a"), "b"))
+    single = signed.where(F.size("parts") > 0).join(others.select("id"), "id", "left_anti")
+    near = connected_components(_candidates(single, percent))
     near = near.join(copies.where("id = b").select(F.col("id").alias("node"), "n"), "node", "left").fillna(1, "n")
     links = written(_verify(single.select("id", "shingles"), near, percent, compared), "similar")
     groups = connected_components(links.select("a", "b").union(others.select("id", "b")))
@@ -191,6 +275,46 @@ def similar_groups(
     )
 
 
+def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect all texts which may be similar by their signatures and counts.
+
+    All texts of a signature with more than ``CROWD`` texts are linked to the first one.
+    """
+    parts = sets.select("id", F.explode("parts").alias("part"))
+    found = parts.select("id", "part.size", "part.cells", F.explode("part.signatures").alias("signature"))
+    shared = found.groupBy("signature").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    crowded = F.col("n") > CROWD
+    rows = found.join(shared, "signature").select(
+        "signature", "id", "size", F.when(~crowded, F.col("cells")).alias("cells"), F.when(crowded, F.col("b")).alias("b"),
+        F.when(crowded, F.col("id")).alias("spread"),
+    )
+    rows = rows.repartition(buckets(sets), "signature", "spread").sortWithinPartitions("signature").drop("spread")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(a: np.ndarray | pa.Array, b: np.ndarray | pa.Array) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+        def compared(rows: pa.RecordBatch) -> pa.RecordBatch:
+            signature, ids, sizes = (rows[x].to_numpy() for x in ("signature", "id", "size"))
+            return links(*possible_links(signature, ids, sizes, buffers(rows["cells"])[0].reshape(-1, CELLS), percent))
+
+        waiting = None  # rows of a signature that may go on in the next batch
+        for batch in batches:
+            crowd = batch.filter(batch["b"].is_valid())
+            yield links(crowd["id"], crowd["b"])
+            few = batch.filter(batch["b"].is_null())
+            if len(few):
+                few = pa.concat_batches([waiting, few]) if waiting else few
+                last = int(np.searchsorted(few["signature"].to_numpy(), few["signature"][-1].as_py()))
+                yield compared(few.slice(0, last))
+                waiting = few.slice(last)
+        if waiting:
+            yield compared(waiting)
+        release_memory()
+
+    return rows.mapInArrow(run, "a long, b long")
+
+
 def _verify(sets: DataFrame, near: DataFrame, percent: int, compared: int) -> DataFrame:
     """Compare all sets of each candidate group; those of a large one in parts, two at a time.
 
