@@ -196,7 +196,9 @@ def finish(
             return arrow.empty_table()
         replies = replies.sort_by("bucket")
         found = [(b.as_py(), unpack(x)) for b, x in zip(replies["bucket"], replies["data"], strict=True)]
-        return build(block["block"][0].as_py(), unpack(block[name][0]), found).cast(arrow)
+        made = build(block["block"][0].as_py(), unpack(block[name][0]), found).cast(arrow)
+        release_memory()
+        return made
 
     left = blocks.select("block", F.col(name))
     return left.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(run, schema)

@@ -39,19 +39,21 @@ def named_stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     if len(data) < LENGTH:
         none = np.zeros(0, np.int64)
         return none, none, none, none, none.astype(bool)
-    at = np.arange(len(data) - RUN + 1)
     place = np.uint64((1 << _PLACE_BITS) - 1)
-    runs = (RangeHash(data)(at, at + RUN) & ~place) | (at.astype(np.uint64) & place)
+    runs = RangeHash(data).every(RUN)
+    runs &= ~place
+    runs |= np.arange(len(runs), dtype=np.uint64) & place
     least = sliding_min(runs, LENGTH - RUN + 1)
+    del runs
     names, places = (least >> np.uint64(_PLACE_BITS)).astype(np.int64), least & place
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    text = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(offsets))
     use = text[:len(names)] == text[LENGTH - 1:]
     change = np.ones(len(names), dtype=bool)
     change[1:] = (names[1:] != names[:-1]) | (text[1:len(names)] != text[:len(names) - 1]) | ~use[:-1]
     first = np.flatnonzero(change & use)
     stop = np.flatnonzero(use & np.append(change[1:] | ~use[1:], True))
     several = (places[first] != places[stop]) | (len(data) > place)
-    return names[first], text[first], first, stop, several
+    return names[first], text[first].astype(np.int64), first, stop, several
 
 
 def _ask_names(rows: pa.RecordBatch, number: int) -> Iterator[tuple[int, pa.RecordBatch]]:

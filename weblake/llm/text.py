@@ -40,7 +40,7 @@ def _power(base: int, n: int) -> np.ndarray:
     if known is None or len(known) < n:
         steps = np.full(max(n, SLICE_BYTES * 2), base, dtype=np.uint64)
         steps[0] = 1
-        known = np.multiply.accumulate(steps)
+        known = np.multiply.accumulate(steps, out=steps)
         if n <= SLICE_BYTES * 2:
             _powers[base] = known
     return known[:n]
@@ -60,9 +60,12 @@ def release_memory() -> None:
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit values over all their bits."""
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xFF51AFD7ED558CCD)
-    x = (x ^ (x >> np.uint64(33))) * np.uint64(0xC4CEB9FE1A85EC53)
-    return x ^ (x >> np.uint64(33))
+    x = x ^ (x >> np.uint64(33))  # a copy, changed in place from here on
+    x *= np.uint64(0xFF51AFD7ED558CCD)
+    x ^= x >> np.uint64(33)
+    x *= np.uint64(0xC4CEB9FE1A85EC53)
+    x ^= x >> np.uint64(33)
+    return x
 
 
 class RangeHash:
@@ -71,14 +74,21 @@ class RangeHash:
     def __init__(self, data: np.ndarray):
         self.n = len(data)
         self.sums = np.zeros(self.n + 1, dtype=np.uint64)
-        terms = _BYTE_CODES[data]
+        terms = self.sums[1:]
+        np.take(_BYTE_CODES, data, out=terms, mode="clip")
         terms *= _power(_BASE, self.n)
-        np.cumsum(terms, out=self.sums[1:])
+        np.cumsum(terms, out=terms)
         self.inverse = _power(pow(_BASE, -1, 2**64), self.n + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
+    def every(self, width: int) -> np.ndarray:
+        """Hashes of all ranges of ``width`` bytes."""
+        found = self.sums[width:] - self.sums[:-width]
+        found *= self.inverse[:len(found)]
+        return mix(found)
+
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts together, and the offset of each; null is empty."""
