@@ -180,3 +180,19 @@ def test_forecast_beats_a_flat_day_on_held_out_days(spark):
     err = sum(abs(r.forecast_requests - actual[r.h]) for r in fc.itertuples())
     flat = sum(abs(sum(actual[r.h - r.h % 24 + k] for k in range(24)) / 24 - actual[r.h]) for r in fc.itertuples())
     assert len(fc) == 48 and err < 0.5 * flat
+
+
+def test_forecast_reads_each_silver_row_once(spark):
+    rows = [(f"2025-03-{day:02d}T{hour:02d}:10:00", 0, 0, 100) for day in range(1, 6) for hour in (0, 3, 9)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    silver = spark.createDataFrame(
+        spark.sparkContext.parallelize(rows, 2).map(counted),
+        "event_ts string, is_client_error int, is_server_error int, response_time_ms int", verifySchema=False,
+    )
+    forecast = analytics.request_volume_forecast(silver, horizon_days=1).collect()
+    assert len(forecast) == 24 and read.value == len(rows)

@@ -9,7 +9,8 @@ like.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblake.functions.parsing import event_time_instant
@@ -30,15 +31,17 @@ def hourly_series(silver: DataFrame) -> DataFrame:
             F.sum(F.col("response_time_ms").cast("bigint")).alias("total_response_ms"),
         )
     )
-    bounds = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")
-    )
-    return grid.join(hourly, "hour", "left").select(
-        "hour",
-        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
-        F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"),
-        "total_response_ms",
+    # Each hour also stands for the silent ones up to the next, so the rows are aggregated once.
+    step = F.expr("INTERVAL 1 HOUR")
+    until = F.coalesce(F.lead("hour").over(Window.orderBy("hour")) - step, F.col("hour"))
+    filled = hourly.withColumn("_until", until).select("*", F.posexplode(F.sequence("hour", "_until", step)).alias("_silent", "_hour"))
+
+    def seen(name: str, otherwise: int | None) -> Column:
+        return F.when(F.col("_silent") == 0, F.col(name)).otherwise(F.lit(otherwise)).cast("bigint").alias(name)
+
+    return filled.select(
+        F.col("_hour").alias("hour"), seen("requests", 0), F.coalesce(seen("errors", 0), F.lit(0)).cast("bigint").alias("errors"),
+        seen("total_response_ms", None),
     )
 
 
@@ -95,16 +98,25 @@ def request_volume_forecast(silver: DataFrame, horizon_days: int = 7) -> DataFra
     the mean share each UTC hour takes of its day. The band is the forecast
     plus or minus twice the standard deviation of that hour's past values
     around the fitted values. The last observed day (usually partial) is
-    left out of the fit; the only values fetched to the driver are that day
-    and the two fitted coefficients.
+    left out of the fit. The hourly series is kept while the model is fitted, so
+    silver is read once; fetched are only the last day, five sums and the share
+    and deviation of each of the 24 hours.
     """
-    series = hourly_series(silver).withColumns({
+    series = hourly_series(silver).select("hour", "requests").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _forecast(series, horizon_days)
+    finally:
+        series.unpersist()
+
+
+def _forecast(hourly: DataFrame, horizon_days: int) -> DataFrame:
+    series = hourly.withColumns({
         "day": F.floor(F.unix_seconds("hour") / 86400).cast("bigint"),
         "hour_of_day": F.floor(F.pmod(F.unix_seconds("hour"), 86400) / HOUR).cast("int"),
     })
     last_day = series.agg(F.max("day")).first()[0]
     if last_day is None:
-        return _empty_forecast(silver)
+        return _empty_forecast(hourly)
     recent = series.filter(F.col("day") < last_day)
     daily = recent.groupBy("day").agg(F.sum("requests").alias("total"))
     sums = daily.agg(
@@ -125,6 +137,7 @@ def request_volume_forecast(silver: DataFrame, horizon_days: int = 7) -> DataFra
             F.stddev_samp(F.col("requests") - F.col("fitted")).alias("resid_std"),
         )
     )
+    shares = hourly.sparkSession.createDataFrame(shares.collect(), shares.schema)  # 24 rows at most
     future = shares.withColumn(
         "day", F.explode(F.sequence(F.lit(last_day + 1), F.lit(last_day + horizon_days)))
     )
@@ -140,8 +153,8 @@ def request_volume_forecast(silver: DataFrame, horizon_days: int = 7) -> DataFra
     )
 
 
-def _empty_forecast(silver: DataFrame) -> DataFrame:
-    return silver.sparkSession.createDataFrame(
+def _empty_forecast(hourly: DataFrame) -> DataFrame:
+    return hourly.sparkSession.createDataFrame(
         [],
         "forecast_hour timestamp, hour_of_day int, forecast_requests double, "
         "lower_requests double, upper_requests double",
