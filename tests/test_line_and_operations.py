@@ -128,3 +128,22 @@ def test_alarm_rules_shuffle_join_matches_reference(spark, data_dir):
     points = spark.read.parquet(os.path.join(root, "metric_points.parquet"))
     rules = spark.read.parquet(os.path.join(root, "alarm_rules.parquet"))
     assert_same(alarms.evaluate_alarm_rules(points, rules, max_broadcast=0), ref.EVALUATE_ALARM_RULES_SQL, root)
+
+
+def test_repeated_events_are_compared_without_sorting_whole_lines(spark):
+    from tests.test_pipelines import _made_up
+    from weblake.operators.quality import duplicate_events
+
+    lines = _made_up(  # request lines made up for the test
+        spark,
+        {"event_id": "same"}, {"event_id": "same"},
+        {"event_id": "agent"}, {"event_id": "agent", "client_ip": "10.0.0.9"},
+        {"event_id": "invalid"}, {"event_id": "invalid", "status": "9999"},
+        {"event_id": None}, {"event_id": None, "path": "/other"},
+        {"event_id": "once"},
+    )
+    found = duplicate_events(lines)
+    assert {(r.event_id, r.valid_lines, r.conflicting) for r in found.collect()} == {
+        ("same", 2, False), ("agent", 2, True), ("invalid", 1, False), (None, 2, True),
+    }
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
