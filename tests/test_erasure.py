@@ -60,3 +60,11 @@ def test_every_layer_forgets_the_user_also_after_a_stop_and_a_later_batch(spark,
     silver = read_silver(spark, lake_paths(lakes[0])[0])
     assert silver.filter(F.col("user_id") == "gone").isEmpty() and silver.count() == 3
     assert found[1:] == clean[1:]
+
+
+def test_stored_bronze_has_few_partitions_however_many_batches(spark, scratch):
+    lines = _made_up(spark, *[{"event_id": f"e{i}", "source_file": f"bronze/{i}.json"} for i in range(300)])
+    erasure.store_bronze(lines, scratch)
+    stored = erasure.read_bronze_table(spark, scratch)
+    assert stored.select(erasure.FILE_COLUMN).distinct().count() <= erasure.FILE_BUCKETS
+    assert stored.select("source_file").distinct().count() == 300

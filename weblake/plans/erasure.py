@@ -21,14 +21,19 @@ from weblake.schema import SOURCE_COLUMN
 from weblake.sources.layers import RUN_COLUMN, clear_stale_dates, exists, read_layer
 
 BRONZE_DIR = "bronze"
-# Partition column of stored bronze: a hash of the batch file's name.
+# Partition column of stored bronze: one of few buckets by the batch file's name.
 FILE_COLUMN = "file"
+FILE_BUCKETS = 64
 ERASURES = os.path.join(STATE_DIR, "erasures")
 
 
 def store_bronze(lines: DataFrame, lake_root: str) -> None:
-    """Add raw lines to the lake's bronze table, a partition for each batch file."""
-    keyed = lines.withColumn(FILE_COLUMN, F.xxhash64(SOURCE_COLUMN))
+    """Add raw lines to the lake's bronze table.
+
+    Batch files share ``FILE_BUCKETS`` partitions, so that the number of stored
+    files follows the size of the data, not the number of batches.
+    """
+    keyed = lines.withColumn(FILE_COLUMN, F.pmod(F.xxhash64(SOURCE_COLUMN), F.lit(FILE_BUCKETS)).cast("int"))
     keyed.hint("rebalance", FILE_COLUMN).write.mode("append").partitionBy(FILE_COLUMN).parquet(os.path.join(lake_root, BRONZE_DIR))
 
 
@@ -42,7 +47,7 @@ def _note(spark: SparkSession, path: str, erasure: str) -> None:
 
 
 def _erase_from_bronze(spark: SparkSession, lake_root: str, copy: str) -> None:
-    """Replace the bronze files that hold lines of erased users by a copy without them.
+    """Replace the bronze partitions that hold lines of erased users by a copy without them.
 
     The copy is complete before the first file is replaced, so this can be repeated.
     """
@@ -57,13 +62,16 @@ def _erase_from_bronze(spark: SparkSession, lake_root: str, copy: str) -> None:
     kept = spark.read.parquet(copy)
     kept.hint("rebalance", FILE_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(FILE_COLUMN).parquet(path)
     emptied = spark.read.parquet(f"{copy}_files").join(kept.select(FILE_COLUMN).distinct(), FILE_COLUMN, "left_anti")
-    for row in emptied.collect():  # batch files of erased users alone
+    for row in emptied.collect():  # partitions of erased users alone
         kept.drop(FILE_COLUMN).limit(0).write.mode("overwrite").parquet(os.path.join(path, f"{FILE_COLUMN}={row[0]}"))
 
 
 def _lines_of_run(spark: SparkSession, lake_root: str, run: int) -> DataFrame:
-    files = spark.read.parquet(os.path.join(lake_root, STATE_DIR, PROCESSED_FILES)).filter(F.col("run") == run)
-    return read_bronze_table(spark, lake_root).join(files.select(F.xxhash64(SOURCE_COLUMN).alias(FILE_COLUMN)), FILE_COLUMN, "left_semi").drop(FILE_COLUMN)
+    """Stored lines of the batch files that ``run`` read; stored files with other names only are skipped."""
+    files = spark.read.parquet(os.path.join(lake_root, STATE_DIR, PROCESSED_FILES)).filter(F.col("run") == run).select(SOURCE_COLUMN)
+    span = files.agg(F.min(SOURCE_COLUMN), F.max(SOURCE_COLUMN)).first()
+    bronze = read_bronze_table(spark, lake_root).filter(F.col(SOURCE_COLUMN).between(*span))
+    return bronze.join(files, SOURCE_COLUMN, "left_semi").drop(FILE_COLUMN)
 
 
 def _carry_out(spark: SparkSession, lake_root: str, folder: str) -> None:
