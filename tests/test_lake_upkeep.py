@@ -16,7 +16,7 @@ from weblake.operators.operations import rejected_notifications
 from weblake.plans import compaction
 from weblake.plans.gold import read_gold
 from weblake.plans.pipeline import lake_paths, run_pipeline
-from weblake.plans.silver import read_silver
+from weblake.plans.silver import bronze_to_silver, read_silver
 from weblake.sources.layers import write_partitioned
 
 CASES = [
@@ -84,6 +84,22 @@ def test_compaction_keeps_rows_and_bounds_files(spark, sf0001, scratch):
     assert rows(read_silver(spark, path).toPandas(), list(before.columns)) == rows(before, list(before.columns))
 
 
+def test_compacted_files_are_put_in_place_without_a_shuffle(spark, scratch):
+    copy, path = os.path.join(scratch, "_compacted", "copy"), os.path.join(scratch, "silver")
+    events = [{"event_id": f"e{i}", "event_ts": f"2025-03-0{1 + i % 5}T10:00:00Z"} for i in range(50)]
+    silver = bronze_to_silver(_made_up(spark, *events), AT)
+    write_partitioned(silver, copy)
+    spark.sparkContext.setJobGroup(scratch, "replace")
+    try:
+        compaction._replace(spark, copy, path, "copy")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(scratch)]
+    assert len([n for n in stages if n > 1]) <= 1  # only the largest file's size is gathered
+    assert read_silver(spark, path).count() == 50
+
+
 def test_a_stopped_compaction_is_finished(spark, sf0001, scratch, monkeypatch):
     path, _ = lake_paths(scratch)
     _silver_of_many_batches(spark, sf0001, path)
