@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from weblake.streaming import sinks
+from weblake.streaming import sinks, state
 from weblake.streaming.sources import table_stream
 
 
@@ -56,3 +56,21 @@ def test_a_session_may_choose_how_checkpoints_are_written(spark, settings):
     settings.set(sinks.CHECKPOINT_FILES_SETTING, "some.other.Manager")
     sinks.write_local_checkpoints_directly(spark, "/tmp/checkpoint")
     assert settings.get(sinks.CHECKPOINT_FILES_SETTING) == "some.other.Manager"
+
+
+def test_error_rate_windows_count_late_copies_once_and_keep_state_for_event_ids_only(spark, scratch):
+    files, sink, checkpoint = (os.path.join(scratch, name) for name in ("files", "sink", "checkpoint"))
+    names = ("event_id", "event_ts", "status", "response_time_ms", "db_query_time_ms", "method", "bytes_sent", "path", "client_ip")
+    line = ", ".join(f"{name} string" for name in names)
+    rest = ("1", "GET", "1", "/", "192.0.2.1")  # made up for this test, like the requests below
+
+    def arrive(*requests):
+        rows = [(event, f"2025-03-01T10:{minute:02}:00Z", status, "10", *rest) for event, minute, status in requests]
+        spark.createDataFrame(rows, line).coalesce(1).write.mode("append").parquet(files)
+        state.stream_error_rate_windows(table_stream(spark, files, line, max_files=1), sink, checkpoint)
+
+    arrive(("a", 1, "200"), ("b", 6, "500"))
+    arrive(("a", 1, "200"), ("c", 2, "404"))
+    found = state.read_error_rate_windows(spark, sink).orderBy("window_start").collect()
+    assert [(r.window_start.minute, r.requests, r.errors, r.error_rate) for r in found] == [(0, 2, 1, 50.0), (5, 1, 1, 100.0)]
+    assert os.listdir(os.path.join(checkpoint, "state")) == ["0"]
