@@ -1,11 +1,15 @@
-"""How streams keep their checkpoints."""
+"""How streams keep their checkpoints, and what a micro-batch writes."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from weblake.plans import pipeline
+from weblake.schema import BRONZE_SCHEMA
+from weblake.sources.layers import read_layer
 from weblake.streaming import sinks, state
 from weblake.streaming.sources import table_stream
 
@@ -74,3 +78,22 @@ def test_error_rate_windows_count_late_copies_once_and_keep_state_for_event_ids_
     found = state.read_error_rate_windows(spark, sink).orderBy("window_start").collect()
     assert [(r.window_start.minute, r.requests, r.errors, r.error_rate) for r in found] == [(0, 2, 1, 50.0), (5, 1, 1, 100.0)]
     assert os.listdir(os.path.join(checkpoint, "state")) == ["0"]
+
+
+def test_only_a_repeated_run_searches_silver_for_dates_it_left(spark, scratch, monkeypatch):
+    silver = os.path.join(scratch, "silver")
+    fields = {name: None for name in BRONZE_SCHEMA.names}
+    line = {"event_id": "a", "status": "200", "response_time_ms": "10", "bytes_sent": "1", "method": "GET", "path": "/", "client_ip": "192.0.2.1"}
+
+    def lines(day):  # a request made up for this test
+        row = {**fields, **line, "event_ts": f"2025-03-{day:02}T10:00:00Z"}
+        return spark.createDataFrame([tuple(row.values())], BRONZE_SCHEMA)
+
+    at = dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc)
+    with monkeypatch.context() as first:
+        first.setattr(pipeline, "clear_stale_dates", lambda *_: pytest.fail("a new run has left nothing"))
+        for run in (0, 1):
+            pipeline.ingest_lines(lines(1), silver, at, run=run)
+    report = pipeline.ingest_lines(lines(2), silver, at, run=1)
+    assert sorted(report.dates) == [dt.date(2025, 3, 1), dt.date(2025, 3, 2)]
+    assert sorted((r.batch_id, r.day) for r in read_layer(spark, silver).collect()) == [(0, 1), (1, 2)]
